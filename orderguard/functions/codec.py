@@ -99,9 +99,20 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     )
 
 
+_JSON_NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+
+
 def message_field_text(payload: Column, field: str) -> Column:
-    """A message field's text: the JSON string value, or the number's JSON text."""
-    return F.from_json(payload, f"{field} string")[field]
+    """A message field's text: the JSON string value, or the number's JSON text.
+
+    Spark's JSON reader re-prints fractional numbers through a double
+    (``50918889.0`` becomes ``5.0918889E7``), so a number is taken as
+    written from the payload; a quoted ``"field":`` inside a string value is
+    escaped and cannot match.
+    """
+    parsed = F.from_json(payload, f"{field} string")[field]
+    written = F.regexp_extract(payload, rf'"{field}"\s*:\s*{_JSON_NUMBER}\s*[,}}]', 1)
+    return F.when(parsed.isNotNull() & (written != ""), written).otherwise(parsed)
 
 
 def encode_orders(orders: DataFrame) -> DataFrame:

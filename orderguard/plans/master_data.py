@@ -139,3 +139,154 @@ def stored_fraud_orders(spark: SparkSession, root: str) -> DataFrame:
 def stored_orders_of_day(spark: SparkSession, root: str, day: str = LOAD_DAY) -> DataFrame:
     """Stored orders created on one calendar day (null times excluded)."""
     return day_slice(tables(spark, root, "shop_orders"), day)
+
+
+# --- reference SQL (DuckDB) over the same tables ---------------------------
+
+KNOWN_REFERENCE_KEYS_SQL = """
+select 'user' as key_type, user_id as key_value from shop_users
+union all select 'product', product_id from shop_products
+"""
+
+VOUCHERS_ACTIVE_ON_SQL = """
+select * from shop_vouchers where valid_until >= date '2026-03-15'
+"""
+
+ORDER_REFERENCE_CHECK_SQL = """
+with c as (
+  select o.order_id,
+    exists (select 1 from shop_users u where u.user_id = o.user_id) as user_known,
+    exists (select 1 from shop_products p where p.product_id = o.product_id) as product_known,
+    coalesce(o.voucher_code, '') = '' or exists (
+      select 1 from shop_vouchers v where v.voucher_code = o.voucher_code
+        and v.valid_until >= date '2026-03-15') as voucher_ok
+  from shop_orders o
+)
+select *, user_known and product_known and voucher_ok as is_valid from c
+"""
+
+STORED_FRAUD_ORDERS_SQL = "select * from shop_orders where status = 'frauds'"
+
+STORED_ORDERS_OF_DAY_SQL = """
+select * from shop_orders
+where created_date >= timestamp '2026-03-10 00:00:00'
+  and created_date < timestamp '2026-03-11 00:00:00'
+"""
+
+_FEED_TIME_OK = """(created_date is null or (
+    regexp_full_match(created_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    and try_strptime(created_date, '%Y-%m-%d %H:%M:%S') is not null))"""
+
+FEED_CONSTRAINT_VIOLATIONS_SQL = f"""
+with v as (
+  select 'user_feed' as table_name, seq, list_filter([
+    case when user_id is null then 'user_id is null' end,
+    case when length(user_id) > 50 then 'user_id longer than 50 characters' end,
+    case when length(name) > 100 then 'name longer than 100 characters' end,
+    case when length(email) > 100 then 'email longer than 100 characters' end,
+    case when not {_FEED_TIME_OK}
+      then 'created_date is not a valid ''YYYY-MM-DD HH:MM:SS'' time' end
+  ], lambda x: x is not null) as violations from user_feed
+  union all
+  select 'product_feed', seq, list_filter([
+    case when product_id is null then 'product_id is null' end,
+    case when length(product_id) > 50 then 'product_id longer than 50 characters' end,
+    case when length(product_name) > 100 then 'product_name longer than 100 characters' end,
+    case when length(category) > 50 then 'category longer than 50 characters' end,
+    case when price not between -2147483648 and 2147483647
+      then 'price outside 32-bit range' end,
+    case when not {_FEED_TIME_OK}
+      then 'created_date is not a valid ''YYYY-MM-DD HH:MM:SS'' time' end
+  ], lambda x: x is not null) from product_feed
+  union all
+  select 'voucher_feed', seq, list_filter([
+    case when voucher_code is null then 'voucher_code is null' end,
+    case when length(voucher_code) > 50 then 'voucher_code longer than 50 characters' end,
+    case when length(voucher_name) > 100 then 'voucher_name longer than 100 characters' end,
+    case when length(discount_type) > 20 then 'discount_type longer than 20 characters' end,
+    case when discount_value not between -2147483648 and 2147483647
+      then 'discount_value outside 32-bit range' end
+  ], lambda x: x is not null) from voucher_feed
+)
+select * from v where len(violations) > 0
+"""
+
+INGEST_USER_FEED_SQL = f"""
+with valid as (
+  select * from user_feed
+  where user_id is not null and length(user_id) <= 50 and coalesce(length(name), 0) <= 100
+    and coalesce(length(email), 0) <= 100 and {_FEED_TIME_OK}
+)
+select user_id, name, email, try_strptime(created_date, '%Y-%m-%d %H:%M:%S') as created_date
+from valid v
+where seq = (select min(seq) from valid w where w.user_id = v.user_id)
+  and user_id not in (select user_id from shop_users)
+"""
+
+INGEST_PRODUCT_FEED_SQL = f"""
+with valid as (
+  select * from product_feed
+  where product_id is not null and length(product_id) <= 50
+    and coalesce(length(product_name), 0) <= 100 and coalesce(length(category), 0) <= 50
+    and (price is null or price between -2147483648 and 2147483647) and {_FEED_TIME_OK}
+)
+select product_id, product_name, category, cast(price as integer) as price,
+  try_strptime(created_date, '%Y-%m-%d %H:%M:%S') as created_date
+from valid v
+where seq = (select min(seq) from valid w where w.product_id = v.product_id)
+  and product_id not in (select product_id from shop_products)
+"""
+
+INGEST_VOUCHER_FEED_SQL = """
+with valid as (
+  select * from voucher_feed
+  where voucher_code is not null and length(voucher_code) <= 50
+    and coalesce(length(voucher_name), 0) <= 100 and coalesce(length(discount_type), 0) <= 20
+    and (discount_value is null or discount_value between -2147483648 and 2147483647)
+)
+select voucher_code, voucher_name, discount_type, cast(discount_value as integer)
+  as discount_value, valid_until, batch_at as created_date
+from valid v
+where seq = (select min(seq) from valid w where w.voucher_code = v.voucher_code)
+  and voucher_code not in (select voucher_code from shop_vouchers)
+"""
+
+FEED_CREATION_TIMES_SQL = """
+with f as (
+  select 'user_feed' as table_name, seq, created_date from user_feed
+  union all select 'product_feed', seq, created_date from product_feed
+)
+select table_name, seq, created_date,
+  case
+    when regexp_full_match(trim(created_date),
+      '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]{1,9})?)?)?')
+      then timezone('UTC', try_cast(trim(created_date) as timestamp))
+    when regexp_full_match(trim(created_date),
+      '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]{1,9})?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)')
+      then try_cast(trim(created_date) as timestamptz)
+  end as created_ts
+from f
+"""
+
+ORPHAN_ORDERS_BY_DAY_SQL = """
+select cast(o.created_date as date) as order_day, count(*) as orders,
+  count(*) filter (where u.user_id is null) as unknown_user,
+  count(*) filter (where p.product_id is null) as unknown_product
+from shop_orders o
+left join shop_users u on u.user_id = o.user_id
+left join shop_products p on p.product_id = o.product_id
+where o.created_date is not null
+group by 1
+"""
+
+VOUCHER_USAGE_REPORT_SQL = """
+select o.voucher_code, count(*) as orders,
+  count(*) filter (where o.status = 'frauds') as fraud_cases,
+  bool_or(v.voucher_code is not null) as known,
+  count(*) filter (where v.voucher_code is not null and o.created_date is not null
+    and v.valid_until is not null and cast(o.created_date as date) > v.valid_until)
+    as after_expiry
+from shop_orders o left join shop_vouchers v on v.voucher_code = o.voucher_code
+where coalesce(o.voucher_code, '') <> ''
+group by o.voucher_code
+"""

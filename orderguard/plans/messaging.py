@@ -30,3 +30,14 @@ def published_orders(spark: SparkSession, root: str, fmt: str = "text",
     path = work_dir(spark, "published-orders")
     publish_orders(messages, fmt, options, path=path)
     return spark.read.schema("value string").format(fmt).load(path)
+
+
+# Reference SQL (DuckDB): every stored order as its message, nulls written out.
+ENCODED_ORDERS_SQL = """
+select order_id, cast(json_object(
+  'order_id', order_id, 'user_id', user_id, 'product_id', product_id,
+  'quantity', quantity, 'amount', amount, 'voucher_code', voucher_code,
+  'country', country, 'created_date', strftime(created_date, '%Y-%m-%dT%H:%M:%S')) as varchar)
+  as value
+from shop_orders
+"""

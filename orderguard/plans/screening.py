@@ -160,3 +160,198 @@ def fraud_classifier_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = score_with_model(model, valid_messages(spark, root))
     return scored.select("msg_offset", "order_id", "fraud_score", "predicted_status")
 
+
+
+# --- reference SQL (DuckDB) over the same tables ---------------------------
+# The decoding rules restated with DuckDB's JSON functions; each job's SQL
+# below adds its own select to these common steps.
+
+DECODED_MESSAGES_CTE = r"""
+with distinct_messages as (
+  select msg_offset, any_value(received_at) as received_at, any_value(payload) as payload
+  from order_messages group by msg_offset
+),
+objects as (
+  select *, coalesce(case when json_valid(payload) then json_type(payload) = 'OBJECT' end,
+                     false) as is_object
+  from distinct_messages
+),
+fields as (
+  select msg_offset, received_at, payload, is_object,
+    case when is_object then json_keys(payload) end as keys,
+    case when is_object then json_extract_string(payload, '$.order_id') end as order_id,
+    case when is_object then json_extract_string(payload, '$.user_id') end as user_id,
+    case when is_object then json_extract_string(payload, '$.product_id') end as product_id,
+    case when is_object then json_type(payload, '$.quantity') end as quantity_type,
+    case when is_object then json_extract_string(payload, '$.quantity') end as quantity_text,
+    case when is_object then json_type(payload, '$.amount') end as amount_type,
+    case when is_object then json_extract_string(payload, '$.amount') end as amount_text,
+    case when is_object then json_extract_string(payload, '$.voucher_code') end as voucher_code,
+    case when is_object then json_extract_string(payload, '$.country') end as country,
+    case when is_object then json_type(payload, '$.created_date') end as created_type,
+    case when is_object then json_extract_string(payload, '$.created_date') end as created_text
+  from objects
+),
+parsed as (
+  select *,
+    replace(replace(amount_text, 'Rp.', ''), ',', '') as amount_digits,
+    regexp_extract(created_text,
+      '^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:[+-]([0-9]{2}):([0-9]{2}))?)?$',
+      ['d', 't', 'oh', 'om']) as cd
+  from fields
+),
+clocked as (
+  select *,
+    case when regexp_full_match(created_text,
+      '([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:[+-]([0-9]{2}):([0-9]{2}))?)?')
+      and (cd.oh = '' or (try_cast(cd.oh as int) <= 23 and try_cast(cd.om as int) <= 59))
+    then try_strptime(cd.d || ' ' || coalesce(nullif(cd.t, ''), '00:00:00'), '%Y-%m-%d %H:%M:%S')
+    end as wall,
+    case when regexp_full_match(amount_digits, '[+-]?[0-9]+')
+      then try_cast(amount_digits as hugeint) end as amount_value
+  from parsed
+),
+decoded as (
+  select msg_offset, received_at, payload, is_object, quantity_type, amount_text,
+    created_type, created_text, wall, amount_value,
+    coalesce(is_object
+      and list_has_all(keys, ['order_id', 'user_id', 'product_id', 'quantity', 'amount',
+                              'voucher_code', 'country', 'created_date'])
+      and order_id is not null
+      and quantity_type in ('BIGINT', 'UBIGINT')
+      and try_cast(quantity_text as hugeint) between -2147483648 and 2147483647
+      and amount_value between -2147483648 and 2147483647
+      and wall is not null
+      and coalesce(length(order_id), 0) <= 50 and coalesce(length(user_id), 0) <= 50
+      and coalesce(length(product_id), 0) <= 50 and coalesce(length(voucher_code), 0) <= 50
+      and coalesce(length(country), 0) <= 50, false) as is_valid,
+    order_id, user_id, product_id, try_cast(quantity_text as integer) as quantity,
+    try_cast(amount_value as integer) as amount, voucher_code, country
+  from clocked
+),
+valid as (
+  select msg_offset, received_at, payload, order_id, user_id, product_id, quantity, amount,
+    amount_text, voucher_code, country, wall as created_date, hour(wall) as hr
+  from decoded where is_valid
+),
+scored as (
+  select *,
+    list_filter([
+      case when country is distinct from 'ID' then 'Foreign Location' end,
+      case when quantity > 100 and hr < 4 then 'High Qty (' || quantity || ') at Night' end,
+      case when amount > 100000000 and hr < 4 then 'High Amount at Night' end,
+      case when coalesce(voucher_code, '') <> '' and amount < 5000000 then 'Voucher Abuse' end
+    ], lambda x: x is not null) as reasons
+  from valid
+),
+verdicts as (
+  select *, array_to_string(reasons, ', ') as reasons_text,
+    case when len(reasons) > 0 then 'frauds' else 'genuine' end as status
+  from scored
+)
+"""
+
+FOREIGN_LOCATION_FLAGS_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, order_id, country is distinct from 'ID' as fired from valid
+"""
+
+NIGHT_QUANTITY_FLAGS_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, order_id, quantity > 100 and hr < 4 as fired,
+  case when quantity > 100 and hr < 4 then 'High Qty (' || quantity || ') at Night' end as label
+from valid
+"""
+
+NIGHT_AMOUNT_FLAGS_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, order_id, amount > 100000000 and hr < 4 as fired from valid
+"""
+
+VOUCHER_ABUSE_FLAGS_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, order_id, coalesce(voucher_code, '') <> '' and amount < 5000000 as fired
+from valid
+"""
+
+MESSAGE_FRAUD_REASONS_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, order_id, reasons, reasons_text from verdicts
+"""
+
+SCORED_MESSAGES_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, order_id, status, reasons_text from verdicts
+"""
+
+PRESCREENED_MESSAGES_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, order_id,
+  case when quantity > 100 or amount > 100000000 or country is distinct from 'ID'
+       then 'FLAGGED' else 'SENT' end as prescreen
+from valid
+"""
+
+FRAUD_ALERT_PAYLOADS_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, order_id,
+  cast(json_object('embeds', json_array(json_object(
+    'title', 'FRAUD DETECTED: ' || order_id, 'color', 15548997,
+    'fields', json_array(
+      json_object('name', 'User', 'value', user_id, 'inline', true),
+      json_object('name', 'Amount', 'value', amount_text, 'inline', true),
+      json_object('name', 'Reason', 'value', reasons_text))))) as varchar) as payload
+from verdicts where status = 'frauds'
+"""
+
+MESSAGE_AMOUNTS_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, amount_text,
+  case when regexp_full_match(amount_digits, '[+-]?[0-9]+')
+       then try_cast(amount_digits as bigint) end as amount
+from parsed where is_object and amount_text is not null
+"""
+
+MESSAGE_HOURS_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, created_text as created_date_text, hour(wall) as "hour"
+from clocked where is_object and created_type = 'VARCHAR'
+"""
+
+MESSAGE_INTEGERS_FOR_WAREHOUSE_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset,
+  coalesce(try_cast(trunc(try_cast(quantity_text as decimal(38, 18))) as bigint), 0) as quantity,
+  coalesce(try_cast(trunc(try_cast(amount_text as decimal(38, 18))) as bigint), 0) as amount
+from fields where is_object
+"""
+
+STORED_MESSAGE_BATCH_SQL = DECODED_MESSAGES_CTE + """
+select order_id, user_id, product_id, quantity, amount, voucher_code, country,
+  created_date, status
+from verdicts v
+where msg_offset = (select min(msg_offset) from valid w where w.order_id = v.order_id)
+  and order_id not in (select order_id from shop_orders)
+"""
+
+QUARANTINE_BY_DAY_SQL = DECODED_MESSAGES_CTE + """
+select cast(timezone('UTC', received_at) as date) as received_day,
+  count(*) as messages, count(*) filter (where not is_valid) as quarantined
+from decoded group by 1
+"""
+
+DUPLICATE_ORDERS_SQL = DECODED_MESSAGES_CTE + """
+select v.order_id, count(*) as messages, count(distinct v.payload) as distinct_payloads,
+  bool_or(s.order_id is not null) as in_store
+from valid v left join shop_orders s on s.order_id = v.order_id
+group by v.order_id
+having count(*) >= 2 or bool_or(s.order_id is not null)
+"""
+
+LATE_ORDERS_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, order_id,
+  cast(date_diff('day', cast(created_date as date),
+                 cast(timezone('UTC', received_at) as date)) as integer) as days_late
+from valid
+where cast(created_date as date) < cast(timezone('UTC', received_at) as date)
+"""
+
+DISTINCT_BUYERS_BY_COUNTRY_SQL = DECODED_MESSAGES_CTE + """
+select country, count(distinct user_id) as users from valid group by country
+"""
+
+DECODED_ORDER_MESSAGES_SQL = DECODED_MESSAGES_CTE + """
+select d.msg_offset, d.is_valid, v.order_id, v.user_id, v.product_id, v.quantity, v.amount,
+  v.amount_text, v.voucher_code, v.country, v.created_date,
+  case when not d.is_valid then 'invalid' end as reject_reason
+from decoded d left join valid v on v.msg_offset = d.msg_offset
+"""

@@ -20,6 +20,7 @@ from orderguard.sources.messages import dedup_stream, read_order_stream
 from orderguard.sources.tables import AppendOnlyTable, read_table, table_path
 from orderguard.streaming import consumer
 from orderguard.operators.rules import score_orders
+from orderguard.plans.screening import DECODED_MESSAGES_CTE, STORED_MESSAGE_BATCH_SQL
 
 SCORED = ("msg_offset bigint, order_id string, user_id string, product_id string, "
           "quantity int, amount int, voucher_code string, country string, "
@@ -142,3 +143,84 @@ def stored_orders_table(spark: SparkSession, root: str, out: str) -> AppendOnlyT
     """The orders table a screening run in ``out`` appends to."""
     return AppendOnlyTable(spark, ORDERS, [table_path(root, "shop_orders")],
                            f"{out}/tables/orders")
+
+
+# --- reference SQL (DuckDB) over the same tables ---------------------------
+
+DELIVERED_MESSAGES_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, received_at, payload from distinct_messages
+"""
+
+SCORED_STREAM_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, order_id, user_id, product_id, quantity, amount, voucher_code, country,
+  created_date, status, reasons
+from verdicts
+"""
+
+STORED_STREAM_ORDERS_SQL = STORED_MESSAGE_BATCH_SQL
+
+STREAM_ALERTS_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, order_id, user_id, amount_text, reasons_text as reason,
+  cast(json_object('embeds', json_array(json_object(
+    'title', 'FRAUD DETECTED: ' || order_id, 'color', 15548997,
+    'fields', json_array(
+      json_object('name', 'User', 'value', user_id, 'inline', true),
+      json_object('name', 'Amount', 'value', amount_text, 'inline', true),
+      json_object('name', 'Reason', 'value', reasons_text))))) as varchar) as payload
+from verdicts where status = 'frauds'
+"""
+
+DECISION_LOG_SQL = DECODED_MESSAGES_CTE + """
+select msg_offset, order_id, status,
+  case when status = 'frauds' then user_id end as user_id,
+  case when status = 'frauds' then reasons_text end as reasons
+from verdicts
+"""
+
+STREAM_REFERENCE_CHECKS_SQL = DECODED_MESSAGES_CTE + """
+, checked as (
+  select v.msg_offset, v.order_id,
+    exists (select 1 from shop_users u where u.user_id = v.user_id) as user_known,
+    exists (select 1 from shop_products p where p.product_id = v.product_id) as product_known,
+    coalesce(v.voucher_code, '') = '' or exists (
+      select 1 from shop_vouchers s where s.voucher_code = v.voucher_code
+        and s.valid_until >= cast(timezone('UTC', v.received_at) as date)) as voucher_ok
+  from valid v
+)
+select *, user_known and product_known and voucher_ok as is_valid from checked
+"""
+
+SCREENED_MESSAGE_OUTCOMES_SQL = DECODED_MESSAGES_CTE + """
+, firsts as (
+  select order_id, min(msg_offset) as first_offset from valid group by order_id
+)
+select d.msg_offset, v.order_id,
+  case when not d.is_valid then 'quarantined'
+       when v.msg_offset = f.first_offset
+            and v.order_id not in (select order_id from shop_orders) then 'stored'
+       else 'duplicate' end as outcome,
+  v.status, coalesce(v.status = 'frauds', false) as alerted
+from decoded d
+left join verdicts v on v.msg_offset = d.msg_offset
+left join firsts f on f.order_id = v.order_id
+"""
+
+STREAM_SAVINGS_SQL = DECODED_MESSAGES_CTE + """
+, stored as (
+  select * from verdicts v
+  where msg_offset = (select min(msg_offset) from valid w where w.order_id = v.order_id)
+    and order_id not in (select order_id from shop_orders)
+), totals as (
+  select cast(sum(case when status = 'frauds' then amount else 0 end) as bigint) as saved,
+    cast(sum(case when status = 'genuine' then amount else 0 end) as bigint) as revenue,
+    cast(sum(amount) as bigint) as total,
+    count(*) filter (where status = 'frauds') as fraud_cases
+  from stored
+)
+select saved as total_saved_amount, revenue as total_revenue,
+  total as total_transaction_value, fraud_cases as total_fraud_cases,
+  case when total <> 0 then sign(saved) * sign(total)
+    * ((abs(cast(saved as hugeint)) * 20000 + abs(total)) // (2 * abs(total))) / 100.0
+  end as saved_rate_percentage
+from totals
+"""

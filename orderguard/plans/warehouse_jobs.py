@@ -79,3 +79,45 @@ def operational_orders(spark: SparkSession, root: str) -> DataFrame:
     """The operational orders table, all rows and columns, types kept."""
     tables(spark, root, "shop_orders")
     return read_operational(spark, "shop_orders", root=root)
+
+
+# --- reference SQL (DuckDB) over the same tables ---------------------------
+
+_ORDERS_CLEANED = """
+select order_id, user_id, product_id, cast(coalesce(quantity, 0) as bigint) as quantity,
+  cast(coalesce(amount, 0) as bigint) as amount, voucher_code, country,
+  timezone('UTC', created_date) as created_date, status,
+  cast(created_date as date) as created_day
+from shop_orders
+"""
+_DAY = """ where created_date >= timestamp '2026-03-10 00:00:00'
+  and created_date < timestamp '2026-03-11 00:00:00'"""
+
+LOAD_ORDERS_DAY_SQL = _ORDERS_CLEANED + _DAY
+BACKFILLED_ORDERS_SQL = _ORDERS_CLEANED + " where created_date is not null"
+
+LOAD_USERS_DAY_SQL = """
+select user_id, name, email, timezone('UTC', created_date) as created_date,
+  cast(created_date as date) as created_day
+from shop_users""" + _DAY
+
+LOAD_PRODUCTS_DAY_SQL = """
+select product_id, product_name, category, cast(coalesce(price, 0) as bigint) as price,
+  timezone('UTC', created_date) as created_date, cast(created_date as date) as created_day
+from shop_products""" + _DAY
+
+LOAD_VOUCHERS_DAY_SQL = """
+select voucher_code, voucher_name, discount_type,
+  cast(coalesce(discount_value, 0) as bigint) as discount_value,
+  timezone('UTC', cast(valid_until as timestamp)) as valid_until,
+  timezone('UTC', created_date) as created_date, cast(created_date as date) as created_day
+from shop_vouchers""" + _DAY
+
+DAILY_LOAD_COUNTS_SQL = f"""
+select 'users' as table_name, count(*) as rows_loaded from shop_users {_DAY}
+union all select 'products', count(*) from shop_products {_DAY}
+union all select 'vouchers', count(*) from shop_vouchers {_DAY}
+union all select 'orders', count(*) from shop_orders {_DAY}
+"""
+
+OPERATIONAL_ORDERS_SQL = "select * from shop_orders"
