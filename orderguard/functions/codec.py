@@ -44,17 +44,19 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     carry every broken rule in ``reject_reason``; their order fields are null.
     The function is row-wise (no shuffle), so batch and stream share it.
     """
-    keys = F.json_object_keys(F.col("payload"))
-    msg = F.from_json(F.col("payload"), MESSAGE_JSON)
-    staged = raw.select(
-        "msg_offset", "received_at", "payload",
-        keys.alias("_keys"), msg.alias("_m"),
-    )
-    m = F.col("_m")
+    # The payload is parsed once: the parsed fields and the key list come out
+    # of generators, so the validity filter cannot be pushed below them and
+    # re-parse the JSON (or split it into one pruned parse per field).
+    parsed = F.inline_outer(F.array(F.from_json(F.col("payload"), MESSAGE_JSON)))
+    keyed = F.inline_outer(F.array(F.struct(F.json_object_keys(F.col("payload")).alias("_keys"))))
+    staged = raw.select("msg_offset", "received_at", "payload", parsed).select("*", keyed)
     k = F.col("_keys")
-    amount_text = m["amount"]
+    amount_text = F.col("amount")
     amount = parse_amount(amount_text)
-    created = wall_clock(m["created_date"])
+    created = wall_clock(F.col("created_date"))
+
+    def field(name: str) -> Column:
+        return F.col(name)
 
     def present(key: str) -> Column:
         return _flag(F.array_contains(k, key))
@@ -66,36 +68,39 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     for key in MESSAGE_KEYS:
         checks.append((k.isNotNull() & ~present(key), f"missing key {key}"))
     for key in ("order_id", "amount", "created_date"):
-        checks.append((present(key) & m[key].isNull(), f"{key} is null"))
+        checks.append((present(key) & field(key).isNull(), f"{key} is null"))
     checks += [
-        (present("quantity") & m["quantity"].isNull(),
+        (present("quantity") & field("quantity").isNull(),
          "quantity is null or not a 32-bit JSON integer"),
         (amount_text.isNotNull() & amount.isNull(), "amount is not an integer"),
         (amount.isNotNull() & ~in_int32(amount), "amount outside 32-bit range"),
-        (m["created_date"].isNotNull() & created.isNull(),
+        (field("created_date").isNotNull() & created.isNull(),
          "created_date is not a valid ISO date-time"),
     ]
     for key in _BOUNDED_TEXT:
-        checks.append((F.length(m[key]) > ID_MAX, f"{key} longer than {ID_MAX} characters"))
+        checks.append((F.length(field(key)) > ID_MAX, f"{key} longer than {ID_MAX} characters"))
 
-    reasons = F.array_compact(F.array(*[F.when(_flag(c), F.lit(r)) for c, r in checks]))
-    valid = F.size(reasons) == 0
+    # Validity is a plain conjunction (code-generated, short-circuiting); the
+    # list of reasons is only assembled for invalid messages.
+    broken = [_flag(c) for c, _ in checks]
+    valid = ~F.greatest(*broken) if len(broken) > 1 else ~broken[0]
+    reasons = F.array_compact(F.array(*[F.when(b, F.lit(r)) for b, (_, r) in zip(broken, checks)]))
 
     def keep(c: Column) -> Column:
         return F.when(F.col("is_valid"), c)
 
-    return staged.withColumn("_reasons", reasons).withColumn("is_valid", valid).select(
+    return staged.withColumn("is_valid", valid).select(
         "msg_offset", "received_at", "payload", "is_valid",
-        keep(m["order_id"]).alias("order_id"),
-        keep(m["user_id"]).alias("user_id"),
-        keep(m["product_id"]).alias("product_id"),
-        keep(m["quantity"]).alias("quantity"),
+        keep(field("order_id")).alias("order_id"),
+        keep(field("user_id")).alias("user_id"),
+        keep(field("product_id")).alias("product_id"),
+        keep(field("quantity")).alias("quantity"),
         keep(amount.cast("int")).alias("amount"),
         keep(amount_text).alias("amount_text"),
-        keep(m["voucher_code"]).alias("voucher_code"),
-        keep(m["country"]).alias("country"),
+        keep(field("voucher_code")).alias("voucher_code"),
+        keep(field("country")).alias("country"),
         keep(created).alias("created_date"),
-        F.when(~F.col("is_valid"), F.array_join("_reasons", "; ")).alias("reject_reason"),
+        F.when(~F.col("is_valid"), F.array_join(reasons, "; ")).alias("reject_reason"),
     )
 
 

@@ -25,35 +25,22 @@ ISO_TIMESTAMP_PATTERN = (
 )
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, ORDER_TIME_PATTERN, idx)
-
-
 def wall_clock(text: Column) -> Column:
     """``timestamp_ntz`` of an order time as written; any offset is ignored.
 
     A bare date is midnight.  Text of another shape, impossible calendar
-    values or an offset outside +-23:59 give null.
+    values or an offset outside +-23:59 give null.  One pattern match checks
+    the shape; the date and time are then read with a single cast.
     """
     shaped = text.rlike(ORDER_TIME_PATTERN)
-    has_time = _group(text, 4) != ""
-    has_offset = _group(text, 7) != ""
-
-    def part(idx: int) -> Column:
-        return F.when(has_time, _group(text, idx).cast("int")).otherwise(F.lit(0))
-
+    has_offset = F.length(text) == 25
     offset_ok = (~has_offset) | (
-        (_group(text, 8).try_cast("int") <= 23) & (_group(text, 9).try_cast("int") <= 59)
-    )
-    ts = F.try_make_timestamp_ntz(
-        years=_group(text, 1).cast("int"),
-        months=_group(text, 2).cast("int"),
-        days=_group(text, 3).cast("int"),
-        hours=part(4),
-        mins=part(5),
-        secs=part(6),
+        (F.substring(text, 21, 2).try_cast("int") <= 23)
+        & (F.substring(text, 24, 2).try_cast("int") <= 59)
     )
-    return F.when(shaped & offset_ok, ts)
+    clock = F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(
+        F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8)))
+    return F.when(shaped & offset_ok, clock.try_cast("timestamp_ntz"))
 
 
 def order_hour(text: Column) -> Column:

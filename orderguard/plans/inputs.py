@@ -32,12 +32,14 @@ def decoded(spark: SparkSession, root: str, columns: list[str] | None = None) ->
     """Decoded messages, one row per ``msg_offset``.
 
     Messages are decoded first and de-duplicated on the decoded (narrower)
-    columns, so long payloads are not shuffled unless asked for.
+    columns, so long payloads are not shuffled unless asked for.  Copies of
+    a message are identical rows, so a plain ``distinct`` removes them; it
+    runs as a hash aggregation with a map-side pre-aggregation.
     """
     out = decode_messages(raw_messages(spark, root))
     if columns is not None:
         out = out.select(*columns)
-    return out.dropDuplicates(["msg_offset"])
+    return out.distinct()
 
 
 VALID_COLUMNS = ["msg_offset", "received_at", "order_id", "user_id", "product_id",
@@ -50,7 +52,7 @@ def valid_messages(spark: SparkSession, root: str,
     """Valid decoded messages, one row per ``msg_offset``."""
     cols = columns or VALID_COLUMNS
     out = decode_messages(raw_messages(spark, root)).where(F.col("is_valid"))
-    return out.select(*cols).dropDuplicates(["msg_offset"])
+    return out.select(*cols).distinct()
 
 
 def warehouse_view(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -13,8 +13,18 @@ ORDER_TOPIC = "orders"
 
 
 def read_order_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Landed order messages as a batch: msg_offset, received_at, payload."""
-    return spark.read.schema(MESSAGES).parquet(path)
+    """Landed order messages as a batch: msg_offset, received_at, payload.
+
+    Decoding JSON is the costly step, so an input that lands in fewer scan
+    splits than the cluster has cores (a few large row groups) is spread
+    over all cores first; a large input already has enough splits and is
+    read as it is.
+    """
+    df = spark.read.schema(MESSAGES).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def distinct_messages(raw: DataFrame) -> DataFrame:
