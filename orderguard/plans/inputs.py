@@ -47,12 +47,16 @@ VALID_COLUMNS = ["msg_offset", "received_at", "order_id", "user_id", "product_id
                  "created_date"]
 
 
-def valid_messages(spark: SparkSession, root: str,
-                   columns: list[str] | None = None) -> DataFrame:
-    """Valid decoded messages, one row per ``msg_offset``."""
+def valid_messages(spark: SparkSession, root: str, columns: list[str] | None = None,
+                   distinct: bool = True) -> DataFrame:
+    """Valid decoded messages, one row per ``msg_offset``.
+
+    ``distinct=False`` keeps landed copies, for callers whose next step is an
+    aggregation that copies cannot change (first message per order id).
+    """
     cols = columns or VALID_COLUMNS
-    out = decode_messages(raw_messages(spark, root)).where(F.col("is_valid"))
-    return out.select(*cols).distinct()
+    out = decode_messages(raw_messages(spark, root)).where(F.col("is_valid")).select(*cols)
+    return out.distinct() if distinct else out
 
 
 def warehouse_view(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -45,6 +45,17 @@ def _write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame, name: str, kind: str, out_root: str | None = None) -> DataFrame:
+    """Materialise a model: ``view`` registers a temporary view (staging
+    models); ``table`` writes it below ``out_root``, rebuilt in full."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table" and out_root:
+        return _write_table(df, f"{out_root.rstrip('/')}/{name}")
+    raise ValueError(f"unknown materialisation {kind!r} or missing out_root")
+
+
 def user_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The stored user dimension: a full copy of the staged users."""
     return _write_table(staged_users(spark, root), f"{work_dir(spark, 'models')}/dim_users")
@@ -90,26 +101,28 @@ def build_models(spark: SparkSession, warehouse_root: str, out_root: str) -> Dat
     ensure_utc(spark)
     out = out_root.rstrip("/")
     stg = {
-        "stg_users": marts.stg_users(wh.read_warehouse(spark, warehouse_root, "users")),
-        "stg_products": marts.stg_products(wh.read_warehouse(spark, warehouse_root, "products")),
-        "stg_orders": marts.stg_orders(wh.read_warehouse(spark, warehouse_root, "orders")),
+        "stg_users": materialize(
+            marts.stg_users(wh.read_warehouse(spark, warehouse_root, "users")), "stg_users", "view"),
+        "stg_products": materialize(
+            marts.stg_products(wh.read_warehouse(spark, warehouse_root, "products")),
+            "stg_products", "view"),
+        "stg_orders": materialize(
+            marts.stg_orders(wh.read_warehouse(spark, warehouse_root, "orders")),
+            "stg_orders", "view"),
     }
-    for name, df in stg.items():
-        df.createOrReplaceTempView(name)
     built = {
-        "dim_users": _write_table(spark.table("stg_users"), f"{out}/dim_users"),
-        "dim_products": _write_table(spark.table("stg_products"), f"{out}/dim_products"),
-        "fact_orders": _write_table(
-            marts.fact_orders(spark.table("stg_orders"), spark.table("stg_products")),
-            f"{out}/fact_orders"),
+        "dim_users": materialize(stg["stg_users"], "dim_users", "table", out),
+        "dim_products": materialize(stg["stg_products"], "dim_products", "table", out),
+        "fact_orders": materialize(
+            marts.fact_orders(stg["stg_orders"], stg["stg_products"]), "fact_orders", "table", out),
     }
-    fact = built["fact_orders"]
-    built["mart_total_saved_grand"] = _write_table(
-        marts.mart_total_saved_grand(fact), f"{out}/mart_total_saved_grand")
-    built["mart_fraud_by_product"] = _write_table(
-        marts.mart_fraud_by_product(fact), f"{out}/mart_fraud_by_product")
-    built["mart_fraud_analysis"] = _write_table(
-        marts.mart_fraud_analysis(fact, built["dim_users"]), f"{out}/mart_fraud_analysis")
+    fact = built["fact_orders"]  # written once; the marts read the written fact
+    built["mart_total_saved_grand"] = materialize(
+        marts.mart_total_saved_grand(fact), "mart_total_saved_grand", "table", out)
+    built["mart_fraud_by_product"] = materialize(
+        marts.mart_fraud_by_product(fact), "mart_fraud_by_product", "table", out)
+    built["mart_fraud_analysis"] = materialize(
+        marts.mart_fraud_analysis(fact, built["dim_users"]), "mart_fraud_analysis", "table", out)
     counts = []
     for name in MODEL_NAMES:
         df = stg.get(name, built.get(name))

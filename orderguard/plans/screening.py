@@ -86,8 +86,8 @@ def voucher_abuse_flags(spark: SparkSession, root: str) -> DataFrame:
                   lambda h: rules.rule_voucher_abuse(F.col("voucher_code"), F.col("amount")))
 
 
-def _scored(spark: SparkSession, root: str) -> DataFrame:
-    return rules.score_orders(valid_messages(spark, root))
+def _scored(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    return rules.score_orders(valid_messages(spark, root, distinct=distinct))
 
 
 def message_fraud_reasons(spark: SparkSession, root: str) -> DataFrame:
@@ -108,6 +108,27 @@ def prescreened_messages(spark: SparkSession, root: str) -> DataFrame:
                     .alias("prescreen"))
 
 
+def rule_hits_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of the order's own clock: messages, threshold hits and frauds.
+
+    Large quantities and amounts are counted at every hour, not only at
+    night, so the night window and limits can be tuned from the distribution.
+    One pass, decomposable counts.
+    """
+    scored = _scored(spark, root)
+    cfg = rules.DEFAULT_RULES
+    hour = F.hour(F.col("created_date"))
+    return scored.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(rules.rule_foreign_location(F.col("country"))).alias("foreign"),
+        F.count_if(F.col("quantity") > cfg.quantity_limit).alias("large_quantity"),
+        F.count_if(F.col("amount") > cfg.amount_limit).alias("large_amount"),
+        F.count_if(rules.rule_voucher_abuse(F.col("voucher_code"), F.col("amount")))
+        .alias("voucher_abuse"),
+        F.count_if(F.col("status") == F.lit("frauds")).alias("frauds"),
+    )
+
+
 def fraud_alert_payloads(spark: SparkSession, root: str) -> DataFrame:
     """The alert document of every fraudulent valid message."""
     return alerts_of(_scored(spark, root)).select("msg_offset", "order_id", "payload")
@@ -122,7 +143,9 @@ def store_message_batch(spark: SparkSession, root: str) -> DataFrame:
     """
     store = AppendOnlyTable(spark, ORDERS, [table_path(root, "shop_orders")],
                             f"{work_dir(spark, 'order-store')}/orders")
-    scored = _scored(spark, root).select(*ORDER_COLUMNS, "msg_offset")
+    # Copies of a message share their offset, so the first-per-id aggregation
+    # removes them too; no separate de-duplication shuffle is needed.
+    scored = _scored(spark, root, distinct=False).select(*ORDER_COLUMNS, "msg_offset")
     new_rows = insert_if_absent(scored, store.keys("order_id", except_batch=0),
                                 "order_id", "msg_offset")
     store.write_batch(new_rows, 0)
@@ -355,3 +378,13 @@ select d.msg_offset, d.is_valid, v.order_id, v.user_id, v.product_id, v.quantity
   case when not d.is_valid then 'invalid' end as reject_reason
 from decoded d left join valid v on v.msg_offset = d.msg_offset
 """
+
+RULE_HITS_BY_HOUR_SQL = DECODED_MESSAGES_CTE + """
+select hr as "hour", count(*) as messages,
+  count(*) filter (where country is distinct from 'ID') as "foreign",
+  count(*) filter (where quantity > 100) as large_quantity,
+  count(*) filter (where amount > 100000000) as large_amount,
+  count(*) filter (where coalesce(voucher_code, '') <> '' and amount < 5000000) as voucher_abuse,
+  count(*) filter (where status = 'frauds') as frauds
+from verdicts group by hr
+"""

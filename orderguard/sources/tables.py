@@ -25,6 +25,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+BASE_TABLES = ("shop_users", "shop_products", "shop_vouchers", "shop_orders")
+
+
+def create_tables(spark: SparkSession, root: str) -> list[str]:
+    """Create the four operational tables, empty, unless they exist.
+
+    A table that exists is left as it is (``mode("ignore")``), so this is
+    safe to run before every load.  Returns the table paths.
+    """
+    paths = []
+    for name in BASE_TABLES:
+        path = table_path(root, name)
+        spark.createDataFrame([], TABLES[name]).write.mode("ignore").parquet(path)
+        paths.append(path)
+    return paths
+
+
 def column_names(schema: str) -> list[str]:
     return [field.strip().split()[0] for field in schema.split(",")]
 

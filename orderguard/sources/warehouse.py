@@ -95,6 +95,12 @@ def read_warehouse(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(WAREHOUSE[table]).parquet(warehouse_path(root, table))
 
 
+def create_partitioned(cleaned: DataFrame, target: str) -> None:
+    """Create a day-partitioned table with the extract's schema, if absent."""
+    empty = cleaned.sparkSession.createDataFrame([], cleaned.schema)
+    empty.write.mode("ignore").partitionBy(PARTITION).parquet(target)
+
+
 def write_days(cleaned: DataFrame, target: str) -> None:
     """Replace every day present in ``cleaned``; other days stay untouched.
 
@@ -119,6 +125,7 @@ def overwrite_day(extract: DataFrame, target: str, day: str) -> int:
 
 
 def _write_counted(cleaned: DataFrame, target: str) -> int:
+    create_partitioned(cleaned, target)
     seen = Observation("rows_written")
     observed = cleaned.observe(seen, F.count(F.lit(1)).alias("rows"))
     write_days(observed, target)

@@ -63,6 +63,7 @@ CASES = [
     (screening.quarantine_by_day, screening.QUARANTINE_BY_DAY_SQL),
     (screening.duplicate_orders, screening.DUPLICATE_ORDERS_SQL),
     (screening.late_orders, screening.LATE_ORDERS_SQL),
+    (screening.rule_hits_by_hour, screening.RULE_HITS_BY_HOUR_SQL),
     (streams.delivered_messages, streams.DELIVERED_MESSAGES_SQL),
     (streams.scored_stream, streams.SCORED_STREAM_SQL),
     (streams.stored_stream_orders, streams.STORED_STREAM_ORDERS_SQL),

@@ -47,11 +47,13 @@ def test_quantiles_rank_within_one_percent(spark, medium):
 
 def test_fraud_score_beats_the_majority_class_on_held_out_orders(spark, medium):
     reviewed = reviewed_orders(tables(spark, medium, "shop_orders"))
-    train, test = reviewed.randomSplit([0.8, 0.2], seed=7)
+    # a deterministic split by order id: one order in five is held out
+    held_out = F.pmod(F.xxhash64("order_id"), F.lit(5)) == 0
+    train, test = reviewed.where(~held_out), reviewed.where(held_out)
     model = train_fraud_model(train)
     scored = score_with_model(model, test)
     n = scored.count()
     correct = scored.where(F.col("predicted_status") == F.col("status")).count()
     frauds = test.where(F.col("status") == "frauds").count()
     majority = max(frauds, n - frauds)
-    assert correct / n > majority / n + 0.05
+    assert correct / n > majority / n + 0.05, (correct / n, majority / n)

@@ -68,3 +68,16 @@ def test_load_types(spark):
     row = wh.read_warehouse(spark, target_root, "orders").first()
     assert row.amount == 0 and row.quantity == 1
     assert row.created_day == dt.date(2025, 1, 1)
+
+
+def test_create_tables_keeps_existing(spark):
+    from orderguard.sources.tables import create_tables, read_table
+
+    root = work_dir(spark, "test-create")
+    create_tables(spark, root)
+    spark.createDataFrame([("U1", "Ani", None, None)], "user_id string, name string, "
+                          "email string, created_date timestamp_ntz") \
+        .write.mode("overwrite").parquet(f"{root}/shop_users.parquet")
+    create_tables(spark, root)
+    assert read_table(spark, root, "shop_users").count() == 1
+    assert read_table(spark, root, "shop_orders").count() == 0
