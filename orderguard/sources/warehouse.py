@@ -8,7 +8,8 @@ empty extract leaves the old partition in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,11 +126,20 @@ def overwrite_day(extract: DataFrame, target: str, day: str) -> int:
 
 
 def _write_counted(cleaned: DataFrame, target: str) -> int:
+    """Write a day's cleaned extract and return its row count.
+
+    The extract is persisted so that counting and writing read the source
+    once; an empty extract is not written at all, leaving the day as it was.
+    """
     create_partitioned(cleaned, target)
-    seen = Observation("rows_written")
-    observed = cleaned.observe(seen, F.count(F.lit(1)).alias("rows"))
-    write_days(observed, target)
-    return int(seen.get.get("rows", 0))
+    staged = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = staged.count()
+        if rows:
+            write_days(staged, target)
+    finally:
+        staged.unpersist()
+    return rows
 
 
 def load_table_day(spark: SparkSession, source: DataFrame, warehouse_root: str,
@@ -138,11 +148,12 @@ def load_table_day(spark: SparkSession, source: DataFrame, warehouse_root: str,
     return overwrite_day(source, warehouse_path(warehouse_root, table), day)
 
 
-def backfill(source: DataFrame, target: str) -> int:
+def backfill(source: DataFrame, target: str) -> None:
     """Load every day at once: all dated rows, one partition per day.
 
     Equivalent to one daily load per day (in any order, any number of
     times), but one job: rows without a date never load.
     """
     cleaned = clean_for_warehouse(source.where(F.col("created_date").isNotNull()))
-    return _write_counted(cleaned, target)
+    create_partitioned(cleaned, target)
+    write_days(cleaned, target)
