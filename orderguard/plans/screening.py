@@ -27,7 +27,7 @@ def decoded_order_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def _object_messages(spark: SparkSession, root: str) -> DataFrame:
     """Distinct messages whose payload is a JSON object."""
-    raw = raw_messages(spark, root).dropDuplicates(["msg_offset"])
+    raw = raw_messages(spark, root).distinct()
     return raw.where(F.json_object_keys("payload").isNotNull())
 
 
@@ -163,7 +163,7 @@ def duplicate_orders(spark: SparkSession, root: str) -> DataFrame:
     d = decode_messages(raw_messages(spark, root)).where(F.col("is_valid"))
     valid = d.select(
         "msg_offset", "order_id", F.sha2(F.col("payload"), 256).alias("payload_digest")
-    ).dropDuplicates(["msg_offset"])
+    ).distinct()
     return reports.duplicate_order_report(valid, tables(spark, root, "shop_orders"))
 
 

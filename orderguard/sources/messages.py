@@ -30,11 +30,11 @@ def read_order_messages(spark: SparkSession, path: str) -> DataFrame:
 def distinct_messages(raw: DataFrame) -> DataFrame:
     """One row per ``msg_offset``: a message landed twice counts once.
 
-    Copies are identical rows, so any one may stay.  On a batch this is an
-    aggregation on a unique key (no skew); on a stream use
-    :func:`dedup_stream` so that state stays bounded.
+    Copies are identical rows, so a plain ``distinct`` removes them: a hash
+    aggregation with map-side pre-aggregation, keyed on whole rows (no skew).
+    On a stream use :func:`dedup_stream` so that state stays bounded.
     """
-    return raw.dropDuplicates(["msg_offset"])
+    return raw.distinct()
 
 
 def dedup_stream(raw: DataFrame, delay: str = "1 day") -> DataFrame:

@@ -94,7 +94,10 @@ class OrderScreening:
         self.process(batch, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch.dropDuplicates(["msg_offset"])).persist()
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < cores:
+            batch = batch.repartition(cores)  # a small batch from few files: use every core
+        decoded = decode_messages(batch.distinct()).persist()
         try:
             self._process(decoded, batch_id)
         finally:
@@ -126,19 +129,29 @@ class OrderScreening:
         if not {"orders", "outcomes", "savings"} & self.outputs:
             return
         candidates = scored.select(*ORDER_COLUMNS, "msg_offset")
-        n_keys = candidates.select("order_id").distinct().count()
+        # Valid messages bound the batch's distinct order ids from above; the
+        # count runs on the cached batch without a shuffle.
+        n_valid = decoded.where(F.col("is_valid")).count()
         stored_keys = self.orders.keys("order_id", except_batch=batch_id)
         new_rows = insert_if_absent(candidates, stored_keys, "order_id", "msg_offset",
-                                    batch_key_count=n_keys)
-        if self.outputs != {"orders"}:
-            # The rows are derived from the table they are written to; cut the
-            # lineage so later outputs never re-read the table after the write.
-            new_rows = new_rows.checkpoint(eager=True)
-        self.orders.write_batch(new_rows, batch_id)
-        if "savings" in self.outputs:
-            _write_batch(savings_of(new_rows), self.path("savings"), batch_id)
-        if "outcomes" in self.outputs:
-            _write_batch(outcomes_of(decoded, scored, new_rows), self.path("outcomes"), batch_id)
+                                    batch_key_count=n_valid)
+        if self.outputs == {"orders"}:
+            self.orders.write_batch(new_rows, batch_id)
+            return
+        # The new rows are derived from the table they go to, so every output
+        # that needs them is written first and the table last: nothing
+        # re-reads the table after it changed.
+        new_rows = new_rows.persist()
+        try:
+            if "savings" in self.outputs:
+                _write_batch(savings_of(new_rows), self.path("savings"), batch_id)
+            if "outcomes" in self.outputs:
+                _write_batch(outcomes_of(decoded, scored, new_rows), self.path("outcomes"),
+                             batch_id)
+            if "orders" in self.outputs:
+                self.orders.write_batch(new_rows, batch_id)
+        finally:
+            new_rows.unpersist()
 
 
 def savings_of(stored: DataFrame) -> DataFrame:
@@ -205,7 +218,7 @@ class StreamReferenceCheck:
         self.out_path = out_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch.dropDuplicates(["msg_offset"]))
+        decoded = decode_messages(batch.distinct())
         valid = decoded.where(F.col("is_valid"))
         checked = check_references(
             valid, self.read_users(), self.read_products(), self.read_vouchers(),
