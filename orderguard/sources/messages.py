@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,14 +71,24 @@ def read_order_stream(spark: SparkSession, fmt: str = "kafka", options: dict | N
         )
     if path is None:
         raise ValueError("a file stream needs a path")
-    folder, name = path.rstrip("/"), None
-    if os.path.splitext(folder)[1]:
+    folder = path.rstrip("/")
+    if _is_file(spark, folder):
         folder, name = folder.rsplit("/", 1)
         opts.setdefault("pathGlobFilter", name)
     reader = spark.readStream.schema(MESSAGES).options(**opts)
     return reader.format(fmt).load(folder)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names one existing file (any Hadoop file system)."""
+    if any(ch in path for ch in "*?["):
+        return False
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
 def publish_orders(messages: DataFrame, fmt: str = "kafka", options: dict | None = None,
                    path: str | None = None) -> None:
     """Publish encoded orders (``order_id``, ``value``) to the order topic.
