@@ -15,9 +15,10 @@ from orderguard import config as C
 from orderguard.functions.numbers import in_int32
 from orderguard.functions.times import feed_time, is_feed_time
 
-# A batch whose distinct key count is at most this may be broadcast when it is
-# matched against a large stored table (see :func:`new_keys_only`).
-BROADCAST_KEYS_LIMIT = 2_000_000
+# A batch whose key count is at most this may be broadcast when it is matched
+# against a large stored table (see :func:`new_keys_only`): about 50 MB of
+# hashed 12-character ids.
+BROADCAST_KEYS_LIMIT = 1_000_000
 
 
 def first_per_key(df: DataFrame, key: str, order_by: str) -> DataFrame:
