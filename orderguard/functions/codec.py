@@ -89,7 +89,10 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     def keep(c: Column) -> Column:
         return F.when(F.col("is_valid"), c)
 
-    return staged.withColumn("is_valid", valid).select(
+    # Validity also comes out of a generator, so a filter on it is evaluated
+    # once instead of being inlined (checks and all) below the projection.
+    flagged = staged.select("*", F.inline_outer(F.array(F.struct(valid.alias("is_valid")))))
+    return flagged.select(
         "msg_offset", "received_at", "payload", "is_valid",
         keep(field("order_id")).alias("order_id"),
         keep(field("user_id")).alias("user_id"),
