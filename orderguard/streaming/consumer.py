@@ -99,7 +99,9 @@ class OrderScreening:
             batch = batch.repartition(cores)  # a small batch from few files: use every core
         decoded = decode_messages(batch.distinct()).persist()
         try:
-            self._process(decoded, batch_id)
+            # Watermark upkeep runs batches without data; they write nothing.
+            if decoded.count() > 0:
+                self._process(decoded, batch_id)
         finally:
             decoded.unpersist()
 
@@ -219,6 +221,8 @@ class StreamReferenceCheck:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(batch.distinct())
+        if decoded.isEmpty():  # a batch without data, run for watermark upkeep
+            return
         valid = decoded.where(F.col("is_valid"))
         checked = check_references(
             valid, self.read_users(), self.read_products(), self.read_vouchers(),

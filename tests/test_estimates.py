@@ -57,3 +57,12 @@ def test_fraud_score_beats_the_majority_class_on_held_out_orders(spark, medium):
     frauds = test.where(F.col("status") == "frauds").count()
     majority = max(frauds, n - frauds)
     assert correct / n > majority / n + 0.05, (correct / n, majority / n)
+
+
+def test_salted_distinct_count_is_exact_for_a_hot_key(spark):
+    from orderguard.operators.reports import salted_distinct_count
+
+    rows = [("HOT", f"p{i % 700}") for i in range(5000)] + [("K1", "a"), ("K1", "a"), ("K2", None)]
+    df = spark.createDataFrame(rows, "order_id string, payload_digest string")
+    got = {r.order_id: r.n for r in salted_distinct_count(df, "order_id", "payload_digest", "n").collect()}
+    assert got == {"HOT": 700, "K1": 1, "K2": 0}
