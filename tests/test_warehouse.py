@@ -81,3 +81,17 @@ def test_create_tables_keeps_existing(spark):
     create_tables(spark, root)
     assert read_table(spark, root, "shop_users").count() == 1
     assert read_table(spark, root, "shop_orders").count() == 0
+
+
+def test_day_predicates_split_every_row_exactly_once(spark, small):
+    from orderguard.sources.operational import day_predicates
+
+    orders = spark.read.parquet(f"{small}/shop_orders.parquet")
+    preds = day_predicates("2026-01-01", "2026-03-31", days_per_split=7)
+    counts = [orders.where(p).count() for p in preds]
+    assert sum(counts) == orders.count()
+    ids = None
+    for p in preds:
+        part = orders.where(p).select("order_id")
+        ids = part if ids is None else ids.unionAll(part)
+    assert ids.distinct().count() == orders.count()
