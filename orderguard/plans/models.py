@@ -19,7 +19,7 @@ from orderguard.operators.rules import score_orders
 from orderguard.plans.inputs import (
     staged_orders, staged_products, staged_users, tables,
 )
-from orderguard.session import ensure_utc, work_dir
+from orderguard.session import ensure_utc, run_concurrently, work_dir
 from orderguard.sources import warehouse as wh
 
 MODEL_NAMES = ["stg_users", "stg_products", "stg_orders", "dim_users", "dim_products",
@@ -110,19 +110,23 @@ def build_models(spark: SparkSession, warehouse_root: str, out_root: str) -> Dat
             marts.stg_orders(wh.read_warehouse(spark, warehouse_root, "orders")),
             "stg_orders", "view"),
     }
-    built = {
-        "dim_users": materialize(stg["stg_users"], "dim_users", "table", out),
-        "dim_products": materialize(stg["stg_products"], "dim_products", "table", out),
-        "fact_orders": materialize(
+    # Models of one layer do not depend on each other: build them side by side.
+    built = run_concurrently({
+        "dim_users": lambda: materialize(stg["stg_users"], "dim_users", "table", out),
+        "dim_products": lambda: materialize(stg["stg_products"], "dim_products", "table", out),
+        "fact_orders": lambda: materialize(
             marts.fact_orders(stg["stg_orders"], stg["stg_products"]), "fact_orders", "table", out),
-    }
+    })
     fact = built["fact_orders"]  # written once; the marts read the written fact
-    built["mart_total_saved_grand"] = materialize(
-        marts.mart_total_saved_grand(fact), "mart_total_saved_grand", "table", out)
-    built["mart_fraud_by_product"] = materialize(
-        marts.mart_fraud_by_product(fact), "mart_fraud_by_product", "table", out)
-    built["mart_fraud_analysis"] = materialize(
-        marts.mart_fraud_analysis(fact, built["dim_users"]), "mart_fraud_analysis", "table", out)
+    built.update(run_concurrently({
+        "mart_total_saved_grand": lambda: materialize(
+            marts.mart_total_saved_grand(fact), "mart_total_saved_grand", "table", out),
+        "mart_fraud_by_product": lambda: materialize(
+            marts.mart_fraud_by_product(fact), "mart_fraud_by_product", "table", out),
+        "mart_fraud_analysis": lambda: materialize(
+            marts.mart_fraud_analysis(fact, built["dim_users"]), "mart_fraud_analysis", "table",
+            out),
+    }))
     counts = []
     for name in MODEL_NAMES:
         df = stg.get(name, built.get(name))
@@ -138,8 +142,11 @@ def built_model_counts(spark: SparkSession, root: str) -> DataFrame:
     """Load the warehouse from the operational tables, then build the models."""
     ensure_utc(spark)
     warehouse_root = work_dir(spark, "warehouse")
-    for name in ("users", "products", "orders"):
-        wh.backfill(tables(spark, root, f"shop_{name}"), wh.warehouse_path(warehouse_root, name))
+    run_concurrently({
+        name: (lambda n=name: wh.backfill(tables(spark, root, f"shop_{n}"),
+                                          wh.warehouse_path(warehouse_root, n)))
+        for name in ("users", "products", "orders")
+    })
     counts = build_models(spark, warehouse_root, work_dir(spark, "models"))
     rows = counts.collect()  # nine rows, one per model
     return spark.createDataFrame([(r["model_name"], r["row_count"]) for r in rows],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderguard.plans.inputs import LOAD_DAY, tables
-from orderguard.session import work_dir
+from orderguard.session import run_concurrently, work_dir
 from orderguard.sources import warehouse as wh
 from orderguard.sources.operational import read_operational
 
@@ -23,11 +23,16 @@ def load_day(spark: SparkSession, root: str, warehouse_root: str, day: str,
     replaces the same partitions; an empty extract leaves a day as it was.
     Returns the rows written per table.
     """
-    counts = {}
-    for name in names:
+    def load(name: str) -> int:
         source = read_operational(spark, f"shop_{name}", root=root)
-        counts[name] = wh.load_table_day(spark, source, warehouse_root, name, day)
-    return counts
+        return wh.load_table_day(spark, source, warehouse_root, name, day)
+
+    # Master data first (side by side), then the orders that refer to it.
+    first = [n for n in names if n != "orders"]
+    counts = run_concurrently({n: (lambda n=n: load(n)) for n in first})
+    if "orders" in names:
+        counts["orders"] = load("orders")
+    return {n: counts[n] for n in names}
 
 
 def _load_one(spark: SparkSession, root: str, name: str, day: str = LOAD_DAY) -> DataFrame:

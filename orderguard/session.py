@@ -39,3 +39,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/orderguard/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Run independent Spark actions from a small thread pool.
+
+    Each task submits its own jobs; the scheduler runs them side by side, so
+    small independent writes (model tables, master-data loads) share the
+    cluster instead of queueing.  Results are returned by task name; the
+    first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
