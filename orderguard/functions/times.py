@@ -89,16 +89,6 @@ def to_utc_instant(text: Column) -> Column:
     return F.when(trimmed.rlike(ISO_TIMESTAMP_PATTERN), canonical.try_cast("timestamp"))
 
 
-def wall_clock_as_utc(ts_ntz: Column) -> Column:
-    """A wall-clock ``timestamp_ntz`` read as a UTC instant (session zone UTC)."""
-    return ts_ntz.cast("timestamp")
-
-
-def date_as_utc_midnight(d: Column) -> Column:
-    """A date as the instant 00:00 UTC of that day (session zone UTC)."""
-    return d.cast("timestamp")
-
-
 def day_bounds(day: str) -> tuple[Column, Column]:
     """``[day 00:00, day+1 00:00)`` as wall-clock bounds."""
     start = F.lit(day).cast("date")

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderguard.config import DEFAULT_RULES, FRAUD, GENUINE, RuleConfig
-from orderguard.functions.times import wall_clock
 
 
 def _flag(cond: Column) -> Column:
@@ -102,8 +101,3 @@ def prescreen(quantity: Column, amount: Column, country: Column,
         | rule_foreign_location(country, cfg)
     )
     return F.when(suspicious, F.lit("FLAGGED")).otherwise(F.lit("SENT"))
-
-
-def order_text_hour(text: Column) -> Column:
-    """Hour of an order time written as text (offset not applied)."""
-    return F.hour(wall_clock(text))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from orderguard.functions.codec import decode_messages
 from orderguard.plans.inputs import tables
-from orderguard.schemas import MESSAGES, ORDER_COLUMNS, ORDERS
+from orderguard.schemas import MESSAGES, ORDER_COLUMNS
 from orderguard.session import work_dir
 from orderguard.sources.messages import dedup_stream, read_order_stream
-from orderguard.sources.tables import AppendOnlyTable, read_table, table_path
+from orderguard.sources.tables import read_table, table_path
 from orderguard.streaming import consumer
 from orderguard.operators.rules import score_orders
 from orderguard.plans.screening import DECODED_MESSAGES_CTE, STORED_MESSAGE_BATCH_SQL
@@ -139,12 +139,6 @@ def stream_reference_checks(spark: SparkSession, root: str, out: str | None = No
         .parquet(f"{out}/checks").drop("batch")
 
 
-def stored_orders_table(spark: SparkSession, root: str, out: str) -> AppendOnlyTable:
-    """The orders table a screening run in ``out`` appends to."""
-    return AppendOnlyTable(spark, ORDERS, [table_path(root, "shop_orders")],
-                           f"{out}/tables/orders")
-
-
 # --- reference SQL (DuckDB) over the same tables ---------------------------
 
 DELIVERED_MESSAGES_SQL = DECODED_MESSAGES_CTE + """

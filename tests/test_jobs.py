@@ -5,7 +5,6 @@ import json
 
 import pytest
 from helpers import message, messages_frame
-from pyspark.sql import functions as F
 
 from orderguard.functions.codec import decode_messages
 from orderguard.plans import master_data, messaging, models, streams, warehouse_jobs

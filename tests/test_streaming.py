@@ -3,7 +3,6 @@
 import json
 
 from helpers import message, messages_frame
-from pyspark.sql import functions as F
 
 from orderguard.functions.codec import decode_messages
 from orderguard.operators.rules import score_orders
