@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from orderguard.schemas import MESSAGES
 
 ORDER_TOPIC = "orders"
+# Messages per micro-batch from the topic (see read_order_stream).
+MAX_MESSAGES_PER_BATCH = 1_000_000
 
 
 def read_order_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -63,6 +65,9 @@ def read_order_stream(spark: SparkSession, fmt: str = "kafka", options: dict | N
     if fmt == "kafka":
         opts.setdefault("subscribe", ORDER_TOPIC)
         opts.setdefault("startingOffsets", "earliest")
+        # Bound each micro-batch, so that its order ids always fit the
+        # broadcast used to look them up in the orders table.
+        opts.setdefault("maxOffsetsPerTrigger", str(MAX_MESSAGES_PER_BATCH))
         raw = spark.readStream.format("kafka").options(**opts).load()
         return raw.select(
             F.col("offset").alias("msg_offset"),
