@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderguard.config import FRAUD
 from orderguard.functions.numbers import conditional_count, conditional_sum, percentage
+from orderguard.session import checkpoint_root
 
 
 def is_fraud(status: Column | None = None) -> Column:
@@ -70,6 +71,7 @@ def with_positions(df: DataFrame, order_by: list[Column], name: str = "position"
     partition's starting position, a table of one row per partition, is
     broadcast back.
     """
+    checkpoint_root(df.sparkSession)  # a reliable folder for the checkpoint below
     ordered = (
         df.orderBy(*order_by)
         .withColumn("_part", F.spark_partition_id())

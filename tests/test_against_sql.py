@@ -86,9 +86,8 @@ def test_decoded_messages_match_sql(spark, small):
     assert got.where("is_valid = (reject_reason is null)").count() == got.count()
 
 
-@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0].__module__.endswith(
-    ("screening", "streams"))], ids=lambda c: getattr(c, "__name__", "sql"))
-def test_message_jobs_on_odd_rows(spark, data_root, job, sql):
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
     odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no table copy with odd rows")
