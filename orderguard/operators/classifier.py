@@ -1,6 +1,6 @@
 """A learned fraud score, trained on reviewed orders with Spark ML.
 
-The rules give a yes/no verdict; reviewers then correct some statuses by hand.
+The rules give a yes/no verdict; manual review then corrects some statuses.
 This model learns a probability of fraud from the reviewed orders' features
 (the rule inputs, not the rule outcome) and scores new orders with it.
 Training and scoring are distributed Spark ML jobs; nothing is collected.
