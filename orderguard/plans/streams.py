@@ -2,9 +2,10 @@
 
 Offline the topic is the folder of landed messages, read as a file stream;
 each job runs until the available messages are processed
-(``availableNow``), then returns what its sink holds.  Checkpoints live next
-to the outputs, so calling :func:`run` again with the same folder resumes
-where the previous run stopped.
+(``availableNow``), then returns what its output holds.  Checkpoints live
+next to the outputs, so calling a job again with the same folder resumes
+where the previous run stopped.  Every output is written once per message
+offset, however late or often a message lands.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderguard.functions.codec import decode_messages
+from orderguard.operators.rules import score_orders
 from orderguard.plans.inputs import tables
+from orderguard.plans.screening import DECODED_MESSAGES_CTE, STORED_MESSAGE_BATCH_SQL
 from orderguard.schemas import MESSAGES, ORDER_COLUMNS
 from orderguard.session import work_dir
-from orderguard.sources.messages import dedup_stream, read_order_stream
-from orderguard.sources.tables import read_table, table_path
+from orderguard.sources.messages import read_order_stream
+from orderguard.sources.tables import column_names, read_table, table_path
 from orderguard.streaming import consumer
-from orderguard.operators.rules import score_orders
-from orderguard.plans.screening import DECODED_MESSAGES_CTE, STORED_MESSAGE_BATCH_SQL
 
 SCORED = ("msg_offset bigint, order_id string, user_id string, product_id string, "
           "quantity int, amount int, voucher_code string, country string, "
@@ -28,12 +29,10 @@ SCORED = ("msg_offset bigint, order_id string, user_id string, product_id string
 DECISIONS = "msg_offset bigint, order_id string, status string, user_id string, reasons string"
 
 
-def order_stream(spark: SparkSession, root: str, dedup_delay: str = "1 day",
-                 options: dict | None = None) -> DataFrame:
-    """The landed messages as a stream, repeated offsets dropped."""
+def order_stream(spark: SparkSession, root: str, options: dict | None = None) -> DataFrame:
+    """The landed messages as a stream, oldest files first."""
     tables(spark, root, "order_messages")  # pins the session zone
-    raw = read_order_stream(spark, "parquet", options, path=table_path(root, "order_messages"))
-    return dedup_stream(raw, dedup_delay)
+    return read_order_stream(spark, "parquet", options, path=table_path(root, "order_messages"))
 
 
 def _await(query) -> None:
@@ -42,43 +41,42 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def _file_sink(df: DataFrame, out: str, fmt: str = "parquet") -> None:
-    q = (df.writeStream.format(fmt).option("path", f"{out}/data")
-         .option("checkpointLocation", f"{out}/checkpoint")
-         .trigger(availableNow=True).start())
-    _await(q)
+def _once_per_offset(spark: SparkSession, root: str, out: str, transform, schema: str,
+                     fmt: str = "parquet") -> DataFrame:
+    sink = consumer.OncePerOffset(spark, transform, schema, f"{out}/data", fmt)
+    _await(consumer.run_foreach_batch(order_stream(spark, root), sink, f"{out}/checkpoint"))
+    return sink.read().select(*column_names(schema))
 
 
 def delivered_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every message once, from the earliest offset; resumable from ``out``."""
     out = out or work_dir(spark, "order-stream")
-    _file_sink(order_stream(spark, root), out)
-    return spark.read.schema(MESSAGES).parquet(f"{out}/data")
+    return _once_per_offset(spark, root, out, lambda batch: batch, MESSAGES)
 
 
-def _scored_stream(spark: SparkSession, root: str) -> DataFrame:
-    valid = decode_messages(order_stream(spark, root)).where(F.col("is_valid"))
-    return score_orders(valid)
+def _scored(batch: DataFrame) -> DataFrame:
+    return score_orders(decode_messages(batch).where(F.col("is_valid")))
 
 
 def scored_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stateless scoring of every valid streamed message, to a file sink."""
+    """Stateless scoring of every valid streamed message."""
     out = out or work_dir(spark, "scored-stream")
-    cols = [c.split()[0] for c in SCORED.split(", ")]
-    _file_sink(_scored_stream(spark, root).select(*cols), out)
-    return spark.read.schema(SCORED).parquet(f"{out}/data")
+    cols = column_names(SCORED)
+    return _once_per_offset(spark, root, out, lambda b: _scored(b).select(*cols), SCORED)
 
 
-def decision_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """One verdict per valid message, written as JSON lines to a file sink."""
-    out = out or work_dir(spark, "decision-log")
+def _decisions(batch: DataFrame) -> DataFrame:
     fraud = F.col("status") == F.lit("frauds")
-    log = _scored_stream(spark, root).select(
+    return _scored(batch).select(
         "msg_offset", "order_id", "status",
         F.when(fraud, F.col("user_id")).alias("user_id"),
         F.when(fraud, F.col("reasons_text")).alias("reasons"))
-    _file_sink(log, out, "json")
-    return spark.read.schema(DECISIONS).json(f"{out}/data")
+
+
+def decision_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One verdict per valid message, written as JSON-lines files."""
+    out = out or work_dir(spark, "decision-log")
+    return _once_per_offset(spark, root, out, _decisions, DECISIONS, fmt="json")
 
 
 def run_screening(spark: SparkSession, root: str, out: str,
@@ -99,7 +97,7 @@ def _read_output(spark: SparkSession, job: consumer.OrderScreening, name: str,
 def stored_stream_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Orders the stream appended to the orders table, one per new order id."""
     out = out or work_dir(spark, "store-stream")
-    job = run_screening(spark, root, out, outputs=("orders",))
+    job = run_screening(spark, root, out, outputs=("orders", "outcomes"))
     return job.orders.appended().select(*ORDER_COLUMNS)
 
 
@@ -133,8 +131,7 @@ def stream_reference_checks(spark: SparkSession, root: str, out: str | None = No
         lambda: read_table(spark, root, "shop_products"),
         lambda: read_table(spark, root, "shop_vouchers"),
         f"{out}/checks")
-    q = consumer.run_foreach_batch(order_stream(spark, root), handler, f"{out}/checkpoint")
-    _await(q)
+    _await(consumer.run_foreach_batch(order_stream(spark, root), handler, f"{out}/checkpoint"))
     return spark.read.schema(f"{consumer.REFERENCE_CHECKS}, batch bigint") \
         .parquet(f"{out}/checks").drop("batch")
 

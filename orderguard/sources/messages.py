@@ -32,21 +32,12 @@ def distinct_messages(raw: DataFrame) -> DataFrame:
 
     Copies are identical rows, so a plain ``distinct`` removes them: a hash
     aggregation with map-side pre-aggregation, keyed on whole rows (no skew).
-    On a stream use :func:`dedup_stream` so that state stays bounded.
+    A stream compares each micro-batch with the offsets its output already
+    holds instead (see ``streaming.consumer.unseen_messages``).
     """
     return raw.distinct()
 
 
-def dedup_stream(raw: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop repeated offsets in a stream, keeping state for ``delay``.
-
-    Copies of a message share their receive time, so state for an offset can
-    be forgotten once the watermark on ``received_at`` has passed it; messages
-    of a topic partition arrive in receive-time order.
-    """
-    return raw.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["msg_offset"])
-
-
 def read_order_stream(spark: SparkSession, fmt: str = "kafka", options: dict | None = None,
                       path: str | None = None) -> DataFrame:
     """Subscribe to the order topic as a stream of msg_offset, received_at, payload.

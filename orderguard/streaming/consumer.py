@@ -1,19 +1,22 @@
 """Screening the order stream with Structured Streaming.
 
-The stream is read from the order topic (or landed files), repeated offsets
-are dropped with watermark-bounded state, and every micro-batch is handled by
-:class:`OrderScreening` inside ``foreachBatch``:
-
-1. decode each message; invalid ones go to a quarantine table with a reason;
-2. score the valid ones against the rules;
-3. write one alert per fraudulent message (and optionally deliver it);
-4. append orders whose id is new, first write wins, to the orders table.
-
-There is no watermark on order times: orders can be days late and are stored
-like any other.  The orders table itself is the memory of which ids exist,
-so state does not grow in the streaming engine.  Every output is written per
-batch id with a dynamic partition overwrite, so a batch replayed after a
-failure rewrites the same rows instead of adding new ones.
+The stream is read from the order topic (or landed files) and every
+micro-batch is handled inside ``foreachBatch``.  :class:`OrderScreening`:
+
+1. drops messages whose offset was already handled (a message landed twice);
+2. decodes each message; invalid ones go to a quarantine table with a reason;
+3. scores the valid ones against the rules;
+4. writes one alert per fraudulent message (and optionally delivers it);
+5. appends orders whose id is new, first write wins, to the orders table;
+6. records the fate of every message (the outcomes table).
+
+There is no watermark anywhere: orders can be days late and messages can land
+late, and both are handled like any other.  The tables themselves are the
+memory: the orders table of which ids exist, the outcomes table of which
+offsets were handled, so state does not grow in the streaming engine.  Every
+output is written per batch id with a dynamic partition overwrite, and each
+batch compares itself with every other batch only, so a batch replayed after
+a failure rewrites the same rows instead of adding new ones.
 """
 
 from __future__ import annotations
@@ -27,10 +30,11 @@ from pyspark.sql.streaming import StreamingQuery
 from orderguard.config import DEFAULT_RULES, FRAUD, RuleConfig
 from orderguard.functions.codec import alert_payload, decode_messages
 from orderguard.functions.numbers import conditional_count, conditional_sum
-from orderguard.operators.keyed import insert_if_absent
+from orderguard.operators.keyed import insert_if_absent, new_keys_only
 from orderguard.operators.references import check_references
 from orderguard.operators.rules import score_orders
 from orderguard.schemas import ORDER_COLUMNS, ORDERS
+from orderguard.session import checkpoint_root
 from orderguard.sources.tables import AppendOnlyTable
 
 QUARANTINE = "msg_offset bigint, received_at timestamp, payload string, reject_reason string"
@@ -60,10 +64,29 @@ def alerts_of(scored: DataFrame) -> DataFrame:
     )
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     (df.withColumn("batch", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(path))
+     .partitionBy("batch").format(fmt).save(path))
+
+
+def spread(batch: DataFrame) -> DataFrame:
+    """A micro-batch read from few files, spread over every core."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
+
+
+def unseen_messages(batch: DataFrame, seen_offsets: DataFrame) -> DataFrame:
+    """Messages of a batch whose offset no other batch has handled.
+
+    Copies inside the batch are identical rows and go with ``distinct``;
+    copies handled by earlier batches go with an anti join on the offsets
+    already recorded (never those of this batch, so a replay sees the same
+    rows).  The batch's rows bound its offsets, so the count decides whether
+    they may be broadcast.
+    """
+    rows = batch.distinct()
+    return new_keys_only(rows, seen_offsets, "msg_offset", batch_key_count=batch.count())
 
 
 class OrderScreening:
@@ -71,10 +94,11 @@ class OrderScreening:
 
     ``out_root`` receives one folder per output: ``orders`` (appended new
     orders; the table's base is ``store_base_paths``), ``quarantine``,
-    ``alerts``, ``outcomes`` (the fate of every message) and ``savings``
-    (per-batch sums over newly stored orders).  ``send`` is an optional
-    best-effort delivery of alert rows, called once per partition; errors
-    are swallowed and a replay may deliver twice.
+    ``alerts``, ``savings`` (per-batch sums over newly stored orders) and
+    ``outcomes`` (the fate of every message, always written: it is also the
+    record of handled offsets).  ``send`` is an optional best-effort delivery
+    of alert rows, called once per partition; errors are swallowed and a
+    replay may deliver twice.
     """
 
     def __init__(self, spark: SparkSession, out_root: str, store_base_paths: list[str],
@@ -83,9 +107,10 @@ class OrderScreening:
         self.spark = spark
         self.out_root = out_root.rstrip("/")
         self.cfg = cfg
-        self.outputs = set(outputs)
+        self.outputs = set(outputs) | {"outcomes"}
         self.send = send
         self.orders = AppendOnlyTable(spark, ORDERS, store_base_paths, self.path("orders"))
+        self.outcomes = AppendOnlyTable(spark, OUTCOMES, [], self.path("outcomes"))
 
     def path(self, name: str) -> str:
         return f"{self.out_root}/{name}"
@@ -94,13 +119,12 @@ class OrderScreening:
         self.process(batch, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        cores = batch.sparkSession.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < cores:
-            batch = batch.repartition(cores)  # a small batch from few files: use every core
-        decoded = decode_messages(batch.distinct()).persist()
+        checkpoint_root(self.spark)
+        seen = self.outcomes.keys("msg_offset", except_batch=batch_id)
+        fresh = unseen_messages(spread(batch), seen)
+        decoded = decode_messages(fresh).persist()
         try:
-            # Watermark upkeep runs batches without data; they write nothing.
-            if decoded.count() > 0:
+            if decoded.count() > 0:  # batches without new messages write nothing
                 self._process(decoded, batch_id)
         finally:
             decoded.unpersist()
@@ -112,7 +136,7 @@ class OrderScreening:
             _write_batch(bad, self.path("quarantine"), batch_id)
 
         scored = scored_messages(decoded.where(F.col("is_valid")), self.cfg)
-        if {"alerts"} & self.outputs or self.send is not None:
+        if "alerts" in self.outputs or self.send is not None:
             alerts = alerts_of(scored)
             if "alerts" in self.outputs:
                 _write_batch(alerts, self.path("alerts"), batch_id)
@@ -128,8 +152,6 @@ class OrderScreening:
 
                 alerts.foreachPartition(deliver)
 
-        if not {"orders", "outcomes", "savings"} & self.outputs:
-            return
         candidates = scored.select(*ORDER_COLUMNS, "msg_offset")
         # Valid messages bound the batch's distinct order ids from above; the
         # count runs on the cached batch without a shuffle.
@@ -137,23 +159,17 @@ class OrderScreening:
         stored_keys = self.orders.keys("order_id", except_batch=batch_id)
         new_rows = insert_if_absent(candidates, stored_keys, "order_id", "msg_offset",
                                     batch_key_count=n_valid)
-        if self.outputs == {"orders"}:
+        # The new rows and outcomes are derived from the tables they go to.
+        # Writing a table makes Spark recompute cached plans that read it,
+        # from a listing taken before the write, so both are checkpointed
+        # (lineage cut, kept on reliable storage) before any table is written.
+        new_rows = new_rows.checkpoint(eager=True)
+        outcomes = outcomes_of(decoded, scored, new_rows).checkpoint(eager=True)
+        if "savings" in self.outputs:
+            _write_batch(savings_of(new_rows), self.path("savings"), batch_id)
+        if "orders" in self.outputs:
             self.orders.write_batch(new_rows, batch_id)
-            return
-        # The new rows are derived from the table they go to, so every output
-        # that needs them is written first and the table last: nothing
-        # re-reads the table after it changed.
-        new_rows = new_rows.persist()
-        try:
-            if "savings" in self.outputs:
-                _write_batch(savings_of(new_rows), self.path("savings"), batch_id)
-            if "outcomes" in self.outputs:
-                _write_batch(outcomes_of(decoded, scored, new_rows), self.path("outcomes"),
-                             batch_id)
-            if "orders" in self.outputs:
-                self.orders.write_batch(new_rows, batch_id)
-        finally:
-            new_rows.unpersist()
+        self.outcomes.write_batch(outcomes, batch_id)  # last: the batch is now handled
 
 
 def savings_of(stored: DataFrame) -> DataFrame:
@@ -209,6 +225,8 @@ class StreamReferenceCheck:
     The user, product and voucher tables are read afresh for every batch, so
     keys added while the stream runs are seen by the next batch.  A
     message's voucher must still be valid on the UTC day it was received.
+    The output holds one row per valid message and doubles as the record of
+    handled offsets (an invalid message's copies are invalid too).
     """
 
     def __init__(self, read_users: Callable[[], DataFrame],
@@ -218,18 +236,61 @@ class StreamReferenceCheck:
         self.read_products = read_products
         self.read_vouchers = read_vouchers
         self.out_path = out_path
+        self.table = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch.distinct())
-        if decoded.isEmpty():  # a batch without data, run for watermark upkeep
-            return
+        if self.table is None:
+            self.table = AppendOnlyTable(batch.sparkSession, REFERENCE_CHECKS, [], self.out_path)
+        seen = self.table.keys("msg_offset", except_batch=batch_id)
+        decoded = decode_messages(unseen_messages(spread(batch), seen))
         valid = decoded.where(F.col("is_valid"))
         checked = check_references(
             valid, self.read_users(), self.read_products(), self.read_vouchers(),
             as_of=F.to_date(F.col("received_at")))
         out = checked.select("msg_offset", "order_id", "user_known", "product_known",
-                             "voucher_ok", "is_valid")
-        _write_batch(out, self.out_path, batch_id)
+                             "voucher_ok", "is_valid").persist()
+        try:
+            if out.count() > 0:
+                self.table.write_batch(out, batch_id)
+        finally:
+            out.unpersist()
+
+
+class OncePerOffset:
+    """``foreachBatch`` writing ``transform(new messages)`` once per offset.
+
+    For outputs keyed by message: the output itself records which offsets
+    were handled, so ``transform`` must keep ``msg_offset`` and be a function
+    of each message alone (a message absent from the output, such as an
+    invalid one, has copies that are absent too).  ``fmt`` is the file format
+    of the output folder, one partition per batch.
+    """
+
+    def __init__(self, spark: SparkSession, transform: Callable[[DataFrame], DataFrame],
+                 schema: str, out_path: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.transform = transform
+        self.schema = schema
+        self.out_path = out_path.rstrip("/")
+        self.fmt = fmt
+        spark.createDataFrame([], f"{schema}, batch bigint").write.mode("ignore") \
+            .partitionBy("batch").format(fmt).save(self.out_path)
+
+    def read(self, except_batch: int | None = None) -> DataFrame:
+        df = self.spark.read.schema(f"{self.schema}, batch bigint").format(self.fmt) \
+            .load(self.out_path)
+        if except_batch is not None:
+            df = df.where(F.col("batch") != F.lit(except_batch))
+        return df
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        seen = self.read(except_batch=batch_id).select("msg_offset")
+        out = self.transform(unseen_messages(spread(batch), seen)).persist()
+        try:
+            if out.count() > 0:
+                _write_batch(out, self.out_path, batch_id, self.fmt)
+        finally:
+            out.unpersist()
 
 
 def run_foreach_batch(stream: DataFrame, handler: Callable, checkpoint: str,

@@ -5,6 +5,7 @@ import json
 
 import pytest
 from helpers import message, messages_frame
+from pyspark.sql import functions as F
 
 from orderguard.functions.codec import decode_messages
 from orderguard.plans import master_data, messaging, models, streams, warehouse_jobs
@@ -50,6 +51,21 @@ def test_reader_resumes_without_loss_or_repeat(spark, shop):
     assert sorted(r.msg_offset for r in again.collect()) == [0, 1, 2, 3, 100]
 
 
+def test_late_landed_messages_are_neither_lost_nor_repeated(spark, shop):
+    out = work_dir(spark, "test-late")
+    assert streams.delivered_messages(spark, shop, out=out).count() == 4
+    # a message received a month earlier lands late, together with a copy of one
+    # already delivered
+    late = messages_frame(spark, [message(order_id="L")], start=200) \
+        .withColumn("received_at", F.col("received_at") - F.expr("interval 30 days"))
+    copy = spark.read.parquet(f"{shop}/order_messages.parquet").where("msg_offset = 0")
+    late.unionByName(copy).write.mode("append").parquet(f"{shop}/order_messages.parquet")
+    again = streams.delivered_messages(spark, shop, out=out)
+    assert sorted(r.msg_offset for r in again.collect()) == [0, 1, 2, 3, 200]
+    outcomes = streams.screened_message_outcomes(spark, shop, out=work_dir(spark, "test-late2"))
+    assert outcomes.count() == 5 and outcomes.select("msg_offset").distinct().count() == 5
+
+
 def test_savings_resume_without_double_counting(spark, shop):
     out = work_dir(spark, "test-savings")
     first = streams.stream_savings(spark, shop, out=out).first()

@@ -8,7 +8,7 @@ from orderguard.functions.codec import decode_messages
 from orderguard.operators.rules import score_orders
 from orderguard.schemas import ORDER_COLUMNS, ORDERS
 from orderguard.session import work_dir
-from orderguard.sources.messages import dedup_stream, read_order_stream
+from orderguard.sources.messages import read_order_stream
 from orderguard.streaming import consumer
 
 
@@ -17,8 +17,8 @@ def _land(spark, folder, name, frame):
 
 
 def _run(spark, landing, out, store):
-    stream = dedup_stream(read_order_stream(spark, "parquet", {"maxFilesPerTrigger": "1"},
-                                            path=f"{landing}/*"))
+    stream = read_order_stream(spark, "parquet", {"maxFilesPerTrigger": "1"},
+                               path=f"{landing}/*")
     job = consumer.OrderScreening(spark, f"{out}/tables", [store])
     q = consumer.run_foreach_batch(stream, job, f"{out}/checkpoint")
     q.awaitTermination()
