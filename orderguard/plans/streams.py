@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderguard.functions.codec import decode_messages
+from orderguard.operators.classifier import reviewed_orders, score_with_model, train_fraud_model
 from orderguard.operators.rules import score_orders
 from orderguard.plans.inputs import tables
 from orderguard.plans.screening import DECODED_MESSAGES_CTE, STORED_MESSAGE_BATCH_SQL
@@ -79,6 +80,24 @@ def decision_log(spark: SparkSession, root: str, out: str | None = None) -> Data
     return _once_per_offset(spark, root, out, _decisions, DECISIONS, fmt="json")
 
 
+SCORED_BY_MODEL = ("msg_offset bigint, order_id string, fraud_score double, "
+                   "predicted_status string")
+
+
+def model_scored_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Learn a fraud score from the reviewed stored orders, then score every
+    valid streamed message with it, once per offset."""
+    model = train_fraud_model(reviewed_orders(tables(spark, root, "shop_orders")))
+    out = out or work_dir(spark, "model-scored-stream")
+    cols = column_names(SCORED_BY_MODEL)
+
+    def score(batch: DataFrame) -> DataFrame:
+        valid = decode_messages(batch).where(F.col("is_valid"))
+        return score_with_model(model, valid).select(*cols)
+
+    return _once_per_offset(spark, root, out, score, SCORED_BY_MODEL)
+
+
 def run_screening(spark: SparkSession, root: str, out: str,
                   outputs=consumer.OUTPUTS, send=None) -> consumer.OrderScreening:
     """Run the consumer over the available messages; resumable from ``out``."""

@@ -66,3 +66,15 @@ def test_salted_distinct_count_is_exact_for_a_hot_key(spark):
     df = spark.createDataFrame(rows, "order_id string, payload_digest string")
     got = {r.order_id: r.n for r in salted_distinct_count(df, "order_id", "payload_digest", "n").collect()}
     assert got == {"HOT": 700, "K1": 1, "K2": 0}
+
+
+def test_streamed_scores_cover_every_valid_message(spark, small):
+    from orderguard.plans import streams
+
+    scored = streams.model_scored_stream(spark, small)
+    valid = screening.valid_messages(spark, small)
+    assert scored.count() == valid.count()
+    assert scored.where("fraud_score < 0 or fraud_score > 1").count() == 0
+    agree = scored.join(screening.scored_messages(spark, small), "msg_offset") \
+        .where(F.col("predicted_status") == F.col("status")).count()
+    assert agree / scored.count() > 0.7
