@@ -90,8 +90,8 @@ def publish_orders(messages: DataFrame, fmt: str = "kafka", options: dict | None
     """Publish encoded orders (``order_id``, ``value``) to the order topic.
 
     ``kafka`` writes with leader acknowledgement and three retries, the
-    order id as the message key.  A file format writes the JSON lines below
-    ``path`` instead, one ``value`` per line.
+    order id as the message key.  A file format appends the JSON lines below
+    ``path`` instead, one ``value`` per line; nothing already there is touched.
     """
     opts = dict(options or {})
     if fmt == "kafka":
@@ -103,4 +103,4 @@ def publish_orders(messages: DataFrame, fmt: str = "kafka", options: dict | None
         return
     if path is None:
         raise ValueError("a file sink needs a path")
-    messages.select("value").write.mode("overwrite").options(**opts).format(fmt).save(path)
+    messages.select("value").write.mode("append").options(**opts).format(fmt).save(path)
