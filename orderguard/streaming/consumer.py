@@ -159,16 +159,17 @@ class OrderScreening:
         stored_keys = self.orders.keys("order_id", except_batch=batch_id)
         new_rows = insert_if_absent(candidates, stored_keys, "order_id", "msg_offset",
                                     batch_key_count=n_valid)
-        # The new rows and outcomes are derived from the tables they go to.
-        # Writing a table makes Spark recompute cached plans that read it,
-        # from a listing taken before the write, so both are checkpointed
-        # (lineage cut, kept on reliable storage) before any table is written.
+        # The new rows are derived from the orders table they go to.  Writing a
+        # table makes Spark recompute cached plans that read it, from a listing
+        # taken before the write, so the rows are checkpointed (lineage cut,
+        # kept on reliable storage) before the table is written.  The outcomes
+        # are only read by their own write, which comes last.
         new_rows = new_rows.checkpoint(eager=True)
-        outcomes = outcomes_of(decoded, scored, new_rows).checkpoint(eager=True)
         if "savings" in self.outputs:
             _write_batch(savings_of(new_rows), self.path("savings"), batch_id)
         if "orders" in self.outputs:
             self.orders.write_batch(new_rows, batch_id)
+        outcomes = outcomes_of(decoded, scored, new_rows)
         self.outcomes.write_batch(outcomes, batch_id)  # last: the batch is now handled
 
 
