@@ -83,7 +83,7 @@ def _time(col: str) -> tuple[Column, str]:
             f"{col} is not a valid 'YYYY-MM-DD HH:MM:SS' time")
 
 
-# Constraint checks per feed, from the target tables' definitions.
+# Constraint checks per feed (and for orders), from the target tables' definitions.
 FEED_RULES = {
     "user_feed": lambda: [
         _null_key("user_id"), _too_long("user_id", C.ID_MAX),
@@ -100,6 +100,12 @@ FEED_RULES = {
         _too_long("voucher_name", C.NAME_MAX), _too_long("discount_type", C.SHORT_MAX),
         _int32("discount_value"),
     ],
+    "orders": lambda: [
+        _null_key("order_id"), _too_long("order_id", C.ID_MAX),
+        _too_long("user_id", C.ID_MAX), _too_long("product_id", C.ID_MAX),
+        _too_long("voucher_code", C.CODE_MAX), _too_long("country", C.COUNTRY_MAX),
+        _too_long("status", C.SHORT_MAX), _int32("quantity"), _int32("amount"),
+    ],
 }
 
 

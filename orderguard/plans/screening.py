@@ -12,7 +12,7 @@ from orderguard.operators import reports, rules
 from orderguard.operators.classifier import (
     reviewed_orders, score_with_model, train_fraud_model,
 )
-from orderguard.operators.keyed import insert_if_absent
+from orderguard.operators.keyed import check_constraints, insert_if_absent
 from orderguard.plans.inputs import decoded, raw_messages, tables, valid_messages
 from orderguard.schemas import ORDER_COLUMNS, ORDERS
 from orderguard.session import work_dir
@@ -148,7 +148,8 @@ def store_message_batch(spark: SparkSession, root: str) -> DataFrame:
     scored = _scored(spark, root, distinct=False).select(*ORDER_COLUMNS, "msg_offset")
     new_rows = insert_if_absent(scored, store.keys("order_id", except_batch=0),
                                 "order_id", "msg_offset")
-    store.write_batch(new_rows, 0)
+    valid, _ = check_constraints(new_rows, "orders")
+    store.write_batch(valid, 0)
     return store.appended().where(F.col("batch") == 0).select(*ORDER_COLUMNS)
 
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderguard.config import DEFAULT_RULES, FRAUD, RuleConfig
 from orderguard.functions.codec import alert_payload, decode_messages
 from orderguard.functions.numbers import conditional_count, conditional_sum
-from orderguard.operators.keyed import insert_if_absent, new_keys_only
+from orderguard.operators.keyed import check_constraints, insert_if_absent, new_keys_only
 from orderguard.operators.references import check_references
 from orderguard.operators.rules import score_orders
 from orderguard.schemas import ORDER_COLUMNS, ORDERS
@@ -165,6 +165,13 @@ class OrderScreening:
         # kept on reliable storage) before the table is written.  The outcomes
         # are only read by their own write, which comes last.
         new_rows = new_rows.checkpoint(eager=True)
+        # The table's constraints, checked once more before the append (decoding
+        # already enforces them, so this normally rejects nothing).
+        new_rows, rejected = check_constraints(new_rows, "orders")
+        if "quarantine" in self.outputs:
+            _write_batch(rejected.select("msg_offset", F.array_join("violations", "; ")
+                                         .alias("violations")),
+                         self.path("rejected_orders"), batch_id)
         if "savings" in self.outputs:
             _write_batch(savings_of(new_rows), self.path("savings"), batch_id)
         if "orders" in self.outputs:

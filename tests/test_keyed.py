@@ -74,3 +74,15 @@ def test_feed_ingest_rerun_adds_nothing(spark, small):
     assert inserted.select("user_id").distinct().count() == first
     stored = spark.read.parquet(f"{small}/shop_users.parquet").select("user_id")
     assert inserted.join(stored, "user_id").count() == 0
+
+
+def test_order_constraints(spark):
+    from orderguard.schemas import ORDERS
+
+    rows = [("1", "U1", "P1", 1, 10, None, "ID", None, "genuine"),
+            (None, "U1", "P1", 1, 10, None, "ID", None, "genuine"),
+            ("3", "U" * 51, "P1", 1, 10, None, "ID", None, "x" * 21)]
+    valid, rejected = check_constraints(spark.createDataFrame(rows, ORDERS), "orders")
+    assert [r.order_id for r in valid.collect()] == ["1"]
+    found = sorted(len(r.violations) for r in rejected.collect())
+    assert found == [1, 2]
