@@ -20,8 +20,22 @@ from orderguard.sources.tables import AppendOnlyTable, table_path
 from orderguard.streaming.consumer import alerts_of
 
 
+QUARANTINE_COLUMNS = ["msg_offset", "received_at", "payload", "reject_reason"]
+
+
+def quarantine_messages(spark: SparkSession, root: str, target: str) -> None:
+    """Write every invalid distinct message, with its payload and reasons."""
+    bad = decode_messages(raw_messages(spark, root)).where(~F.col("is_valid"))
+    bad.select(*QUARANTINE_COLUMNS).distinct().write.mode("errorifexists").parquet(target)
+
+
 def decoded_order_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct message decoded, or marked invalid with its reasons."""
+    """Every distinct message decoded, or marked invalid with its reasons.
+
+    The invalid ones are also written to a quarantine table (offset, receive
+    time, payload, reasons) below a fresh folder of the checkpoint root.
+    """
+    quarantine_messages(spark, root, f"{work_dir(spark, 'quarantine')}/messages")
     return decoded(spark, root, DECODED_COLUMNS)
 
 

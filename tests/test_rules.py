@@ -112,3 +112,15 @@ def test_accepted_shapes(spark):
     assert [r["created_date"].hour for r in rows[:3]] == [0, 3, 3]
     assert [r["amount"] for r in rows[3:5]] == [1500, 1500000]
     assert rows[4]["amount_text"] == "Rp.1,500,000"
+
+
+def test_batch_decode_writes_the_quarantine(spark, small):
+    from orderguard.plans import screening
+    from orderguard.session import work_dir
+
+    target = f"{work_dir(spark, 'test-quarantine')}/messages"
+    screening.quarantine_messages(spark, small, target)
+    quarantined = spark.read.parquet(target)
+    decoded = screening.decoded_order_messages(spark, small)
+    assert quarantined.count() == decoded.where("not is_valid").count() > 0
+    assert quarantined.where("reject_reason is null").count() == 0
