@@ -82,11 +82,17 @@ def unseen_messages(batch: DataFrame, seen_offsets: DataFrame) -> DataFrame:
     Copies inside the batch are identical rows and go with ``distinct``;
     copies handled by earlier batches go with an anti join on the offsets
     already recorded (never those of this batch, so a replay sees the same
-    rows).  The batch's rows bound its offsets, so the count decides whether
-    they may be broadcast.
+    rows).  Only recorded offsets inside the batch's own offset range can
+    match; that range filter reaches the Parquet scan, so files of earlier
+    batches (offsets grow with arrival) are skipped by their statistics.
+    The batch's row count bounds its offsets and decides the broadcast.
     """
     rows = batch.distinct()
-    return new_keys_only(rows, seen_offsets, "msg_offset", batch_key_count=batch.count())
+    low, high, n = batch.agg(F.min("msg_offset"), F.max("msg_offset"), F.count(F.lit(1))).first()
+    if not n:
+        return rows
+    nearby = seen_offsets.where(F.col("msg_offset").between(low, high))
+    return new_keys_only(rows, nearby, "msg_offset", batch_key_count=n)
 
 
 class OrderScreening:
