@@ -86,3 +86,18 @@ def test_order_constraints(spark):
     assert [r.order_id for r in valid.collect()] == ["1"]
     found = sorted(len(r.violations) for r in rejected.collect())
     assert found == [1, 2]
+
+
+def test_storing_the_same_messages_again_adds_nothing(spark, small):
+    from orderguard.operators.rules import score_orders
+    from orderguard.plans.inputs import valid_messages
+    from orderguard.schemas import ORDER_COLUMNS
+
+    from orderguard.plans.screening import store_message_batch
+
+    first = store_message_batch(spark, small)
+    stored = spark.read.parquet(f"{small}/shop_orders.parquet").select("order_id") \
+        .unionByName(first.select("order_id"))
+    scored = score_orders(valid_messages(spark, small)).select(*ORDER_COLUMNS, "msg_offset")
+    assert insert_if_absent(scored, stored, "order_id", "msg_offset").count() == 0
+    assert first.count() == first.select("order_id").distinct().count() > 0

@@ -118,3 +118,23 @@ def test_note_key_and_key_order_do_not_matter(spark):
     rows = decode_messages(messages_frame(spark, [a, b])).collect()
     assert rows[0].is_valid and rows[1].is_valid
     assert rows[0].created_date == rows[1].created_date
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 10**6), st.sampled_from(["K1", "K2", "K3", "k1", " K1"]),
+                          st.text(max_size=3)), min_size=1, max_size=60, unique_by=lambda r: r[0]),
+       st.lists(st.sampled_from(["K1", "K2", "K9"]), max_size=3, unique=True))
+def test_first_write_wins_is_idempotent(spark, batch_rows, stored_ids):
+    from orderguard.operators.keyed import insert_if_absent
+
+    batch = spark.createDataFrame(batch_rows, "seq bigint, user_id string, name string")
+    stored = spark.createDataFrame([(k,) for k in stored_ids], "user_id string")
+    first = insert_if_absent(batch, stored, "user_id", "seq").collect()
+    want = {}
+    for seq, key, name in sorted(batch_rows):
+        if key not in stored_ids and key not in want:
+            want[key] = (seq, name)
+    assert {r.user_id: (r.seq, r.name) for r in first} == want
+    stored_after = stored.unionByName(
+        spark.createDataFrame([(r.user_id,) for r in first], "user_id string"))
+    assert insert_if_absent(batch, stored_after, "user_id", "seq").count() == 0
