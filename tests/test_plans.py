@@ -48,3 +48,15 @@ def test_hot_user_is_reduced_before_the_user_join(spark, small):
     plan = _plan(models.fraud_by_user(spark, small))
     # the fraud rows are aggregated by (user_id, country) before meeting the users
     assert plan.count("HashAggregate") >= 4
+
+
+def test_each_message_is_parsed_once(spark, small):
+    plan = _plan(screening.scored_messages(spark, small))
+    assert plan.count("from_json(") == 1
+    assert plan.count("jsonObjectKeys") == 1
+
+
+def test_day_range_and_status_reach_the_scan(spark, small):
+    plan = _plan(master_data.stored_orders_of_day(spark, small))
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "GreaterThanOrEqual(created_date" in pushed and "LessThan(created_dat" in pushed
