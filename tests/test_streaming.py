@@ -92,3 +92,22 @@ def test_alert_document(spark):
         {"name": "Amount", "value": "Rp.1,500", "inline": True},
         {"name": "Reason", "value": "Foreign Location"},
     ]
+
+
+def test_alert_delivery_is_best_effort(spark):
+    root = work_dir(spark, "test-send")
+    store = f"{root}/store"
+    spark.createDataFrame([], ORDERS).write.parquet(store)
+    calls = spark.sparkContext.accumulator(0)
+
+    def send(row):  # a made-up webhook that fails for every other alert
+        calls.add(1)
+        if int(row.order_id) % 2:
+            raise ConnectionError("webhook down")
+
+    job = consumer.OrderScreening(spark, f"{root}/tables", [store], send=send)
+    batch = messages_frame(spark, [message(order_id=str(i), country="SG") for i in range(6)])
+    job.process(batch, 0)
+    assert calls.value == 6
+    assert spark.read.parquet(job.path("alerts")).count() == 6
+    assert job.orders.appended().count() == 6
