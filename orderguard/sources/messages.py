@@ -38,6 +38,19 @@ def distinct_messages(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
+PARTITION_SHIFT = 44  # bits of offset per partition: about 1.7e13 messages each
+
+
+def topic_position(partition, offset):
+    """A message's unique position in a partitioned topic.
+
+    The partition goes into the high bits, so positions are unique across
+    partitions and still grow with arrival within each one; a one-partition
+    topic keeps its plain offsets.
+    """
+    return F.shiftleft(partition.cast("bigint"), PARTITION_SHIFT) + offset.cast("bigint")
+
+
 def read_order_stream(spark: SparkSession, fmt: str = "kafka", options: dict | None = None,
                       path: str | None = None) -> DataFrame:
     """Subscribe to the order topic as a stream of msg_offset, received_at, payload.
@@ -47,6 +60,8 @@ def read_order_stream(spark: SparkSession, fmt: str = "kafka", options: dict | N
     restart resumes without loss or repeat.  The Kafka offset becomes
     ``msg_offset`` and the broker timestamp ``received_at``.  (No Kafka
     connector is bundled with Spark; add ``spark-sql-kafka`` to the job.)
+    Offsets are counted per topic partition, so ``msg_offset`` combines the
+    partition with its offset (see :func:`topic_position`).
 
     Any file format yields the same three columns from files landed below
     ``path``.  ``path`` may name one file, which is then read from its folder
@@ -61,7 +76,7 @@ def read_order_stream(spark: SparkSession, fmt: str = "kafka", options: dict | N
         opts.setdefault("maxOffsetsPerTrigger", str(MAX_MESSAGES_PER_BATCH))
         raw = spark.readStream.format("kafka").options(**opts).load()
         return raw.select(
-            F.col("offset").alias("msg_offset"),
+            topic_position(F.col("partition"), F.col("offset")).alias("msg_offset"),
             F.col("timestamp").alias("received_at"),
             F.col("value").cast("string").alias("payload"),
         )

@@ -111,3 +111,16 @@ def test_alert_delivery_is_best_effort(spark):
     assert calls.value == 6
     assert spark.read.parquet(job.path("alerts")).count() == 6
     assert job.orders.appended().count() == 6
+
+
+def test_topic_positions_are_unique_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from orderguard.sources.messages import topic_position
+
+    rows = [(p, o) for p in range(3) for o in range(4)]
+    df = spark.createDataFrame(rows, "partition int, offset bigint")
+    got = df.select(topic_position(F.col("partition"), F.col("offset")).alias("pos")).collect()
+    assert len({r.pos for r in got}) == len(rows)
+    assert df.where("partition = 0").select(
+        topic_position(F.col("partition"), F.col("offset"))).collect()[3][0] == 3
