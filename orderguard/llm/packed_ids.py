@@ -34,6 +34,8 @@ def _widths(values: np.ndarray) -> np.ndarray:
 def pack_ids(ids: np.ndarray) -> PackedIds:
     """Code ids (0 to 2**32 - 1); any number of them, none included."""
     n, n_blocks = len(ids), -(-len(ids) // BLOCK)
+    if not n:
+        return PackedIds(0, np.zeros(0, np.uint64), *(np.zeros(0, np.uint32) for _ in range(3)))
     escaped = ids >= ESCAPE
     blocks = np.zeros((n_blocks, BLOCK + 60), np.uint64)
     flat = np.zeros(n_blocks * BLOCK, np.uint64)
@@ -70,7 +72,7 @@ def pack_ids(ids: np.ndarray) -> PackedIds:
         for j in range(count if len(mine) else 0):
             words[mine] |= blocks[row[mine], begin[mine] + j] << np.uint64(j * int(width))
     before = lambda counts: (np.cumsum(counts) - counts).astype(np.uint32)
-    per_block = np.add.reduceat(escaped, np.arange(0, n, BLOCK), dtype=np.int64) if n else np.zeros(0, np.int64)
+    per_block = np.add.reduceat(escaped, np.arange(0, n, BLOCK), dtype=np.int64)
     return PackedIds(n, words, before(used.sum(axis=1)), ids[escaped].astype(np.uint32), before(per_block))
 
 
