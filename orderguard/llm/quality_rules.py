@@ -36,10 +36,13 @@ def _removed(text: Column, pattern: str) -> Column:
 def line_fails(line: Column) -> Column:
     """Whether a line is navigation, boilerplate or badly punctuated; a line without words passes."""
     words = F.greatest(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(1))
-    punctuation = ((_removed(line, SYMBOLS) > MOST_SYMBOLS * words) | (_removed(line, "!+") > MOST_EXCLAMATIONS * words)
-                   | ((words >= UNPUNCTUATED_WORDS) & ~line.rlike(r"[.,;:!?。،।]")))
+    signs = (_removed(line, SYMBOLS) > MOST_SYMBOLS * words) | (_removed(line, "!+") > MOST_EXCLAMATIONS * words)
     navigation = (words > 4) & (F.regexp_count(line, F.lit(r" [|>»›·•] ")) > MOST_SEPARATORS * words / 2)
-    return punctuation | navigation | line.rlike(BOILERPLATE)
+    # Most lines have no such sign and are too short for the next rule, so their words need no counting.
+    marked = F.when(line.rlike(r"[#*$%&|<>!»›·•]"), signs | navigation).otherwise(False)
+    endless = F.when(F.char_length(line) < 2 * UNPUNCTUATED_WORDS - 1, False).otherwise(
+        ~line.rlike(r"[.,;:!?。،।]") & (words >= UNPUNCTUATED_WORDS))
+    return marked | endless | line.rlike(BOILERPLATE)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -68,19 +71,18 @@ def apply_quality_rules(docs: DataFrame, text_column: str = "text") -> DataFrame
     nothing and passes.  Existing columns of these names are replaced.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    words = F.filter(F.split(text, SPACES), lambda w: w != "")
-    docs = docs.withColumns({"_text": text, "_lines": F.split(text, "\n")})
+    docs = docs.withColumns({"_text": text, "_lines": F.split(text, "\n"), "_words": F.array_remove(F.split(text, SPACES), "")})
     text, size = F.col("_text"), F.char_length("_text")
     docs = docs.withColumn("_kept", F.filter("_lines", lambda line: ~line_fails(line)))
     spoken = F.filter("_lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     lost = size - F.aggregate("_kept", F.lit(0), lambda s, line: s + F.char_length(line)) - F.size("_lines") + 1
     return docs.withColumns({
-        "n_words": F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),
-        "word_chars": (size - _removed(text, SPACES)).cast("long"),
+        "n_words": F.size("_words").cast("long"),
+        "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
         "n_symbols": _removed(text, SYMBOLS).cast("long"),
         "n_dup_lines": let(spoken, lambda s: F.size(s) - F.size(F.array_distinct(s))).cast("long"),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(F.col("_words")),
         "cleaned_text": F.array_join("_kept", "\n"),
         "lost_share": lost / F.greatest(size, F.lit(1)),
         "lines_pass": lost <= MOST_LOST * size,
-    }).drop("_text", "_lines", "_kept")
+    }).drop("_text", "_lines", "_words", "_kept")
