@@ -98,7 +98,7 @@ def labelled_samples(docs: DataFrame, text_column: str = "text") -> DataFrame:
                        F.array(F.sha2("text", 256), F.base64(F.unhex(F.sha2("text", 512)))))
     words = F.regexp_extract_all(F.regexp_replace("text", f"{ASSIGN}|{ACCESS}|{HEX}", " "), F.lit("[A-Za-z0-9+/_=-]+"), F.lit(0))
     random = texts.select(F.explode(secrets).alias("sample"), F.lit(True).alias("is_random"))
-    joined = F.transform(words, lambda w, i: F.concat_ws("_", w, F.get(words, i + 1)))
+    joined = let(words, lambda all_words: F.transform(all_words, lambda w, i: F.concat_ws("_", w, F.get(all_words, i + 1))))
     return random.unionByName(texts.select(F.explode(joined).alias("sample"), F.lit(False).alias("is_random")))
 
 
