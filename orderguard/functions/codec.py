@@ -28,6 +28,23 @@ def _flag(cond: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def parsed_objects(payload: Column, fields: str) -> Column:
+    """The payload's fields as an array with one struct, if it is one JSON value.
+
+    The JSON reader stops after the first value and accepts single quotes.  Read as
+    the content of an array without single quotes, a payload followed by anything
+    else gives null or more than one element.
+    """
+    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<struct<{fields}>>",
+                       {"allowSingleQuotes": "false"})
+
+
+def is_json_object(payload: Column) -> Column:
+    """Whether a payload is exactly one JSON object."""
+    single = F.size(parsed_objects(payload, "order_id string")) == 1
+    return _flag(single & F.json_object_keys(payload).isNotNull())
+
+
 def decode_messages(raw: DataFrame) -> DataFrame:
     """Decode order messages into the eight typed order fields.
 
@@ -47,9 +64,13 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     # The payload is parsed once: the parsed fields and the key list come out
     # of generators, so the validity filter cannot be pushed below them and
     # re-parse the JSON (or split it into one pruned parse per field).
-    parsed = F.inline_outer(F.array(F.from_json(F.col("payload"), MESSAGE_JSON)))
-    keyed = F.inline_outer(F.array(F.struct(F.json_object_keys(F.col("payload")).alias("_keys"))))
-    staged = raw.select("msg_offset", "received_at", "payload", parsed).select("*", keyed)
+    parsed = F.inline_outer(F.array(F.struct(parsed_objects(F.col("payload"), MESSAGE_JSON).alias("_objects"))))
+    single = F.when(F.size("_objects") == 1, F.col("_objects"))
+    keys = F.when(F.size("_objects") == 1, F.json_object_keys(F.col("payload")))
+    keyed = F.inline_outer(F.array(F.struct(keys.alias("_keys"))))
+    staged = (raw.select("msg_offset", "received_at", "payload", parsed)
+              .select("msg_offset", "received_at", "payload", "_objects", F.inline_outer(single))
+              .select("*", keyed).drop("_objects"))
     k = F.col("_keys")
     amount_text = F.col("amount")
     amount = parse_amount(amount_text)
@@ -113,14 +134,21 @@ _JSON_NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 def message_field_text(payload: Column, field: str) -> Column:
     """A message field's text: the JSON string value, or the number's JSON text.
 
-    Spark's JSON reader re-prints fractional numbers through a double
-    (``50918889.0`` becomes ``5.0918889E7``), so a number is taken as
-    written from the payload; a quoted ``"field":`` inside a string value is
-    escaped and cannot match.
+    Only the message's own field counts, not one of a nested object.  Spark's JSON
+    reader re-prints fractional numbers through a double (``50918889.0`` becomes
+    ``5.0918889E7``), so of the numbers written after ``"field":`` the one that
+    prints alike is taken as written.
     """
     parsed = F.from_json(payload, f"{field} string")[field]
-    written = F.regexp_extract(payload, rf'"{field}"\s*:\s*{_JSON_NUMBER}\s*[,}}]', 1)
-    return F.when(parsed.isNotNull() & (written != ""), written).otherwise(parsed)
+    written = F.regexp_extract_all(payload, F.lit(rf'"{field}"\s*:\s*{_JSON_NUMBER}\s*[,}}]'), F.lit(1))
+    same = F.filter(written, lambda w: w.try_cast("double").cast("string") == parsed)
+    return F.when(parsed.rlike("[.eE]"), F.coalesce(F.try_element_at(same, F.lit(-1)), parsed)).otherwise(parsed)
+
+
+def message_string(payload: Column, field: str) -> Column:
+    """A message field's text if it is a JSON string, else null."""
+    value = F.from_json(payload, f"{field} variant")[field]
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def encode_orders(orders: DataFrame) -> DataFrame:

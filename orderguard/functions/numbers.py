@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderguard.config import INT32_MAX, INT32_MIN
 
-_SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+_SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def parse_amount(text: Column) -> Column:
@@ -31,9 +31,11 @@ def clean_integer(value: Column) -> Column:
 
     A value that reads as a decimal number keeps its integer part, truncated
     toward zero (``'12.7'`` -> 12, ``'-12.7'`` -> -12).  Going through a wide
-    decimal first matters: a direct cast of ``'12.7'`` to bigint is null.
+    decimal first matters: a direct cast of ``'12.7'`` to bigint is null.  The
+    fraction is cut off as text, since a decimal would round a long one up.
     """
-    as_decimal = value.cast("string").try_cast("decimal(38,18)")
+    whole = F.regexp_replace(value.cast("string"), r"^(\s*[+-]?[0-9]+)\.[0-9]*\s*\z", "$1")
+    as_decimal = whole.try_cast("decimal(38,18)")
     return F.coalesce(as_decimal.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 

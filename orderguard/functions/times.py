@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 # second, offset sign, offset hour, offset minute.
 ORDER_TIME_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:([+-])([0-9]{2}):([0-9]{2}))?)?$"
+    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:([+-])([0-9]{2}):([0-9]{2}))?)?\z"
 )
 
 # Feed creation times, as master-data batches write them.
-FEED_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+FEED_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # ISO text accepted when normalising timestamps to UTC: a date, optionally a
 # time (seconds and fraction optional) and a zone (Z or an offset).
 ISO_TIMESTAMP_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?))?"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2}|[+-][0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:?[0-9]{2}|[+-][0-9]{2})?\z"
 )
 
 

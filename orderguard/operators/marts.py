@@ -80,16 +80,18 @@ def mart_total_saved_grand(fact: DataFrame) -> DataFrame:
     )
 
 
-def mart_fraud_by_product(fact: DataFrame) -> DataFrame:
+def mart_fraud_by_product(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Fraud cases and rate per (category, product_name), fraud groups only.
 
     Grouping is by name, not id, so namesake products merge and all unknown
-    products form one (null, null) group.
+    products form one (null, null) group.  Orders are counted per product id
+    before the join, so that a hot product reaches it as one row.
     """
-    grouped = fact.groupBy("category", "product_name").agg(
-        F.count("order_id").alias("total_transactions"),
-        conditional_sum(is_fraud(), F.lit(1)).cast("bigint").alias("total_fraud_cases"),
-    )
+    per_product = orders.groupBy("product_id").agg(
+        F.count("order_id").alias("orders"), F.count_if(is_fraud()).alias("frauds"))
+    names = products.select("product_id", "category", "product_name")
+    grouped = per_product.join(names, "product_id", "left").groupBy("category", "product_name").agg(
+        F.sum("orders").alias("total_transactions"), F.sum("frauds").alias("total_fraud_cases"))
     return grouped.where(F.col("total_fraud_cases") > 0).withColumn(
         "fraud_rate_percentage",
         percentage(F.col("total_fraud_cases"), F.col("total_transactions")),

@@ -75,43 +75,19 @@ def voucher_usage(orders: DataFrame, vouchers: DataFrame) -> DataFrame:
     )
 
 
-DISTINCT_SALTS = 64
-
-
-def salted_distinct_count(df: DataFrame, key: str, value: str, name: str,
-                          salts: int = DISTINCT_SALTS) -> DataFrame:
-    """Exact count of distinct ``value`` per ``key``, safe for a hot key.
-
-    Values are spread over ``salts`` buckets by their own hash, so equal
-    values share a bucket and the per-bucket distinct counts add up exactly.
-    No task ever holds all distinct values of one key: the first shuffle is
-    on (key, bucket, value), the second on (key, bucket), and the last sees
-    at most ``salts`` rows per key.
-    """
-    bucket = F.pmod(F.xxhash64(F.col(value)), F.lit(salts))
-    per_bucket = (
-        df.select(key, value, bucket.alias("_bucket"))
-        .groupBy(key, "_bucket", value).agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(key, "_bucket").agg(F.count(F.col(value)).alias("_d"))
-    )
-    return per_bucket.groupBy(key).agg(F.sum("_d").cast("bigint").alias(name))
-
-
 def duplicate_order_report(valid: DataFrame, stored: DataFrame) -> DataFrame:
     """Order ids in two or more valid messages, or in one and the store.
 
     ``valid`` holds one row per valid message with ``order_id`` and
     ``payload_digest``, a SHA-256 digest of the payload text: payloads can be
-    long (notes), so only digests are shuffled to count distinct payloads,
-    and the distinct count is salted so that one very frequent order id
-    cannot land whole on one task.
+    long (notes), so only digests are shuffled.  Counting per order id and
+    digest first spreads a very frequent order id over many tasks.
     """
-    counts = valid.groupBy("order_id").agg(F.count(F.lit(1)).alias("messages"))
-    distinct = salted_distinct_count(valid, "order_id", "payload_digest", "distinct_payloads")
+    counts = (valid.groupBy("order_id", "payload_digest").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("order_id").agg(F.sum("n").alias("messages"), F.count("payload_digest").alias("distinct_payloads")))
     in_store = stored.select("order_id", F.lit(True).alias("in_store"))
     joined = (
-        counts.join(distinct, "order_id")
-        .join(in_store, "order_id", "left")
+        counts.join(in_store, "order_id", "left")
         .withColumn("in_store", F.coalesce(F.col("in_store"), F.lit(False)))
     )
     return joined.where((F.col("messages") >= 2) | F.col("in_store")).select(

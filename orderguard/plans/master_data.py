@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,8 @@ class FeedIngest:
 
     Invalid feed rows are quarantined with their violations; valid rows
     whose key the table lacks are appended, the lowest ``seq`` per key
-    winning.  ``run`` returns the number of rows really inserted, so a rerun
+    winning.  Every run is stored under a name of its own and compared with all
+    earlier ones, whichever process wrote them.  ``run`` returns the number of rows really inserted, so a rerun
     over the same feed reports (and adds) zero.
     """
 
@@ -58,17 +61,15 @@ class FeedIngest:
                                      f"{out_root}/{self.base_table}")
         self.quarantine_path = f"{out_root}/{feed}_quarantine"
         self.root = root
-        self.runs = 0
 
     def run(self) -> int:
-        batch = self.runs
-        self.runs += 1
+        batch = uuid.uuid4().hex
         feed = tables(self.spark, self.root, self.feed_name)
         valid, rejected = keyed.check_constraints(feed, self.feed_name)
         rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/run={batch}")
         typed = self.typing(valid)
         new_rows = keyed.insert_if_absent(
-            typed, self.table.keys(self.key, except_batch=batch), self.key, "seq")
+            typed, self.table.keys(self.key), self.key, "seq")
         self.table.write_batch(new_rows, batch)
         return self.table.appended().where(F.col("batch") == batch).count()
 

@@ -76,11 +76,11 @@ def order_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def savings_summary(spark: SparkSession, root: str) -> DataFrame:
     """How much money did the rules save?  The one-row savings mart."""
-    return marts.mart_total_saved_grand(_fact(spark, root))
+    return marts.mart_total_saved_grand(staged_orders(spark, root))
 
 
 def fraud_by_product(spark: SparkSession, root: str) -> DataFrame:
-    return marts.mart_fraud_by_product(_fact(spark, root))
+    return marts.mart_fraud_by_product(staged_orders(spark, root), staged_products(spark, root))
 
 
 def fraud_by_user(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +122,7 @@ def build_models(spark: SparkSession, warehouse_root: str, out_root: str) -> Dat
         "mart_total_saved_grand": lambda: materialize(
             marts.mart_total_saved_grand(fact), "mart_total_saved_grand", "table", out),
         "mart_fraud_by_product": lambda: materialize(
-            marts.mart_fraud_by_product(fact), "mart_fraud_by_product", "table", out),
+            marts.mart_fraud_by_product(fact, built["dim_products"]), "mart_fraud_by_product", "table", out),
         "mart_fraud_analysis": lambda: materialize(
             marts.mart_fraud_analysis(fact, built["dim_users"]), "mart_fraud_analysis", "table",
             out),

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderguard.functions.codec import DECODED_COLUMNS, decode_messages, message_field_text
+from orderguard.functions.codec import (
+    DECODED_COLUMNS, decode_messages, is_json_object, message_field_text, message_string,
+)
 from orderguard.functions.numbers import clean_integer, parse_amount
 from orderguard.functions.times import order_hour
 from orderguard.operators import reports, rules
@@ -42,7 +44,7 @@ def decoded_order_messages(spark: SparkSession, root: str) -> DataFrame:
 def _object_messages(spark: SparkSession, root: str) -> DataFrame:
     """Distinct messages whose payload is a JSON object."""
     raw = raw_messages(spark, root).distinct()
-    return raw.where(F.json_object_keys("payload").isNotNull())
+    return raw.where(is_json_object(F.col("payload")))
 
 
 def message_amounts(spark: SparkSession, root: str) -> DataFrame:
@@ -55,12 +57,8 @@ def message_amounts(spark: SparkSession, root: str) -> DataFrame:
 
 def message_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hour of each message's order time as written (offset not applied)."""
-    v = F.try_parse_json(F.col("payload"))
-    field = F.variant_get(v, "$.created_date", "variant")
-    is_text = F.schema_of_variant(field) == F.lit("STRING")
     out = _object_messages(spark, root).select(
-        "msg_offset", F.when(is_text, F.variant_get(v, "$.created_date", "string"))
-        .alias("created_date_text"))
+        "msg_offset", message_string(F.col("payload"), "created_date").alias("created_date_text"))
     return out.where(F.col("created_date_text").isNotNull()).select(
         "msg_offset", "created_date_text", order_hour(F.col("created_date_text")).alias("hour"))
 
@@ -164,7 +162,7 @@ def store_message_batch(spark: SparkSession, root: str) -> DataFrame:
                                 "order_id", "msg_offset")
     valid, _ = check_constraints(new_rows, "orders")
     store.write_batch(valid, 0)
-    return store.appended().where(F.col("batch") == 0).select(*ORDER_COLUMNS)
+    return store.appended().where(F.col("batch") == "0").select(*ORDER_COLUMNS)
 
 
 def quarantine_by_day(spark: SparkSession, root: str) -> DataFrame:
@@ -189,15 +187,7 @@ def late_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_buyers_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct buyers per country, from mergeable sketches."""
-    return reports.approx_distinct_users(valid_messages(spark, root, ["msg_offset", "country", "user_id"]))
-
-
-def fraud_classifier_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Train a fraud score on reviewed stored orders; score the valid messages."""
-    model = train_fraud_model(reviewed_orders(tables(spark, root, "shop_orders")))
-    scored = score_with_model(model, valid_messages(spark, root))
-    return scored.select("msg_offset", "order_id", "fraud_score", "predicted_status")
-
+    return reports.approx_distinct_users(valid_messages(spark, root, ["country", "user_id"], distinct=False))
 
 
 # --- reference SQL (DuckDB) over the same tables ---------------------------

@@ -110,7 +110,7 @@ def run_screening(spark: SparkSession, root: str, out: str,
 
 def _read_output(spark: SparkSession, job: consumer.OrderScreening, name: str,
                  schema: str) -> DataFrame:
-    return spark.read.schema(f"{schema}, batch bigint").parquet(job.path(name)).drop("batch")
+    return spark.read.schema(f"{schema}, batch string").parquet(job.path(name)).drop("batch")
 
 
 def stored_stream_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -151,7 +151,7 @@ def stream_reference_checks(spark: SparkSession, root: str, out: str | None = No
         lambda: read_table(spark, root, "shop_vouchers"),
         f"{out}/checks")
     _await(consumer.run_foreach_batch(order_stream(spark, root), handler, f"{out}/checkpoint"))
-    return spark.read.schema(f"{consumer.REFERENCE_CHECKS}, batch bigint") \
+    return spark.read.schema(f"{consumer.REFERENCE_CHECKS}, batch string") \
         .parquet(f"{out}/checks").drop("batch")
 
 

@@ -23,14 +23,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage that survives the loss of an
-    executor.  Where it is unset (a local session, as in tests) a fresh local
-    folder is created and registered as the session's checkpoint folder.
+    executor, and its absence is an error.  A local session without it, as in
+    tests, gets a fresh local folder as its checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     root = configured or tempfile.mkdtemp(prefix="orderguard-ckpt-")
     sc.setCheckpointDir(root)
     return (sc.getCheckpointDir() or root).rstrip("/")

@@ -52,8 +52,9 @@ class AppendOnlyTable:
     The base is what already exists (for example the operational snapshot);
     new rows go below ``append_path``, one partition per write (``batch``), so
     rewriting a batch replaces only that batch's rows and a replayed batch is
-    harmless.  Readers see the union of base and appended rows.  One writer
-    per table is assumed.
+    harmless.  A batch name must belong to one write for the table's whole life.
+    Readers see the union of base and appended rows.  One writer per table is
+    assumed.
     """
 
     def __init__(self, spark: SparkSession, schema: str, base_paths: list[str],
@@ -63,27 +64,27 @@ class AppendOnlyTable:
         self.columns = column_names(schema)
         self.base_paths = list(base_paths)
         self.append_path = append_path.rstrip("/")
-        empty = spark.createDataFrame([], f"{schema}, batch bigint")
+        empty = spark.createDataFrame([], f"{schema}, batch string")
         empty.write.mode("ignore").partitionBy("batch").parquet(self.append_path)
 
-    def appended(self, except_batch: int | None = None) -> DataFrame:
-        df = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.append_path)
+    def appended(self, except_batch: str | None = None) -> DataFrame:
+        df = self.spark.read.schema(f"{self.schema}, batch string").parquet(self.append_path)
         if except_batch is not None:
-            df = df.where(F.col("batch") != F.lit(except_batch))
+            df = df.where(F.col("batch") != F.lit(str(except_batch)))
         return df
 
-    def read(self, except_batch: int | None = None) -> DataFrame:
+    def read(self, except_batch: str | None = None) -> DataFrame:
         out = self.appended(except_batch).select(*self.columns)
         if self.base_paths:
             base = self.spark.read.schema(self.schema).parquet(*self.base_paths)
             out = base.select(*self.columns).unionByName(out)
         return out
 
-    def keys(self, key: str, except_batch: int | None = None) -> DataFrame:
+    def keys(self, key: str, except_batch: str | None = None) -> DataFrame:
         return self.read(except_batch).select(key)
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
+    def write_batch(self, rows: DataFrame, batch: str) -> None:
         """Write (or rewrite) one batch's rows; other batches stay as they are."""
-        (rows.select(*self.columns).withColumn("batch", F.lit(batch).cast("bigint"))
+        (rows.select(*self.columns).withColumn("batch", F.lit(str(batch)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.append_path))

@@ -57,7 +57,9 @@ def clean_integers(df: DataFrame) -> DataFrame:
     out = df
     for name in NUMERIC_COLUMNS:
         if name in df.columns:
-            out = out.withColumn(name, clean_integer(F.col(name)))
+            whole = isinstance(df.schema[name].dataType, T.IntegralType)
+            cleaned = F.coalesce(F.col(name).cast("bigint"), F.lit(0)) if whole else clean_integer(F.col(name))
+            out = out.withColumn(name, cleaned)
     return out
 
 
@@ -105,10 +107,11 @@ def create_partitioned(cleaned: DataFrame, target: str) -> None:
 def write_days(cleaned: DataFrame, target: str) -> None:
     """Replace every day present in ``cleaned``; other days stay untouched.
 
-    The first write creates the table.  Nothing is shuffled: each task writes
-    the days it holds, and an empty frame deletes nothing.
+    The first write creates the table; an empty frame deletes nothing.  Rows are
+    brought together by day first, large days over several tasks, so that a day
+    has a few files however many tasks read the source.
     """
-    (cleaned.write.mode("overwrite")
+    (cleaned.hint("rebalance", PARTITION).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION)
      .parquet(target))

@@ -14,7 +14,7 @@ There is no watermark anywhere: orders can be days late and messages can land
 late, and both are handled like any other.  The tables themselves are the
 memory: the orders table of which ids exist, the outcomes table of which
 offsets were handled, so state does not grow in the streaming engine.  Every
-output is written per batch id with a dynamic partition overwrite, and each
+output is written per stream and batch with a dynamic partition overwrite, and each
 batch compares itself with every other batch only, so a batch replayed after
 a failure rewrites the same rows instead of adding new ones.
 """
@@ -64,8 +64,19 @@ def alerts_of(scored: DataFrame) -> DataFrame:
     )
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    (df.withColumn("batch", F.lit(batch_id).cast("bigint"))
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """The name a micro-batch's rows are stored under.
+
+    Batch numbers start again at 0 with every new checkpoint, so the name holds
+    the stream's own id, which its checkpoint keeps over restarts.  Outside a
+    stream it is the number alone.
+    """
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream}-{batch_id}" if stream else str(batch_id)
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: str, fmt: str = "parquet") -> None:
+    (df.withColumn("batch", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").format(fmt).save(path))
 
@@ -122,9 +133,9 @@ class OrderScreening:
         return f"{self.out_root}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id)
+        self.process(batch, batch_name(self.spark, batch_id))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: str) -> None:
         checkpoint_root(self.spark)
         seen = self.outcomes.keys("msg_offset", except_batch=batch_id)
         fresh = unseen_messages(spread(batch), seen)
@@ -135,7 +146,7 @@ class OrderScreening:
         finally:
             decoded.unpersist()
 
-    def _process(self, decoded: DataFrame, batch_id: int) -> None:
+    def _process(self, decoded: DataFrame, batch_id: str) -> None:
         if "quarantine" in self.outputs:
             bad = decoded.where(~F.col("is_valid")).select(
                 "msg_offset", "received_at", "payload", "reject_reason")
@@ -255,6 +266,7 @@ class StreamReferenceCheck:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.table is None:
             self.table = AppendOnlyTable(batch.sparkSession, REFERENCE_CHECKS, [], self.out_path)
+        batch_id = batch_name(batch.sparkSession, batch_id)
         seen = self.table.keys("msg_offset", except_batch=batch_id)
         decoded = decode_messages(unseen_messages(spread(batch), seen))
         valid = decoded.where(F.col("is_valid"))
@@ -287,17 +299,18 @@ class OncePerOffset:
         self.schema = schema
         self.out_path = out_path.rstrip("/")
         self.fmt = fmt
-        spark.createDataFrame([], f"{schema}, batch bigint").write.mode("ignore") \
+        spark.createDataFrame([], f"{schema}, batch string").write.mode("ignore") \
             .partitionBy("batch").format(fmt).save(self.out_path)
 
-    def read(self, except_batch: int | None = None) -> DataFrame:
-        df = self.spark.read.schema(f"{self.schema}, batch bigint").format(self.fmt) \
+    def read(self, except_batch: str | None = None) -> DataFrame:
+        df = self.spark.read.schema(f"{self.schema}, batch string").format(self.fmt) \
             .load(self.out_path)
         if except_batch is not None:
-            df = df.where(F.col("batch") != F.lit(except_batch))
+            df = df.where(F.col("batch") != F.lit(str(except_batch)))
         return df
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch_id = batch_name(self.spark, batch_id)
         seen = self.read(except_batch=batch_id).select("msg_offset")
         out = self.transform(unseen_messages(spread(batch), seen)).persist()
         try:

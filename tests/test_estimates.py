@@ -59,13 +59,14 @@ def test_fraud_score_beats_the_majority_class_on_held_out_orders(spark, medium):
     assert correct / n > majority / n + 0.05, (correct / n, majority / n)
 
 
-def test_salted_distinct_count_is_exact_for_a_hot_key(spark):
-    from orderguard.operators.reports import salted_distinct_count
-
-    rows = [("HOT", f"p{i % 700}") for i in range(5000)] + [("K1", "a"), ("K1", "a"), ("K2", None)]
-    df = spark.createDataFrame(rows, "order_id string, payload_digest string")
-    got = {r.order_id: r.n for r in salted_distinct_count(df, "order_id", "payload_digest", "n").collect()}
-    assert got == {"HOT": 700, "K1": 1, "K2": 0}
+def test_duplicate_orders_are_counted_exactly_for_a_hot_key(spark):
+    from orderguard.operators.reports import duplicate_order_report
+
+    rows = [("HOT", f"p{i % 700}") for i in range(5000)] + [("K1", "a"), ("K1", "a"), ("K2", "a"), ("K3", "a")]
+    valid = spark.createDataFrame(rows, "order_id string, payload_digest string")
+    stored = spark.createDataFrame([("K2",), ("K9",)], "order_id string")
+    got = {tuple(r) for r in duplicate_order_report(valid, stored).collect()}
+    assert got == {("HOT", 5000, 700, False), ("K1", 2, 1, False), ("K2", 1, 1, True)}
 
 
 def test_streamed_scores_cover_every_valid_message(spark, small):

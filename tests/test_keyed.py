@@ -76,6 +76,20 @@ def test_feed_ingest_rerun_adds_nothing(spark, small):
     assert inserted.join(stored, "user_id").count() == 0
 
 
+def test_feed_hours_add_up_over_new_processes(spark):
+    root, out = work_dir(spark, "test-hours"), work_dir(spark, "test-hours-out")
+    spark.createDataFrame([], "user_id string, name string, email string, created_date timestamp_ntz").write.parquet(f"{root}/shop_users.parquet")
+    feed = "seq bigint, batch_at timestamp_ntz, user_id string, name string, email string, created_date string"
+    at, counts = dt.datetime(2026, 3, 1), []
+    for hour, users in enumerate([["U1"], ["U1"], ["U1", "U2"]]):
+        rows = [(k, at, user, f"hour {hour}", None, None) for k, user in enumerate(users)]
+        spark.createDataFrame(rows, feed).write.mode("overwrite").parquet(f"{root}/user_feed.parquet")
+        job = FeedIngest(spark, root, "user_feed", out)  # as a new process would
+        counts.append(job.run())
+    assert counts == [1, 0, 1]
+    assert {(r.user_id, r.name) for r in job.inserted().collect()} == {("U1", "hour 0"), ("U2", "hour 2")}
+
+
 def test_order_constraints(spark):
     from orderguard.schemas import ORDERS
 

@@ -19,6 +19,10 @@ ORDERS = [("1", "U1", "P1", 100, "SG", "frauds"), ("2", "U1", "P1", 200, "ID", "
 TS = dt.datetime(2026, 3, 1, 12, 0, 0)
 
 
+def names_of(spark):
+    return spark.createDataFrame([p[:3] for p in PRODUCTS], "product_id string, product_name string, category string")
+
+
 @pytest.fixture()
 def golden(spark):
     users = spark.createDataFrame([(*u, TS) for u in USERS],
@@ -56,7 +60,7 @@ def test_savings_summary_on_no_rows(golden):
 
 def test_fraud_by_product(golden):
     fact, _ = golden
-    rows = {tuple(r) for r in marts.mart_fraud_by_product(fact).collect()}
+    rows = {tuple(r) for r in marts.mart_fraud_by_product(fact, names_of(fact.sparkSession)).collect()}
     assert rows == {("Elektronik", "kabel data", 4, 3, 75.0), ("Dapur", "panci besar", 3, 2, 66.67),
                     (None, None, 1, 1, 100.0)}
 
@@ -78,6 +82,6 @@ def test_orders_with_users_keeps_unknown_users(golden):
 def test_fraud_counts_agree_across_marts(golden):
     fact, users = golden
     m1 = marts.mart_total_saved_grand(fact).first()["total_fraud_cases"]
-    m2 = marts.mart_fraud_by_product(fact).agg(F.sum("total_fraud_cases")).first()[0]
+    m2 = marts.mart_fraud_by_product(fact, names_of(fact.sparkSession)).agg(F.sum("total_fraud_cases")).first()[0]
     m3 = marts.mart_fraud_analysis(fact, users).agg(F.sum("total_fraud_attempts")).first()[0]
     assert m1 == m2 == m3 == 6

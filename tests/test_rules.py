@@ -124,3 +124,38 @@ def test_batch_decode_writes_the_quarantine(spark, small):
     decoded = screening.decoded_order_messages(spark, small)
     assert quarantined.count() == decoded.where("not is_valid").count() > 0
     assert quarantined.where("reject_reason is null").count() == 0
+
+
+def test_trailing_and_quoted_payloads_are_rejected(spark):
+    good = message()
+    # Payloads corrupted on purpose for this test.
+    payloads = [good, good.replace('"', "'"), good + " x", good + "}", good + good, good + "," + good, f"[{good}]", "null",
+                message(created_date="2025-01-01T12:00:00\n"), message(amount="1500\n"), good + "\n"]
+    rows = decode_messages(messages_frame(spark, payloads)).orderBy("msg_offset").collect()
+    assert [r.msg_offset for r in rows if r.is_valid] == [0, 10]
+    assert all(r.reject_reason for r in rows if not r.is_valid)
+
+
+def test_message_fields_come_from_the_top_level(spark):
+    from orderguard.functions.codec import message_field_text, message_string
+    from orderguard.functions.numbers import clean_integer
+
+    # (payload, amount text, cleaned amount, created_date if it is text); made up for this test.
+    cases = [('{"note":{"amount":5},"amount":"Rp.1,500"}', "Rp.1,500", 0, None),
+             ('{"items":[{"amount":9}],"amount":3}', "3", 3, None),
+             ('{"amount":50918889.0,"created_date":"2025-01-01"}', "50918889.0", 50918889, "2025-01-01"),
+             ('{"amount":12.9999999999999999999,"created_date":5}', "12.9999999999999999999", 12, None),
+             ('{"amount":1,"created_date":"a","created_date":"b"}', "1", 1, "b"),
+             ('{"amount":null}', None, 0, None)]
+    df = spark.createDataFrame([(k, c[0]) for k, c in enumerate(cases)], "k int, payload string")
+    text = message_field_text(F.col("payload"), "amount")
+    got = df.select("k", text.alias("t"), clean_integer(text).alias("n"), message_string(F.col("payload"), "created_date").alias("d")).orderBy("k").collect()
+    assert [(r.t, r.n, r.d) for r in got] == [c[1:] for c in cases]
+
+
+def test_largest_order_line_is_priced(spark):
+    from orderguard.operators.pricing import price_orders
+
+    top = 2**31 - 1
+    lines = spark.createDataFrame([(top, top, "V1"), (top, top, None), (15, 1, "V1")], "base_price int, quantity int, voucher_code string")
+    assert [r.priced_amount for r in price_orders(lines).collect()] == [top * top * 9 // 10, top * top, 13]

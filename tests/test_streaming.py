@@ -70,9 +70,9 @@ def test_replayed_batch_changes_nothing(spark):
     spark.createDataFrame([], ORDERS).write.parquet(store)
     job = consumer.OrderScreening(spark, f"{root}/tables", [store])
     batch = messages_frame(spark, [message(order_id="A"), message(order_id="A", country="SG")])
-    job.process(batch, 0)
-    job.process(batch, 0)  # replay after a failure
-    job.process(batch, 1)  # the same messages again in a later batch
+    job.process(batch, "0")
+    job.process(batch, "0")  # replay after a failure
+    job.process(batch, "1")  # the same messages again in a later batch
     rows = job.orders.read().select(*ORDER_COLUMNS).collect()
     assert [(r.order_id, r.status) for r in rows] == [("A", "genuine")]
     alerts = spark.read.parquet(job.path("alerts"))
@@ -81,6 +81,20 @@ def test_replayed_batch_changes_nothing(spark):
     assert savings.total_revenue == 100000 and savings.total_fraud_cases == 0
 
 
+def test_new_checkpoint_keeps_what_was_stored(spark):
+    root = work_dir(spark, "test-new-checkpoint")
+    spark.createDataFrame([], ORDERS).write.parquet(f"{root}/store")
+    for k, ids in enumerate(["ABC", "D"]):
+        landing = f"{root}/landing{k}"
+        _land(spark, landing, "m", messages_frame(spark, [message(order_id=i, country="SG") for i in ids], start=10 * k))
+        job = consumer.OrderScreening(spark, f"{root}/tables", [f"{root}/store"])
+        stream = read_order_stream(spark, "parquet", path=f"{landing}/*")
+        consumer.run_foreach_batch(stream, job, f"{root}/checkpoint{k}").awaitTermination()
+    assert {r.order_id for r in job.orders.read().collect()} == set("ABCD")
+    for name in ("alerts", "outcomes"):
+        assert spark.read.parquet(job.path(name)).count() == 4
+
+
 def test_alert_document(spark):
     payload = message(order_id="77", user_id=None, country="SG", amount="Rp.1,500")
     scored = score_orders(decode_messages(messages_frame(spark, [payload])).where("is_valid"))
@@ -107,7 +121,7 @@ def test_alert_delivery_is_best_effort(spark):
 
     job = consumer.OrderScreening(spark, f"{root}/tables", [store], send=send)
     batch = messages_frame(spark, [message(order_id=str(i), country="SG") for i in range(6)])
-    job.process(batch, 0)
+    job.process(batch, "0")
     assert calls.value == 6
     assert spark.read.parquet(job.path("alerts")).count() == 6
     assert job.orders.appended().count() == 6
