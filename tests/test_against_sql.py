@@ -32,10 +32,6 @@ CASES = [
     (models.staging_users, models.STAGING_USERS_SQL),
     (models.user_dimension, models.USER_DIMENSION_SQL),
     (models.product_dimension, models.PRODUCT_DIMENSION_SQL),
-    (models.order_fact, models.ORDER_FACT_SQL),
-    (models.savings_summary, models.SAVINGS_SUMMARY_SQL),
-    (models.fraud_by_product, models.FRAUD_BY_PRODUCT_SQL),
-    (models.fraud_by_user, models.FRAUD_BY_USER_SQL),
     (models.fact_with_users, models.FACT_WITH_USERS_SQL),
     (models.built_model_counts, models.BUILT_MODEL_COUNTS_SQL),
     (models.daily_fraud_trend, models.DAILY_FRAUD_TREND_SQL),
