@@ -4,8 +4,10 @@ Texts become templates: numbers, units after numbers and capitalised names withi
 sentence turn into typed placeholders.  Windows of template words are joined by hash
 with those of the benchmark.  Windows that lie at the same distance from an item's start
 form one candidate passage, which counts if it is long enough and fills the slots
-consistently: what the item repeats, the document must repeat too.  Everything runs on
-column functions; only windows that occur in the benchmark are ever shuffled.
+consistently: what the item repeats, the document must repeat too.  A stretch that is
+long enough and word for word the item's own counts whatever the slots around it hold.
+Everything runs on column functions; only windows that occur in the benchmark are ever
+shuffled.
 """
 
 from __future__ import annotations
@@ -45,23 +47,34 @@ def _hashes(text: Column) -> Column:
 
 
 def _windows(table: DataFrame, *columns: str) -> DataFrame:
-    """One row (hash, place, first, last) per window of ``text``, with the given columns.
+    """One row (hash, own, place, first, last) per window of ``text``, with the given columns.
 
-    ``first`` and ``last`` are hashes of the own words there.  A text of fewer than
-    ``WINDOW`` words has no window.
+    ``own`` is a hash of the window's own words, ``first`` and ``last`` of the own words
+    there.  A text of fewer than ``WINDOW`` words has no window.
     """
     table = table.select(*columns, _plain(F.coalesce("text", F.lit(""))).alias("plain"))
 
     def window(own: Column, template: Column, i: Column) -> Column:
         words = [F.get(template, i + k) for k in range(WINDOW)]
         slots = sum((w.between(7, 9).cast("int") for w in words[1:]), words[0].between(7, 9).cast("int"))
-        return F.struct(F.when(slots <= MOST_SLOTS, F.xxhash64(*words)).otherwise(F.xxhash64(*[F.get(own, i + k) for k in range(WINDOW)])).alias("hash"),
-                        i.alias("place"), F.get(own, i).alias("first"), F.get(own, i + WINDOW - 1).alias("last"))
+        own_hash = F.xxhash64(*[F.get(own, i + k) for k in range(WINDOW)])
+        hashes = let(slots, lambda n: F.when(n == 0, let(F.xxhash64(*words), lambda h: F.struct(h.alias("hash"), h.alias("own"))))
+                     .when(n <= MOST_SLOTS, F.struct(F.xxhash64(*words).alias("hash"), own_hash.alias("own")))
+                     .otherwise(let(own_hash, lambda h: F.struct(h.alias("hash"), h.alias("own")))))
+        return F.struct(hashes.alias("hashes"), i.alias("place"), F.get(own, i).alias("first"), F.get(own, i + WINDOW - 1).alias("last"))
 
     places = lambda words: F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(F.array().cast("array<int>"))
     windows = let(_hashes(F.col("plain")), lambda own: let(
         _hashes(_template(F.col("plain"))), lambda template: F.transform(places(template), lambda i: window(own, template, i))))
-    return table.select(*columns, F.explode(windows).alias("window")).select(*columns, "window.*")
+    return table.select(*columns, F.explode(windows).alias("window")).select(*columns, "window.hashes.*", "window.place", "window.first", "window.last")
+
+
+def _longest_run(places: Column) -> Column:
+    """How many of the distinct ``places`` follow each other without a gap, at most."""
+    none = F.struct(F.lit(-2).alias("last"), F.lit(0).alias("run"), F.lit(0).alias("longest"))
+    grown = lambda s, x: F.when(x == s["last"] + 1, s["run"] + 1).otherwise(1)
+    return F.aggregate(F.array_sort(places), none, lambda s, x: F.struct(
+        x.alias("last"), grown(s, x).alias("run"), F.greatest(s["longest"], grown(s, x)).alias("longest")))["longest"]
 
 
 def document_key(id_column: str = "doc_id", text_column: str = "text") -> Column:
@@ -83,7 +96,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
     items = _windows(items.withColumn("item", F.xxhash64("item_id", "text")), "item", "item_id").checkpoint()
     sizes = items.groupBy("item").agg(F.count("*").alias("n_windows"))
     items = items.join(sizes, "item").select(
-        "hash", "item", "item_id", "n_windows", F.col("place").alias("item_place"), F.col("first").alias("item_first"), F.col("last").alias("item_last"))
+        "hash", F.col("own").alias("item_own"), "item", "item_id", "n_windows", F.col("place").alias("item_place"), F.col("first").alias("item_first"), F.col("last").alias("item_last"))
     source = docs.select(document_key(id_column, text_column).alias("document"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     hits = (_windows(source, "document", "doc_id").join(sized(items), "hash")
             .withColumn("shift", F.col("place") - F.col("item_place"))
@@ -91,14 +104,16 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
                                             F.struct(F.col("item_last").alias("item"), F.col("last").alias("own")))))
     # A shift has one window for each place of the item at most, so these sets are as small as the item.
     passages = (hits.groupBy("document", "doc_id", "item", "item_id", "shift")
-                .agg(F.count_distinct("place").alias("n"), F.max("n_windows").alias("n_windows"),
+                .agg(F.collect_set("place").alias("places"), F.max("n_windows").alias("n_windows"),
+                     F.collect_set(F.when(F.col("own") == F.col("item_own"), F.col("place"))).alias("verbatim"),
                      F.array_distinct(F.flatten(F.collect_set("fillings"))).alias("fillings")))
     consistent = F.size("fillings") == F.size(F.array_distinct(F.transform("fillings", lambda f: f["item"])))
-    long_enough = F.col("n") >= F.least(F.lit(PASSAGE_WORDS - WINDOW + 1), "n_windows")
-    return (passages.where(consistent & long_enough)
+    # Slots that contradict each other leave the longest stretch of the item's own words.
+    passages = passages.select("document", "doc_id", "item_id", "n_windows", F.when(consistent, F.size("places")).otherwise(_longest_run(F.col("verbatim"))).alias("n"),
+                               (~consistent | (F.size("verbatim") == F.size("places"))).alias("is_exact"))
+    return (passages.where(F.col("n") >= F.least(F.lit(PASSAGE_WORDS - WINDOW + 1), "n_windows"))
             .groupBy("document", "doc_id", "item_id")
-            .agg((F.max("n") + WINDOW - 1).alias("n_words"),
-                 F.max(F.forall("fillings", lambda f: f["item"] == f["own"])).alias("is_exact")))
+            .agg((F.max("n") + WINDOW - 1).alias("n_words"), F.max("is_exact").alias("is_exact")))
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -54,3 +54,16 @@ def test_benchmark_items_with_other_numbers_and_names(spark):
     left = decontamination.without_benchmark_passages(docs, benchmark)
     assert left.columns == docs.columns and {4, 5, 6} <= {r.doc_id for r in left.collect()}
     assert decontamination.find_benchmark_passages(docs, benchmark.where("false")).count() == 0
+
+
+def test_benchmark_item_with_one_of_two_equal_names_changed(spark):
+    item = ("Anna and a friend of hers count boxes in the old hall and so Anna writes down that 12 boxes stand near the door while the others "
+            "stand under the long window where nobody looks before Anna says that she will carry the 12 boxes home")
+    filler = "Some words stand before it, as they do in most texts. "
+    texts = [item.replace("so Anna", "so Carla"), item.replace("that 12", "that 15"), item.replace("Anna", "Carla").replace("12", "15"),
+             "They saw that so Anna writes down that 12 boxes and before Carla says that she will"]
+    docs = spark.createDataFrame([(k, filler + t) for k, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r.doc_id: r.is_exact for r in decontamination.find_benchmark_passages(docs, benchmark).collect()}
+    assert found == {0: True, 1: True, 2: False}
+    assert [r.doc_id for r in decontamination.without_benchmark_passages(docs, benchmark).collect()] == [3]
