@@ -114,7 +114,7 @@ def _random_tokens(text: Column, ratios: list[float], known: Column) -> Column:
     tokens = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
     found = F.filter(F.arrays_zip(pattern_spans(text, TOKEN, 3).alias("span"), tokens.alias("token")), lambda x: is_random(x["token"]))
     free = F.filter(F.transform(found, lambda x: x["span"]),
-                    lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+                    lambda s: ~F.exists(known, lambda k: (k["start"] <= s["start"]) & (s["end"] <= k["end"])))
     return F.when(F.exists(tokens, is_random), free).otherwise(F.array().cast(SPANS))
 
 
@@ -122,7 +122,8 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text"
     """``docs`` with known_secrets and secrets, arrays of (start, kind, end) in order of start.
 
     ``kind`` indexes ``KINDS``; ``secrets`` adds the tokens found by the character models
-    to the known formats.  Positions count code points.  A null text has none.
+    to the known formats, unless a known secret contains them whole.  Spans may overlap.
+    Positions count code points.  A null text has none.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     known = F.concat(pattern_spans(text, ASSIGN, 0, least=12), pattern_spans(text, ACCESS, 1), pattern_spans(text, HEX, 2))
