@@ -6,20 +6,24 @@ with those of the benchmark.  Windows that lie at the same distance from an item
 form one candidate passage, which counts if it is long enough and fills the slots
 consistently: what the item repeats, the document must repeat too.  A stretch that is
 long enough and word for word the item's own counts whatever the slots around it hold.
-Everything runs on column functions; only windows that occur in the benchmark are ever
-shuffled.
+Where placeholders are dense, more windows must match, as each says less.  An item
+shorter than a window is searched for as one window of its own length.
+Everything runs on column functions; only windows that occur in the benchmark, and the
+keys of documents that have one, are ever shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderguard.llm.frames import let, prepare, sized
 
 WINDOW = 8
-#: A window with more placeholders than this is compared by its own words, not as a template.
-MOST_SLOTS = 4
+#: The windows of a passage with other numbers or names must have so many words each, on average, that are no placeholders.
+PLAIN_WORDS = 4
 #: A passage of this many words counts, and so does a whole item that is shorter.
 PASSAGE_WORDS = 13
 
@@ -46,27 +50,54 @@ def _hashes(text: Column) -> Column:
                        lambda w: F.when(w.isin("7", "8", "9"), w.cast("long")).otherwise(F.xxhash64(w)))
 
 
-def _windows(table: DataFrame, *columns: str) -> DataFrame:
-    """One row (hash, own, place, first, last) per window of ``text``, with the given columns.
+def _is_slot(word: Column) -> Column:
+    return word.between(7, 9)
+
+
+def _places(words: Column, length: int, whole: bool = False) -> Column:
+    """Where windows of ``length`` words start; with ``whole``, a short window must be the entire text."""
+    fits = F.size(words) == length if whole and length < WINDOW else F.size(words) >= length
+    return F.when(fits, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array().cast("array<int>"))
+
+
+def _hash_at(words: Column, i: Column, length: int) -> Column:
+    return F.xxhash64(*[F.get(words, i + k) for k in range(length)])
 
-    ``own`` is a hash of the window's own words, ``first`` and ``last`` of the own words
-    there.  A text of fewer than ``WINDOW`` words has no window.
+
+def _windows(table: DataFrame, *columns: str, short: Iterable[int] = (), whole: bool = False) -> DataFrame:
+    """One row (hash, template, own, place, first, last, length, plain) per window of ``text``, with the given columns.
+
+    ``template`` and ``own`` are hashes of the window as a template and of its own words,
+    and ``hash`` is the one to compare; ``first`` and ``last`` are hashes of the own words
+    there.  ``plain`` counts the words that are no placeholders.  Besides windows of
+    ``WINDOW`` words there are those of the lengths in ``short``; with ``whole``, only
+    texts of just that length have them.
     """
-    table = table.select(*columns, _plain(F.coalesce("text", F.lit(""))).alias("plain"))
+    def windows(own: Column, template: Column) -> Column:
+        return F.concat(*[F.transform(_places(template, length, whole), lambda i: F.struct(
+            _hash_at(template, i, length).alias("template"), _hash_at(own, i, length).alias("own"), i.alias("place"),
+            F.get(own, i).alias("first"), F.get(own, i + length - 1).alias("last"), F.lit(length).alias("length"),
+            F.size(F.filter(F.slice(template, i + 1, length), lambda w: ~_is_slot(w))).alias("plain"))) for length in (WINDOW, *short)])
+
+    table = table.select(*columns, _plain(F.coalesce("text", F.lit(""))).alias("plain_text"))
+    found = let(_hashes(F.col("plain_text")), lambda own: let(_hashes(_template(F.col("plain_text"))), lambda template: windows(own, template)))
+    # Placeholders alone say nothing, and a short window has no others beside it to make up for them.
+    is_template = F.col("plain") >= F.when(F.col("length") == WINDOW, 1).otherwise(PLAIN_WORDS)
+    return (table.select(*columns, F.explode(found).alias("window")).select(*columns, "window.*")
+            .withColumn("hash", F.when(is_template, F.col("template")).otherwise(F.col("own"))))
 
-    def window(own: Column, template: Column, i: Column) -> Column:
-        words = [F.get(template, i + k) for k in range(WINDOW)]
-        slots = sum((w.between(7, 9).cast("int") for w in words[1:]), words[0].between(7, 9).cast("int"))
-        own_hash = F.xxhash64(*[F.get(own, i + k) for k in range(WINDOW)])
-        hashes = let(slots, lambda n: F.when(n == 0, let(F.xxhash64(*words), lambda h: F.struct(h.alias("hash"), h.alias("own"))))
-                     .when(n <= MOST_SLOTS, F.struct(F.xxhash64(*words).alias("hash"), own_hash.alias("own")))
-                     .otherwise(let(own_hash, lambda h: F.struct(h.alias("hash"), h.alias("own")))))
-        return F.struct(hashes.alias("hashes"), i.alias("place"), F.get(own, i).alias("first"), F.get(own, i + WINDOW - 1).alias("last"))
 
-    places = lambda words: F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(F.array().cast("array<int>"))
-    windows = let(_hashes(F.col("plain")), lambda own: let(
-        _hashes(_template(F.col("plain"))), lambda template: F.transform(places(template), lambda i: window(own, template, i))))
-    return table.select(*columns, F.explode(windows).alias("window")).select(*columns, "window.hashes.*", "window.place", "window.first", "window.last")
+def _with_any_template(docs: DataFrame, templates: DataFrame, short: Iterable[int]) -> DataFrame:
+    """The rows of ``docs`` (document, text) with a window whose template occurs in ``templates``.
+
+    Few documents have one, so only these need to be compared closely.
+    """
+    template = _hashes(_template(_plain(F.coalesce("text", F.lit("")))))
+    hashes = let(template, lambda words: F.concat(*[
+        F.transform(_places(words, length), lambda i: _hash_at(words, i, length)) for length in (WINDOW, *short)]))
+    found = (docs.select("document", F.explode(hashes).alias("template")).join(sized(templates), "template", "left_semi")
+             .select("document").distinct().checkpoint())
+    return docs.join(sized(found), "document", "left_semi")
 
 
 def _longest_run(places: Column) -> Column:
@@ -88,32 +119,51 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
 
     Columns: document (see ``document_key``), doc_id, item_id, n_words (of the longest
     passage) and is_exact (whether numbers, names and units are the item's own).
-    Equal rows of ``docs`` give one row.  Null, empty and very short texts match nothing,
-    and items of fewer than ``WINDOW`` words are not searched for.
+    Equal rows of ``docs`` give one row.  Texts without a word match nothing.  An item of
+    fewer than ``PLAIN_WORDS`` words besides its numbers, names and units is found only as
+    it stands.
     """
     prepare(docs.sparkSession)
     items = benchmark.select(F.col(item_id_column).alias("item_id"), F.col(item_text_column).alias("text")).distinct()
-    items = _windows(items.withColumn("item", F.xxhash64("item_id", "text")), "item", "item_id").checkpoint()
-    sizes = items.groupBy("item").agg(F.count("*").alias("n_windows"))
+    template = _hashes(_template(_plain(F.coalesce("text", F.lit("")))))
+    items = items.select("*", F.xxhash64("item_id", "text").alias("item"), F.size(F.filter(template, lambda w: ~_is_slot(w))).alias("item_plain"))
+    items = _windows(items, "item", "item_id", "item_plain", short=range(1, WINDOW), whole=True).checkpoint()
+    short = sorted(r["length"] for r in items.where(F.col("length") < WINDOW).select("length").distinct().collect())
+    templates = items.select("template").distinct().checkpoint()
+    sizes = items.groupBy("item").agg(F.count("*").alias("n_windows"), F.count_if(F.col("plain") > 0).alias("n_telling"))
     items = items.join(sizes, "item").select(
-        "hash", F.col("own").alias("item_own"), "item", "item_id", "n_windows", F.col("place").alias("item_place"), F.col("first").alias("item_first"), F.col("last").alias("item_last"))
+        "hash", F.col("own").alias("item_own"), "item", "item_id", "item_plain", "n_windows", "n_telling", "length", "plain",
+        F.col("place").alias("item_place"), F.col("first").alias("item_first"), F.col("last").alias("item_last"))
     source = docs.select(document_key(id_column, text_column).alias("document"), F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    hits = (_windows(source, "document", "doc_id").join(sized(items), "hash")
+    fillings = F.array(F.struct(F.col("item_first").alias("item"), F.col("first").alias("own")),
+                       F.struct(F.col("item_last").alias("item"), F.col("last").alias("own")))
+    source = _with_any_template(source, templates, short)
+    hits = (_windows(source, "document", "doc_id", short=short).drop("plain", "length", "template").join(sized(items), "hash")
             .withColumn("shift", F.col("place") - F.col("item_place"))
-            .withColumn("fillings", F.array(F.struct(F.col("item_first").alias("item"), F.col("first").alias("own")),
-                                            F.struct(F.col("item_last").alias("item"), F.col("last").alias("own")))))
+            .withColumn("hit", F.struct("place", "plain", (F.col("own") == F.col("item_own")).alias("verbatim"), fillings.alias("fillings"))))
     # A shift has one window for each place of the item at most, so these sets are as small as the item.
     passages = (hits.groupBy("document", "doc_id", "item", "item_id", "shift")
-                .agg(F.collect_set("place").alias("places"), F.max("n_windows").alias("n_windows"),
-                     F.collect_set(F.when(F.col("own") == F.col("item_own"), F.col("place"))).alias("verbatim"),
-                     F.array_distinct(F.flatten(F.collect_set("fillings"))).alias("fillings")))
-    consistent = F.size("fillings") == F.size(F.array_distinct(F.transform("fillings", lambda f: f["item"])))
-    # Slots that contradict each other leave the longest stretch of the item's own words.
-    passages = passages.select("document", "doc_id", "item_id", "n_windows", F.when(consistent, F.size("places")).otherwise(_longest_run(F.col("verbatim"))).alias("n"),
-                               (~consistent | (F.size("verbatim") == F.size("places"))).alias("is_exact"))
-    return (passages.where(F.col("n") >= F.least(F.lit(PASSAGE_WORDS - WINDOW + 1), "n_windows"))
+                .agg(F.collect_set("hit").alias("hits"), *[F.max(c).alias(c) for c in ("item_plain", "n_windows", "n_telling", "length")])
+                .withColumn("firm", F.filter("hits", lambda h: h["verbatim"] | (h["plain"] >= PLAIN_WORDS)))
+                .withColumn("least", F.least(F.lit(PASSAGE_WORDS - WINDOW + 1), "n_windows")))
+
+    def consistent(windows: str) -> Column:
+        return let(F.array_distinct(F.flatten(F.transform(windows, lambda h: h["fillings"]))),
+                   lambda found: F.size(found) == F.size(F.array_distinct(F.transform(found, lambda f: f["item"]))))
+
+    plain = F.aggregate("hits", F.lit(0), lambda n, h: n + F.when(h["verbatim"], WINDOW).otherwise(h["plain"]))
+    is_whole = (F.size(F.filter("hits", lambda h: h["plain"] > 0)) == F.col("n_telling")) & (F.col("item_plain") >= PLAIN_WORDS)
+    enough = ((F.size("hits") >= F.col("least")) & (plain >= PLAIN_WORDS * F.col("least"))) | is_whole
+    verbatim = F.transform(F.filter("hits", lambda h: h["verbatim"]), lambda h: h["place"])
+    all_verbatim = F.forall("hits", lambda h: h["verbatim"])
+    run = _longest_run(verbatim)
+    # Where slots contradict each other, windows dense with them are left out first; then only the item's own words count.
+    passage = (F.when(enough & consistent("hits"), F.struct(F.size("hits").alias("n"), all_verbatim.alias("is_exact")))
+               .when((F.size("firm") >= F.col("least")) & consistent("firm"), F.struct(F.size("firm").alias("n"), all_verbatim.alias("is_exact")))
+               .when(run >= F.col("least"), F.struct(run.alias("n"), F.lit(True).alias("is_exact"))))
+    return (passages.select("document", "doc_id", "item_id", "length", passage.alias("passage")).where("passage is not null")
             .groupBy("document", "doc_id", "item_id")
-            .agg((F.max("n") + WINDOW - 1).alias("n_words"), F.max("is_exact").alias("is_exact")))
+            .agg(F.max(F.col("passage.n") + F.col("length") - 1).alias("n_words"), F.max("passage.is_exact").alias("is_exact")))
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -67,3 +67,17 @@ def test_benchmark_item_with_one_of_two_equal_names_changed(spark):
     found = {r.doc_id: r.is_exact for r in decontamination.find_benchmark_passages(docs, benchmark).collect()}
     assert found == {0: True, 1: True, 2: False}
     assert [r.doc_id for r in decontamination.without_benchmark_passages(docs, benchmark).collect()] == [3]
+
+
+def test_benchmark_items_that_are_short_or_full_of_numbers(spark):
+    items = {1: "Who wrote the old red book", 2: "What is 5 plus 3", 3: "Sort the numbers 5 3 9 1 4 8 7 into ascending order",
+             4: "How far does the train from Paris go"}
+    filler = "Some words stand before it, as they do in most texts. "
+    texts = [(items[1], {1: True}), (items[2], {2: True}), ("What is 6 plus 3", {}), (items[3], {3: True}),
+             ("Sort the numbers 15 13 19 11 14 18 17 into ascending order", {3: False}), ("How far does the train from Rome go", {4: False}),
+             ("In the years 15 13 19 11 14 18 17 into ascending", {}), ("1 2 3 4 5 6 7 8 9 10 11 12 13 14 15", {})]
+    docs = spark.createDataFrame([(k, filler + t + ". " + filler) for k, (t, _) in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontamination.find_benchmark_passages(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.is_exact for r in found} == {(k, i): exact for k, (_, wanted) in enumerate(texts) for i, exact in wanted.items()}
+    assert {r.item_id: r.n_words for r in found} == {1: 6, 2: 5, 3: 13, 4: 8}
