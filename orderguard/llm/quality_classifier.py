@@ -19,8 +19,8 @@ from orderguard.llm.word_hashes import hash_words, slices, text_bytes
 
 #: Training reads about this many labelled documents.
 TRAINING_DOCS = 6000
-#: A passage has at least this many bytes; long documents have longer ones, so that none has more than ``MOST_PASSAGES``.
-PASSAGE_BYTES, MOST_PASSAGES = 400, 32
+#: A passage has this many bytes, the last of a text fewer; so a short bad part weighs the same in long texts.
+PASSAGE_BYTES = 400
 ENCODED, ATTENTION, STEPS, BATCH, RATE = 24, 12, 1500, 256, 0.01
 
 #: Kinds of bytes: letters, digits, white space, sentence signs and other signs.  Bytes over 127 count as lower case.
@@ -39,11 +39,10 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     data, offsets = text_bytes(texts)
     length = np.diff(offsets)
-    size = np.maximum(PASSAGE_BYTES, -(-length // MOST_PASSAGES))
-    passages = np.maximum(1, -(-length // size))
+    passages = np.maximum(1, -(-length // PASSAGE_BYTES))
     first = np.cumsum(passages) - passages
     owners = np.repeat(np.arange(len(length)), passages)
-    begins = offsets[:-1][owners] + (np.arange(len(owners)) - first[owners]) * size[owners]
+    begins = offsets[:-1][owners] + (np.arange(len(owners)) - first[owners]) * PASSAGE_BYTES
     counts = np.diff(np.append(begins, offsets[-1]))
     at = np.repeat(np.arange(len(owners)), counts)
     kinds = _KIND[data]

@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from orderguard.llm import decontamination, language_id, quality_classifier
 
 # Sentences made up for this test.
@@ -41,6 +44,14 @@ def test_quality_of_unseen_texts(spark):
     assert one_label is None
 
 
+def test_passages_of_long_texts_are_as_short_as_others():
+    bad = "$" * quality_classifier.PASSAGE_BYTES
+    clean = ("the house is near the river " * 20)[:quality_classifier.PASSAGE_BYTES]
+    owners, features = quality_classifier.passage_features(pa.array([clean + bad + clean, clean * 150 + bad + clean * 150, None]))
+    assert np.bincount(owners).tolist() == [3, 301, 1]
+    assert np.allclose(features[1, :-2], features[3 + 150, :-2])
+
+
 def test_benchmark_items_with_other_numbers_and_names(spark):
     item = "A train leaves the station with Anna at 60 km per hour and Anna travels for 3 hours before it stops for lunch"
     schema = "doc_id long, text string, item_id string"
