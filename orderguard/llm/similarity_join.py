@@ -117,9 +117,9 @@ def _search(table: pa.Table) -> pa.Table:
     table = table.combine_chunks()
     links = []
     if table.num_rows > 1:
-        batch = table.to_batches()[0]
         owners, shingles, done = [], [], 0
-        for part in batch_slices(batch, "text"):
+        # Texts of more than 2 GB stay in several batches.
+        for part in (part for batch in table.to_batches() for part in batch_slices(batch, "text")):
             o, s = shingle_sets(part.column("text"))
             owners.append(o + done)
             shingles.append(s)

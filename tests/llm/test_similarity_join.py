@@ -3,6 +3,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from orderguard.llm import similarity_join
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,3 +57,20 @@ def test_odd_tables(spark):
     rows = [(None, same), (4, same), (4, same), (9, same), (2, None)]
     got = sorted(map(tuple, similarity_join.shingle_components(spark.createDataFrame(rows, schema)).collect()), key=str)
     assert got == sorted([(None, 2, None), (4, 2, 4), (4, 2, 4), (9, 2, 4), (2, 0, 2)], key=str)
+
+
+def test_search_reads_all_batches_of_a_table():
+    class InSeveralBatches:
+        """Acts like a table with too much text for one batch."""
+
+        def __init__(self, table):
+            self.table = table
+
+        def combine_chunks(self):
+            return self.table
+
+    text = "the house is near the river and people walk there every day"
+    batch = lambda *ids: pa.table({"id": pa.array(ids, pa.int64()), "block": pa.array([0] * len(ids), pa.int32()), "text": [text] * len(ids)})
+    table = pa.concat_tables([batch(1), batch(2, 3)])
+    links = similarity_join._search(InSeveralBatches(table)).to_pydict()
+    assert set(links["a"] + links["b"]) == {1, 2, 3}
