@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderguard.llm import (byte_bpe, decontamination, language_id, quality_classifier, quality_rules,
-                            secret_scan, sharding, similarity_join, token_files, url_filter)
+from orderguard.llm import (byte_bpe, decontamination, exact_copies, language_id, quality_classifier, quality_rules,
+                            secret_scan, sharding, similarity_join, source_divergence, token_files, url_filter, whitening)
 from orderguard.session import work_dir
 
 N_SHARDS = 24
@@ -108,3 +108,26 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similarity_join.shingle_components(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the leading components of all embeddings, one row per component."""
+    table = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    vectors = whitening.usable_vectors(table).select("embedding")
+    model = whitening.fit_whitening(vectors)
+    shares = F.array(*[F.lit(float(v / model["total"])) for v in model["variances"]]).cast("array<double>")
+    return (whitening.whiten(table, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model["n"]).cast("bigint").alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("place")).alias("explained"), F.lit(whitening.identity_error(vectors, model)).alias("identity_error")))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ, and by which terms."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents").select("lang", "source", "text"))
+
+
+def exact_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every document, and which document stays."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    marked = exact_copies.mark_exact_copies(docs.withColumn("text_sha256", F.sha2(exact_copies.one_space(F.col("text")).cast("binary"), 256)))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
