@@ -6,6 +6,8 @@ message costs no Python round trip.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,23 +31,32 @@ def _flag(cond: Column) -> Column:
 
 
 def parsed_objects(payload: Column, fields: str) -> Column:
-    """The payload's fields as an array with one struct, if it is one JSON value.
+    """The payload's fields as the first element of an array, for :func:`is_whole`.
 
-    The JSON reader stops after the first value and accepts single quotes.  Read as
-    the content of an array without single quotes, a payload followed by anything
-    else gives null or more than one element.
+    The JSON reader stops after the first value, or at a closing bracket, and accepts
+    single quotes.  So the payload is read as the content of an array, without single
+    quotes and followed by a mark that no payload can foresee.
     """
-    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), f"array<struct<{fields}>>",
-                       {"allowSingleQuotes": "false"})
+    marked = F.concat(F.lit("["), payload, F.lit(',{"_end":"'), _mark(payload), F.lit('"}]'))
+    return F.from_json(marked, f"array<struct<{fields}, _end string>>", {"allowSingleQuotes": "false"})
+
+
+def _mark(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")
+
+
+def is_whole(objects: Column, payload: Column) -> Column:
+    """Whether parsed objects are one value and the mark: nothing else follows the value."""
+    return _flag((F.size(objects) == 2) & (F.get(objects, F.lit(1))["_end"] == _mark(payload)))
 
 
 def is_json_object(payload: Column) -> Column:
     """Whether a payload is exactly one JSON object."""
-    single = F.size(parsed_objects(payload, "order_id string")) == 1
-    return _flag(single & F.json_object_keys(payload).isNotNull())
+    whole = F.exists(F.array(parsed_objects(payload, "order_id string")), lambda objects: is_whole(objects, payload))
+    return _flag(whole & F.json_object_keys(payload).isNotNull())
 
 
-def decode_messages(raw: DataFrame) -> DataFrame:
+def decode_messages(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Decode order messages into the eight typed order fields.
 
     ``raw`` holds ``msg_offset``, ``received_at`` and ``payload`` (UTF-8 JSON).
@@ -59,17 +70,19 @@ def decode_messages(raw: DataFrame) -> DataFrame:
 
     Invalid messages keep ``msg_offset``, ``received_at`` and ``payload`` and
     carry every broken rule in ``reject_reason``; their order fields are null.
+    ``carry`` names further columns of ``raw`` to keep.
     The function is row-wise (no shuffle), so batch and stream share it.
     """
     # The payload is parsed once: the parsed fields and the key list come out
     # of generators, so the validity filter cannot be pushed below them and
     # re-parse the JSON (or split it into one pruned parse per field).
     parsed = F.inline_outer(F.array(F.struct(parsed_objects(F.col("payload"), MESSAGE_JSON).alias("_objects"))))
-    single = F.when(F.size("_objects") == 1, F.col("_objects"))
-    keys = F.when(F.size("_objects") == 1, F.json_object_keys(F.col("payload")))
+    whole = is_whole(F.col("_objects"), F.col("payload"))
+    single = F.when(whole, F.slice("_objects", 1, 1))
+    keys = F.when(whole, F.json_object_keys(F.col("payload")))
     keyed = F.inline_outer(F.array(F.struct(keys.alias("_keys"))))
-    staged = (raw.select("msg_offset", "received_at", "payload", parsed)
-              .select("msg_offset", "received_at", "payload", "_objects", F.inline_outer(single))
+    kept = ["msg_offset", "received_at", "payload", *carry]
+    staged = (raw.select(*kept, parsed).select(*kept, "_objects", F.inline_outer(single))
               .select("*", keyed).drop("_objects"))
     k = F.col("_keys")
     amount_text = F.col("amount")
@@ -125,9 +138,46 @@ def decode_messages(raw: DataFrame) -> DataFrame:
         keep(field("country")).alias("country"),
         keep(created).alias("created_date"),
         F.when(~F.col("is_valid"), F.array_join(reasons, "; ")).alias("reject_reason"),
+        *carry,
     )
 
 
+def rejection_codes(payload: Column) -> Column:
+    """Why a rejected message is invalid, as fixed codes that reports can count.
+
+    ``not_an_object``, or ``<key>:<problem>`` for every faulty key in message order.  The
+    problem is the first that applies of ``missing``, ``null``, ``malformed``, ``too_long``
+    and ``out_of_range``.  A valid message has no code.  The payload is parsed once more,
+    into typed values that tell a quoted number from a number, so this is for rejected
+    messages only.
+    """
+    def codes(read: Column) -> Column:
+        value, text = read["variants"], read["texts"]
+        quoted = lambda key: F.coalesce(F.schema_of_variant(value[key]) == "STRING", F.lit(False))
+        amount = F.replace(F.replace(text["amount"], F.lit("Rp."), F.lit("")), F.lit(","), F.lit(""))
+        whole = {"quantity": (text["quantity"], ~quoted("quantity") & text["quantity"].rlike(r"^-?[0-9]+\z")),
+                 "amount": (amount, amount.rlike(r"^[+-]?[0-9]+\z"))}
+        found = []
+        for key in MESSAGE_KEYS:
+            problem = F.when(~F.array_contains(read["keys"], key), "missing")
+            if key in ("order_id", "quantity", "amount", "created_date"):
+                problem = problem.when(text[key].isNull(), "null")
+            if key in whole:
+                number, is_whole_number = whole[key]
+                problem = problem.when(~is_whole_number, "malformed").when(~_flag(in_int32(number.try_cast("bigint"))), "out_of_range")
+            elif key == "created_date":
+                problem = problem.when(wall_clock(text[key]).isNull(), "malformed")
+            else:
+                problem = problem.when(F.length(text[key]) > ID_MAX, "too_long")
+            found.append(F.concat(F.lit(f"{key}:"), problem))
+        return F.array_compact(F.array(*found))
+
+    texts = ", ".join(f"{key} string" for key in MESSAGE_KEYS)
+    read = F.struct(F.json_object_keys(payload).alias("keys"), F.from_json(payload, texts).alias("texts"),
+                    F.from_json(payload, "quantity variant").alias("variants"))
+    return F.when(is_json_object(payload), F.get(F.transform(F.array(read), codes), F.lit(0))).otherwise(F.array(F.lit("not_an_object")))
+
+
 _JSON_NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 
 

@@ -24,6 +24,9 @@ from orderguard.sources.messages import read_order_stream
 from orderguard.sources.tables import column_names, read_table, table_path
 from orderguard.streaming import consumer
 
+#: Seconds between two merges of the orders table's files.
+MERGE_SECONDS = 30
+
 SCORED = ("msg_offset bigint, order_id string, user_id string, product_id string, "
           "quantity int, amount int, voucher_code string, country string, "
           "created_date timestamp_ntz, status string, reasons array<string>")
@@ -98,6 +101,21 @@ def model_scored_stream(spark: SparkSession, root: str, out: str | None = None)
     return _once_per_offset(spark, root, out, score, SCORED_BY_MODEL)
 
 
+def screen_stream(stream: DataFrame, job: consumer.OrderScreening, checkpoint: str, merge: bool = False) -> None:
+    """Run a consumer over the messages that are available, from where it last stopped.
+
+    With ``merge``, the small files that it leaves in the orders table are merged while it
+    runs and once more at its end.
+    """
+    query = consumer.run_foreach_batch(stream, job, checkpoint)
+    if merge:
+        while not query.awaitTermination(MERGE_SECONDS):
+            job.orders.merge()
+        job.orders.merge()
+        job.orders.remove_replaced()
+    _await(query)
+
+
 def run_screening(spark: SparkSession, root: str, out: str,
                   outputs=consumer.OUTPUTS, send=None) -> consumer.OrderScreening:
     """Run the consumer over the available messages; resumable from ``out``."""
@@ -123,8 +141,15 @@ def stored_stream_orders(spark: SparkSession, root: str, out: str | None = None)
 def stream_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One alert per fraudulent streamed message, stored by batch."""
     out = out or work_dir(spark, "alert-stream")
-    job = run_screening(spark, root, out, outputs=("alerts",))
-    return _read_output(spark, job, "alerts", consumer.ALERTS)
+    alerts = lambda batch: consumer.alerts_of(_scored(batch))
+    return _once_per_offset(spark, root, out, alerts, consumer.ALERTS)
+
+
+def quarantined_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every rejected message of the stream, with fixed codes of what is wrong."""
+    out = out or work_dir(spark, "quarantine-stream")
+    rejected = lambda batch: consumer.quarantined(decode_messages(batch))
+    return _once_per_offset(spark, root, out, rejected, consumer.QUARANTINE).drop("reject_reason")
 
 
 def screened_message_outcomes(spark: SparkSession, root: str,

@@ -28,16 +28,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderguard.config import DEFAULT_RULES, FRAUD, RuleConfig
-from orderguard.functions.codec import alert_payload, decode_messages
+from orderguard.functions.codec import alert_payload, decode_messages, rejection_codes
 from orderguard.functions.numbers import conditional_count, conditional_sum
-from orderguard.operators.keyed import check_constraints, insert_if_absent, new_keys_only
+from orderguard.operators.keyed import check_constraints, first_per_key, insert_if_absent, new_keys_only
 from orderguard.operators.references import check_references
 from orderguard.operators.rules import score_orders
 from orderguard.schemas import ORDER_COLUMNS, ORDERS
 from orderguard.session import checkpoint_root
-from orderguard.sources.tables import AppendOnlyTable
+from orderguard.sources.compaction import CompactedTable
+from orderguard.sources.tables import AppendOnlyTable, column_names
 
-QUARANTINE = "msg_offset bigint, received_at timestamp, payload string, reject_reason string"
+QUARANTINE = ("msg_offset bigint, received_at timestamp, payload string, reject_reason string, "
+              "reasons array<string>")
 ALERTS = ("msg_offset bigint, order_id string, user_id string, amount_text string, "
           "reason string, payload string")
 OUTCOMES = "msg_offset bigint, order_id string, outcome string, status string, alerted boolean"
@@ -64,6 +66,13 @@ def alerts_of(scored: DataFrame) -> DataFrame:
     )
 
 
+def quarantined(decoded: DataFrame) -> DataFrame:
+    """The invalid messages, with what is wrong in words and as fixed codes."""
+    return decoded.where(~F.col("is_valid")).select(
+        "msg_offset", "received_at", "payload", "reject_reason",
+        rejection_codes(F.col("payload")).alias("reasons"))
+
+
 def batch_name(spark: SparkSession, batch_id: int) -> str:
     """The name a micro-batch's rows are stored under.
 
@@ -87,10 +96,11 @@ def spread(batch: DataFrame) -> DataFrame:
     return batch.repartition(cores) if batch.rdd.getNumPartitions() < cores else batch
 
 
-def unseen_messages(batch: DataFrame, seen_offsets: DataFrame) -> DataFrame:
+def unseen_messages(batch: DataFrame, seen_offsets: DataFrame, arrival: str = "msg_offset") -> DataFrame:
     """Messages of a batch whose offset no other batch has handled.
 
-    Copies inside the batch are identical rows and go with ``distinct``;
+    Copies inside the batch are identical rows and go with ``distinct``, or,
+    where another column holds the order of arrival, all but the first go;
     copies handled by earlier batches go with an anti join on the offsets
     already recorded (never those of this batch, so a replay sees the same
     rows).  Only recorded offsets inside the batch's own offset range can
@@ -98,7 +108,7 @@ def unseen_messages(batch: DataFrame, seen_offsets: DataFrame) -> DataFrame:
     batches (offsets grow with arrival) are skipped by their statistics.
     The batch's row count bounds its offsets and decides the broadcast.
     """
-    rows = batch.distinct()
+    rows = batch.distinct() if arrival == "msg_offset" else first_per_key(batch, "msg_offset", arrival)
     low, high, n = batch.agg(F.min("msg_offset"), F.max("msg_offset"), F.count(F.lit(1))).first()
     if not n:
         return rows
@@ -116,18 +126,26 @@ class OrderScreening:
     record of handled offsets).  ``send`` is an optional best-effort delivery
     of alert rows, called once per partition; errors are swallowed and a
     replay may deliver twice.
+
+    Messages count in the order of ``arrival``, by default their offset.  For
+    topics whose messages can land out of order, or again with another payload,
+    it names a column of the stream that grows with every landing.  ``carry``
+    lists further columns of the stream to keep in the outcomes.
     """
 
     def __init__(self, spark: SparkSession, out_root: str, store_base_paths: list[str],
                  cfg: RuleConfig = DEFAULT_RULES, outputs: Iterable[str] = OUTPUTS,
-                 send: Callable | None = None):
+                 send: Callable | None = None, arrival: str = "msg_offset", carry: str = ""):
         self.spark = spark
+        self.arrival = arrival
+        self.carry = column_names(carry) if carry else []
+        self.outcome_schema = f"{OUTCOMES}, {carry}" if carry else OUTCOMES
         self.out_root = out_root.rstrip("/")
         self.cfg = cfg
         self.outputs = set(outputs) | {"outcomes"}
         self.send = send
-        self.orders = AppendOnlyTable(spark, ORDERS, store_base_paths, self.path("orders"))
-        self.outcomes = AppendOnlyTable(spark, OUTCOMES, [], self.path("outcomes"))
+        self.orders = CompactedTable(spark, ORDERS, store_base_paths, self.path("orders"))
+        self.outcomes = AppendOnlyTable(spark, self.outcome_schema, [], self.path("outcomes"))
 
     def path(self, name: str) -> str:
         return f"{self.out_root}/{name}"
@@ -138,8 +156,9 @@ class OrderScreening:
     def process(self, batch: DataFrame, batch_id: str) -> None:
         checkpoint_root(self.spark)
         seen = self.outcomes.keys("msg_offset", except_batch=batch_id)
-        fresh = unseen_messages(spread(batch), seen)
-        decoded = decode_messages(fresh).persist()
+        fresh = unseen_messages(spread(batch), seen, self.arrival)
+        extra = [c for c in dict.fromkeys([self.arrival, *self.carry]) if c != "msg_offset"]
+        decoded = decode_messages(fresh, extra).persist()
         try:
             if decoded.count() > 0:  # batches without new messages write nothing
                 self._process(decoded, batch_id)
@@ -148,9 +167,7 @@ class OrderScreening:
 
     def _process(self, decoded: DataFrame, batch_id: str) -> None:
         if "quarantine" in self.outputs:
-            bad = decoded.where(~F.col("is_valid")).select(
-                "msg_offset", "received_at", "payload", "reject_reason")
-            _write_batch(bad, self.path("quarantine"), batch_id)
+            _write_batch(quarantined(decoded), self.path("quarantine"), batch_id)
 
         scored = scored_messages(decoded.where(F.col("is_valid")), self.cfg)
         if "alerts" in self.outputs or self.send is not None:
@@ -169,12 +186,12 @@ class OrderScreening:
 
                 alerts.foreachPartition(deliver)
 
-        candidates = scored.select(*ORDER_COLUMNS, "msg_offset")
+        candidates = scored.select(*ORDER_COLUMNS, *dict.fromkeys(["msg_offset", self.arrival]))
         # Valid messages bound the batch's distinct order ids from above; the
         # count runs on the cached batch without a shuffle.
         n_valid = decoded.where(F.col("is_valid")).count()
         stored_keys = self.orders.keys("order_id", except_batch=batch_id)
-        new_rows = insert_if_absent(candidates, stored_keys, "order_id", "msg_offset",
+        new_rows = insert_if_absent(candidates, stored_keys, "order_id", self.arrival,
                                     batch_key_count=n_valid)
         # The new rows are derived from the orders table they go to.  Writing a
         # table makes Spark recompute cached plans that read it, from a listing
@@ -193,7 +210,7 @@ class OrderScreening:
             _write_batch(savings_of(new_rows), self.path("savings"), batch_id)
         if "orders" in self.outputs:
             self.orders.write_batch(new_rows, batch_id)
-        outcomes = outcomes_of(decoded, scored, new_rows)
+        outcomes = outcomes_of(decoded, scored, new_rows, self.carry)
         self.outcomes.write_batch(outcomes, batch_id)  # last: the batch is now handled
 
 
@@ -209,23 +226,23 @@ def savings_of(stored: DataFrame) -> DataFrame:
     )
 
 
-def outcomes_of(decoded: DataFrame, scored: DataFrame, stored: DataFrame) -> DataFrame:
+def outcomes_of(decoded: DataFrame, scored: DataFrame, stored: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     """The fate of every message: quarantined, stored or duplicate."""
     stored_offsets = stored.select("msg_offset", F.lit(True).alias("_stored"))
-    valid = scored.select("msg_offset", "order_id", "status").join(
+    valid = scored.select("msg_offset", "order_id", "status", *carry).join(
         stored_offsets, "msg_offset", "left")
     valid = valid.select(
         "msg_offset", "order_id",
         F.when(F.col("_stored"), F.lit("stored")).otherwise(F.lit("duplicate")).alias("outcome"),
         "status",
-        (F.col("status") == F.lit(FRAUD)).alias("alerted"),
+        (F.col("status") == F.lit(FRAUD)).alias("alerted"), *carry,
     )
-    quarantined = decoded.where(~F.col("is_valid")).select(
+    invalid = decoded.where(~F.col("is_valid")).select(
         "msg_offset", F.lit(None).cast("string").alias("order_id"),
         F.lit("quarantined").alias("outcome"), F.lit(None).cast("string").alias("status"),
-        F.lit(False).alias("alerted"),
+        F.lit(False).alias("alerted"), *carry,
     )
-    return valid.unionByName(quarantined)
+    return valid.unionByName(invalid)
 
 
 def savings_totals(parts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLE_NAMES = ["order_messages", "shop_orders", "shop_users", "shop_products",
-               "shop_vouchers", "user_feed", "product_feed", "voucher_feed"]
+               "shop_vouchers", "user_feed", "product_feed", "voucher_feed", "landed_messages", "late_vouchers"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

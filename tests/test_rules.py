@@ -130,7 +130,8 @@ def test_trailing_and_quoted_payloads_are_rejected(spark):
     good = message()
     # Payloads corrupted on purpose for this test.
     payloads = [good, good.replace('"', "'"), good + " x", good + "}", good + good, good + "," + good, f"[{good}]", "null",
-                message(created_date="2025-01-01T12:00:00\n"), message(amount="1500\n"), good + "\n"]
+                message(created_date="2025-01-01T12:00:00\n"), message(amount="1500\n"), good + "\n",
+                good + "]", good + "] junk", good + "][", good + ',{"_end":"0"}]', good + ',{"_end":"0"}']
     rows = decode_messages(messages_frame(spark, payloads)).orderBy("msg_offset").collect()
     assert [r.msg_offset for r in rows if r.is_valid] == [0, 10]
     assert all(r.reject_reason for r in rows if not r.is_valid)
@@ -159,3 +160,28 @@ def test_largest_order_line_is_priced(spark):
     top = 2**31 - 1
     lines = spark.createDataFrame([(top, top, "V1"), (top, top, None), (15, 1, "V1")], "base_price int, quantity int, voucher_code string")
     assert [r.priced_amount for r in price_orders(lines).collect()] == [top * top * 9 // 10, top * top, 13]
+
+
+# Messages corrupted on purpose for the test, with the codes that they must get.
+REJECTION_CODES = [
+    (None, ["not_an_object"]), ("", ["not_an_object"]), ("[1, 2]", ["not_an_object"]), (message() + "]", ["not_an_object"]), ("7", ["not_an_object"]),
+    ("{}", [f"{key}:missing" for key in ("order_id", "user_id", "product_id", "quantity", "amount", "voucher_code", "country", "created_date")]),
+    (message(order_id=None, amount=None), ["order_id:null", "amount:null"]),
+    (message(quantity=None, created_date=None), ["quantity:null", "created_date:null"]),
+    (message(quantity="3"), ["quantity:malformed"]), (message(quantity=3.0), ["quantity:malformed"]), (message(quantity=True), ["quantity:malformed"]),
+    (message(quantity=2**31), ["quantity:out_of_range"]), (message(quantity=10**25), ["quantity:out_of_range"]), (message(quantity=-(10**45)), ["quantity:out_of_range"]),
+    (message(amount="Rp 5"), ["amount:malformed"]), (message(amount=1500.0), ["amount:malformed"]), (message(amount="x" * 60), ["amount:malformed"]),
+    (message(amount="Rp.9,999,999,999"), ["amount:out_of_range"]), (message(amount=10**25), ["amount:out_of_range"]),
+    (message(created_date="2025-02-30"), ["created_date:malformed"]), (message(created_date=""), ["created_date:malformed"]),
+    (message(user_id="U" * 51, voucher_code="V" * 51, country=MISSING), ["user_id:too_long", "voucher_code:too_long", "country:missing"]),
+    (message(order_id="1" * 51, quantity="x", created_date="x"), ["order_id:too_long", "quantity:malformed", "created_date:malformed"]),
+]
+
+
+def test_rejection_codes(spark):
+    from orderguard.functions.codec import rejection_codes
+
+    decoded = decode_messages(messages_frame(spark, [payload for payload, _ in REJECTION_CODES] + [message(), message(user_id=None, amount="Rp.5")]))
+    rows = decoded.select("msg_offset", "is_valid", rejection_codes(F.col("payload")).alias("codes")).orderBy("msg_offset").collect()
+    assert [r.codes for r in rows] == [codes for _, codes in REJECTION_CODES] + [[], []]
+    assert [r.is_valid for r in rows] == [False] * len(REJECTION_CODES) + [True, True]

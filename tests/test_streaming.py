@@ -6,6 +6,7 @@ from helpers import message, messages_frame
 
 from orderguard.functions.codec import decode_messages
 from orderguard.operators.rules import score_orders
+from orderguard.plans import streams
 from orderguard.schemas import ORDER_COLUMNS, ORDERS
 from orderguard.session import work_dir
 from orderguard.sources.messages import read_order_stream
@@ -138,3 +139,24 @@ def test_topic_positions_are_unique_across_partitions(spark):
     assert len({r.pos for r in got}) == len(rows)
     assert df.where("partition = 0").select(
         topic_position(F.col("partition"), F.col("offset"))).collect()[3][0] == 3
+
+
+def test_first_landing_counts_in_any_grouping_of_files(spark):
+    """Offset 5 lands twice with other payloads, and old messages land after newer ones."""
+    root = work_dir(spark, "test-landing")
+    spark.createDataFrame([("S", "U1", "P1", 1, 10, None, "ID", None, "genuine")], ORDERS).write.parquet(f"{root}/store")
+    landings = [  # (landing_id, offset, payload); two rows are a file
+        (0, 9, message(order_id="A")), (1, 5, message(order_id="B", country="SG")),
+        (2, 5, message(order_id="C")), (3, 2, message(order_id="A", country="SG")),
+        (4, 1, "{made up junk"), (5, 7, message(order_id="C")),
+        (6, 9, message(order_id="A")), (7, 0, message(order_id="S"))]
+    expected = {(9, "stored", "genuine", 0), (5, "stored", "frauds", 1), (2, "duplicate", "frauds", 3), (1, "quarantined", None, 4),
+                (7, "stored", "genuine", 5), (0, "duplicate", "genuine", 7)}
+    schema = "landing_id bigint, msg_offset bigint, payload string, received_at timestamp"
+    for name, groups in {"alone": [[0, 1], [2, 3], [4, 5], [6, 7]], "together": [[0, 1, 2, 3, 4, 5, 6, 7]], "stopped": [[0, 1, 2], [3, 4, 5, 6, 7]]}.items():
+        for k, group in enumerate(groups):
+            _land(spark, f"{root}/{name}", f"f{k}", spark.createDataFrame([(*landings[i], None) for i in group], schema))
+            job = consumer.OrderScreening(spark, f"{root}/{name}-out", [f"{root}/store"], arrival="landing_id", carry="landing_id bigint")
+            streams.screen_stream(spark.readStream.schema(schema).parquet(f"{root}/{name}/*"), job, f"{root}/{name}-checkpoint", merge=name == "alone")
+        assert {(r.msg_offset, r.outcome, r.status, r.landing_id) for r in job.outcomes.read().collect()} == expected, name
+        assert sorted(r.order_id for r in job.orders.read().collect()) == ["A", "B", "C", "S"]
