@@ -69,6 +69,7 @@ TABLES = {
     "shop_users": USERS,
     "shop_products": PRODUCTS,
     "shop_vouchers": VOUCHERS,
+    "late_vouchers": VOUCHERS,
     "shop_orders": ORDERS,
     "order_messages": MESSAGES,
     "user_feed": USER_FEED,
