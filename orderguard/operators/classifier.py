@@ -1,53 +1,47 @@
 """A learned fraud score, trained on reviewed orders with Spark ML.
 
 The rules give a yes/no verdict; manual review then corrects some statuses.
-This model learns a probability of fraud from the reviewed orders' features
-(the rule inputs, not the rule outcome) and scores new orders with it.
-Training and scoring are distributed Spark ML jobs; nothing is collected.
+A forest of decision trees learns a probability of fraud from the reviewed orders'
+own values.  It sees neither the rules' outcomes nor their limits, so it can find
+other ones.  Training and scoring are distributed Spark ML jobs.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from dataclasses import dataclass
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderguard.config import DEFAULT_RULES, FRAUD, GENUINE, RuleConfig
-from orderguard.operators.rules import is_night, rule_foreign_location
+from orderguard.config import FRAUD, GENUINE
+
+FEATURES = ["amount_value", "quantity_value", "hour", "country_rank", "has_voucher"]
+#: Countries are told apart up to this rank by number of orders; rarer ones count as one.
+RANKED_COUNTRIES = 100
 
-FEATURES = ["log_amount", "log_quantity", "night", "foreign", "has_voucher",
-            "big_quantity", "big_amount", "night_big_quantity", "night_big_amount",
-            "small_amount_voucher"]
 
+@dataclass(frozen=True)
+class FraudModel:
+    """The trained forest, and the countries of its training orders, most frequent first."""
 
-def _as_num(flag):
-    return F.coalesce(flag, F.lit(False)).cast("double")
+    forest: RandomForestClassificationModel
+    countries: list[str]
 
 
-def order_features(orders: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+def order_features(orders: DataFrame, countries: list[str]) -> DataFrame:
     """Numeric features of orders with quantity, amount, voucher_code, country
-    and a wall-clock ``created_date``."""
-    hour = F.hour("created_date")
-    night = is_night(hour, cfg)
-    voucher = F.coalesce(F.col("voucher_code"), F.lit("")) != ""
-    big_q = F.col("quantity") > cfg.quantity_limit
-    big_a = F.col("amount") > cfg.amount_limit
-    return (
-        orders.withColumn("log_amount", F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0))))
-        .withColumn("log_quantity", F.log1p(F.greatest(F.col("quantity").cast("double"), F.lit(0.0))))
-        .withColumn("night", _as_num(night))
-        .withColumn("foreign", _as_num(rule_foreign_location(F.col("country"), cfg)))
-        .withColumn("has_voucher", _as_num(voucher))
-        .withColumn("big_quantity", _as_num(big_q))
-        .withColumn("big_amount", _as_num(big_a))
-        .withColumn("night_big_quantity", _as_num(night & big_q))
-        .withColumn("night_big_amount", _as_num(night & big_a))
-        .withColumn("small_amount_voucher",
-                    _as_num(voucher & (F.col("amount") < cfg.voucher_min_amount)))
-    )
+    and a wall-clock ``created_date``; a missing country counts as one of its own."""
+    place = F.array_position(F.lit(countries), F.coalesce("country", F.lit("")))
+    return orders.withColumns({
+        "amount_value": F.col("amount").cast("double"),
+        "quantity_value": F.col("quantity").cast("double"),
+        "hour": F.hour("created_date").cast("double"),
+        "country_rank": F.when(place > 0, place).otherwise(RANKED_COUNTRIES + 1).cast("double"),
+        "has_voucher": (F.coalesce("voucher_code", F.lit("")) != "").cast("double"),
+    })
 
 
 def reviewed_orders(orders: DataFrame) -> DataFrame:
@@ -59,21 +53,20 @@ def reviewed_orders(orders: DataFrame) -> DataFrame:
     ).withColumn("label", (F.col("status") == F.lit(FRAUD)).cast("double"))
 
 
-def train_fraud_model(reviewed: DataFrame, max_iter: int = 50,
-                      reg: float = 0.001) -> PipelineModel:
-    """Fit a logistic regression on reviewed orders (see :func:`reviewed_orders`)."""
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                           regParam=reg),
-    ])
-    return pipeline.fit(order_features(reviewed))
+def train_fraud_model(reviewed: DataFrame, trees: int = 20, depth: int = 8) -> FraudModel:
+    """Fit a forest on reviewed orders (see :func:`reviewed_orders`)."""
+    common = (reviewed.groupBy(F.coalesce("country", F.lit("")).alias("country")).count()
+              .orderBy(F.desc("count"), "country").limit(RANKED_COUNTRIES).collect())
+    countries = [r.country for r in common]
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(order_features(reviewed, countries))
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, maxBins=256,
+                                    featureSubsetStrategy="all", subsamplingRate=0.7, seed=1)
+    return FraudModel(forest.fit(rows.select("features", "label")), countries)
 
 
-def score_with_model(model: PipelineModel, orders: DataFrame) -> DataFrame:
+def score_with_model(model: FraudModel, orders: DataFrame) -> DataFrame:
     """Add ``fraud_score`` (probability of fraud) and ``predicted_status``."""
-    scored = model.transform(order_features(orders))
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(order_features(orders, model.countries))
     p = vector_to_array(F.col("probability"))[1]
-    return scored.withColumn("fraud_score", p).withColumn(
-        "predicted_status", F.when(p >= 0.5, F.lit(FRAUD)).otherwise(F.lit(GENUINE)))
+    scored = model.forest.transform(rows).withColumn("fraud_score", p).drop("features", "rawPrediction", "probability", "prediction", *FEATURES)
+    return scored.withColumn("predicted_status", F.when(F.col("fraud_score") >= 0.5, F.lit(FRAUD)).otherwise(F.lit(GENUINE)))

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from orderguard.config import FRAUD
 from orderguard.functions.numbers import conditional_count, conditional_sum, percentage
+from orderguard.functions.times import day_bounds
 from orderguard.operators import aggregates as agg
 from orderguard.operators import marts, reports
+from orderguard.operators.classifier import reviewed_orders, score_with_model, train_fraud_model
+from orderguard.operators.evaluation import count_changes, detection_quality
 from orderguard.operators.rules import score_orders
 from orderguard.plans.inputs import (
-    staged_orders, staged_products, staged_users, tables,
+    LOAD_DAY, staged_orders, staged_products, staged_users, tables,
 )
 from orderguard.session import ensure_utc, run_concurrently, work_dir
 from orderguard.sources import warehouse as wh
@@ -84,11 +87,11 @@ def fraud_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fraud_by_user(spark: SparkSession, root: str) -> DataFrame:
-    return marts.mart_fraud_analysis(_fact(spark, root), staged_users(spark, root))
+    return marts.mart_fraud_analysis(staged_orders(spark, root), staged_users(spark, root))
 
 
 def fact_with_users(spark: SparkSession, root: str) -> DataFrame:
-    return marts.orders_with_users(_fact(spark, root), staged_users(spark, root))
+    return marts.orders_with_users(staged_orders(spark, root), staged_users(spark, root))
 
 
 def build_models(spark: SparkSession, warehouse_root: str, out_root: str) -> DataFrame:
@@ -153,6 +156,59 @@ def built_model_counts(spark: SparkSession, root: str) -> DataFrame:
                                  "model_name string, row_count bigint")
 
 
+def rebuild_changes(spark: SparkSession, root: str, day: str = LOAD_DAY) -> DataFrame:
+    """What changes in each model when a day's orders are loaded, and when nothing is.
+
+    The models are built without the day, with it, and once more.  Staging models are views
+    of the warehouse, so their rows are kept as each build left them.
+    """
+    ensure_utc(spark)
+    warehouse_root, out = work_dir(spark, "warehouse"), work_dir(spark, "rebuilt-models")
+    orders, target = tables(spark, root, "shop_orders"), wh.warehouse_path(warehouse_root, "orders")
+    start, end = day_bounds(day)
+    wh.backfill(orders.where((F.col("created_date") < start) | (F.col("created_date") >= end)), target)
+    for name in ("users", "products"):
+        wh.backfill(tables(spark, root, f"shop_{name}"), wh.warehouse_path(warehouse_root, name))
+    for build in range(3):
+        if build == 1:
+            wh.overwrite_day(orders, target, day)
+        build_models(spark, warehouse_root, f"{out}/{build}")
+        run_concurrently({name: (lambda name=name: spark.table(name).write.parquet(f"{out}/{build}/{name}"))
+                          for name in MODEL_NAMES if name.startswith("stg_")})
+    read = lambda build, name: spark.read.parquet(f"{out}/{build}/{name}")
+    changes = run_concurrently({name: (lambda name=name: (
+        name, read(2, name).count(), count_changes(read(0, name), read(1, name)), count_changes(read(1, name), read(2, name)))) for name in MODEL_NAMES})
+    return spark.createDataFrame(list(changes.values()), "model_name string, row_count bigint, load_changes bigint, rerun_changes bigint")
+
+
+def ranked_fraud_users(spark: SparkSession, root: str) -> DataFrame:
+    """The user fraud mart with its positions: most attempts first, then by name and e-mail."""
+    mart = fraud_by_user(spark, root)
+    order = [F.desc("total_fraud_attempts"), F.asc_nulls_first("user_name"), F.asc_nulls_first("email")]
+    return agg.with_positions(mart, order).select("position", *mart.columns)
+
+
+def score_quality(spark: SparkSession, root: str, first_held_out: str = "2026-03-01") -> DataFrame:
+    """The learned fraud score on later orders than it learned from, beside the rules.
+
+    Both are held against the reviewed status.  The score and flag of every held-out order
+    are written below the work folder.
+    """
+    reviewed = reviewed_orders(tables(spark, root, "shop_orders")).withColumn("is_fraud", F.col("label") == 1)
+    start, _ = day_bounds(first_held_out)
+    model = train_fraud_model(reviewed.where(F.col("created_date") < start))
+    held_out = reviewed.where(F.col("created_date") >= start)
+    path = f"{work_dir(spark, 'score-quality')}/held_out"
+    by_rules = (F.size("reasons") > 0).alias("rules_flagged")
+    (score_with_model(model, score_orders(held_out)).select("order_id", "is_fraud", F.col("fraud_score").alias("score"),
+                                                            (F.col("predicted_status") == FRAUD).alias("flagged"), by_rules)
+     .write.parquet(path))
+    scored = spark.read.parquet(path)
+    rules = scored.select("is_fraud", F.col("rules_flagged").cast("double").alias("score"), F.col("rules_flagged").alias("flagged"))
+    of_rules = detection_quality(rules).first()
+    return detection_quality(scored).withColumns({f"rules_{c}": F.lit(of_rules[c]).cast("double") for c in ("precision", "recall", "auc")})
+
+
 # --- reports over the staged orders ---------------------------------------
 
 def fraud_amount_by_country(spark: SparkSession, root: str) -> DataFrame:

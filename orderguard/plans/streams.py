@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderguard.functions.codec import decode_messages
+from orderguard.functions.codec import decode_messages, encode_orders
 from orderguard.operators.classifier import reviewed_orders, score_with_model, train_fraud_model
 from orderguard.operators.rules import score_orders
 from orderguard.plans.inputs import tables
 from orderguard.plans.screening import DECODED_MESSAGES_CTE, STORED_MESSAGE_BATCH_SQL
 from orderguard.schemas import MESSAGES, ORDER_COLUMNS
 from orderguard.session import work_dir
-from orderguard.sources.messages import read_order_stream
+from orderguard.sources.messages import land_orders, publish_orders, read_order_stream
 from orderguard.sources.tables import column_names, read_table, table_path
 from orderguard.streaming import consumer
 
@@ -131,6 +131,40 @@ def _read_output(spark: SparkSession, job: consumer.OrderScreening, name: str,
     return spark.read.schema(f"{schema}, batch string").parquet(job.path(name)).drop("batch")
 
 
+def publish_and_screen(orders: DataFrame, out: str, fmt: str, options: dict[str, str]) -> consumer.OrderScreening:
+    """Publish orders to a topic and screen all its messages into an empty store below ``out``.
+
+    The topic is named by a format and options: ``kafka`` with its servers, or a file format
+    with the ``path`` of the folder where messages land.
+    """
+    spark = orders.sparkSession
+    messages, options = encode_orders(orders), dict(options)
+    path = options.pop("path", None)
+    if fmt == "kafka":
+        publish_orders(messages, fmt, options)
+    else:
+        land_orders(messages, path, fmt, options)
+    job = consumer.OrderScreening(spark, f"{out}/tables", [])
+    screen_stream(read_order_stream(spark, fmt, options, path), job, f"{out}/checkpoint")
+    return job
+
+
+def replayed_orders(spark: SparkSession, root: str) -> DataFrame:
+    """All stored orders published anew and screened: what the current rules say of history."""
+    out = work_dir(spark, "replay")
+    job = publish_and_screen(tables(spark, root, "shop_orders"), out, "parquet", {"path": f"{out}/topic"})
+    return replay_outcomes(spark, job)
+
+
+def replay_outcomes(spark: SparkSession, job: consumer.OrderScreening) -> DataFrame:
+    """One row per published order: the outcome of its first message."""
+    ids = _read_output(spark, job, "quarantine", consumer.QUARANTINE).select(
+        "msg_offset", F.from_json("payload", "order_id string")["order_id"].alias("rejected_id"))
+    first = F.min_by(F.struct("outcome", "status", "alerted"), "msg_offset")
+    return (job.outcomes.read().join(ids, "msg_offset", "left").groupBy(F.coalesce("order_id", "rejected_id").alias("order_id"))
+            .agg(first.alias("first")).select("order_id", "first.*"))
+
+
 def stored_stream_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Orders the stream appended to the orders table, one per new order id."""
     out = out or work_dir(spark, "store-stream")

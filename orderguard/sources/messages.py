@@ -10,6 +10,8 @@ from orderguard.schemas import MESSAGES
 ORDER_TOPIC = "orders"
 # Messages per micro-batch from the topic (see read_order_stream).
 MAX_MESSAGES_PER_BATCH = 1_000_000
+# Bytes of landed files per micro-batch; files beyond them wait for the next one.
+MAX_BYTES_PER_BATCH = 16 << 30
 
 
 def read_order_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -86,6 +88,8 @@ def read_order_stream(spark: SparkSession, fmt: str = "kafka", options: dict | N
     if _is_file(spark, folder):
         folder, name = folder.rsplit("/", 1)
         opts.setdefault("pathGlobFilter", name)
+    if "maxFilesPerTrigger" not in opts:
+        opts.setdefault("maxBytesPerTrigger", str(MAX_BYTES_PER_BATCH))
     reader = spark.readStream.schema(MESSAGES).options(**opts)
     return reader.format(fmt).load(folder)
 
@@ -119,3 +123,16 @@ def publish_orders(messages: DataFrame, fmt: str = "kafka", options: dict | None
     if path is None:
         raise ValueError("a file sink needs a path")
     messages.select("value").write.mode("append").options(**opts).format(fmt).save(path)
+
+
+def land_orders(messages: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Append encoded orders to a topic of landed files, which :func:`read_order_stream` reads.
+
+    Offsets go on from the largest one that has landed.  One publisher at a time.
+    """
+    spark = messages.sparkSession
+    spark.createDataFrame([], MESSAGES).write.mode("ignore").format(fmt).save(path)
+    last = spark.read.schema(MESSAGES).format(fmt).load(path).agg(F.coalesce(F.max("msg_offset"), F.lit(-1))).first()[0]
+    (messages.select((F.monotonically_increasing_id() + F.lit(last + 1)).alias("msg_offset"), F.current_timestamp().alias("received_at"),
+                     F.col("value").alias("payload"))
+     .write.mode("append").format(fmt).options(**(options or {})).save(path))

@@ -43,6 +43,8 @@ CASES = [
     (warehouse_jobs.daily_load_counts, warehouse_jobs.DAILY_LOAD_COUNTS_SQL),
     (warehouse_jobs.backfilled_orders, warehouse_jobs.BACKFILLED_ORDERS_SQL),
     (warehouse_jobs.operational_orders, warehouse_jobs.OPERATIONAL_ORDERS_SQL),
+    (warehouse_jobs.loaded_database, warehouse_jobs.LOADED_DATABASE_SQL),
+    (warehouse_jobs.vouchers_after_late_entries, warehouse_jobs.VOUCHERS_AFTER_LATE_ENTRIES_SQL),
     (messaging.encoded_orders, messaging.ENCODED_ORDERS_SQL),
     (screening.foreign_location_flags, screening.FOREIGN_LOCATION_FLAGS_SQL),
     (screening.night_quantity_flags, screening.NIGHT_QUANTITY_FLAGS_SQL),
