@@ -20,6 +20,8 @@ Step 3 makes the join exact: minimum hashes only decide where a link is found.
 
 from __future__ import annotations
 
+import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +38,8 @@ BANDS, BAND_ROWS = 16, 3
 BLOCK_DOCS = 2048
 #: Weighs merging a list against probing it when lists are divided into short and long.
 PROBE_COST = 0.1
+#: Shingles that one task of the pass over all postings holds, about.
+BUCKET_SHINGLES = 4_000_000
 _SEVERAL = 0xFFFF
 
 _keys = np.random.default_rng(7).integers(1, 1 << 63, BANDS * BAND_ROWS + 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -185,8 +189,9 @@ def _postings(n_buckets: int):
                 keep[at] = True
                 shingles, owners = shingles[keep], owners[keep]
                 cuts = np.concatenate(([0], np.searchsorted(shingles, edges), [len(shingles)]))
-                rows = [(-1, _pack(credit), b"", _pack(ids.view(np.uint64)), b"")]
-                head = rows[0][3], _pack(families.view(np.uint64) ^ ids.view(np.uint64))
+                head = _pack(ids.view(np.uint64)), _pack(families.view(np.uint64) ^ ids.view(np.uint64))
+                # Credits settled here pass through a bucket below 0, another one for each slice.
+                rows = [(-1 - zlib.crc32(head[0]) % n_buckets, _pack(credit), b"", *head)]
                 for b in range(n_buckets):
                     s = slice(cuts[b], cuts[b + 1])
                     if s.start < s.stop:
@@ -199,31 +204,38 @@ def _postings(n_buckets: int):
 
 
 def _credits(key: tuple, table: pa.Table) -> pa.Table:
-    """Per document, by how much its shingles shared between families outweigh the others of the bucket."""
+    """Per slice, by how much each document's shingles shared between families outweigh its others in the bucket."""
     blobs = [[x for x in c.to_pylist()] for c in table.select(["keys", "owners", "ids", "families"]).columns]
     if key[0].as_py() < 0:
-        ids, credit = (np.concatenate([_unpack(x) for x in blobs[k]]).view(np.int64) for k in (2, 0))
+        credits = blobs[0]
     else:
-        keys, docs, families = [], [], []
-        for k, o, i, f in zip(*blobs):
-            o = _unpack(o).astype(np.int64)
+        keys = [np.cumsum(_unpack(k)) for k in blobs[0]]
+        owners, families = [], []
+        for o, i, f in zip(*blobs[1:]):
             i = _unpack(i)
             f = np.append((_unpack(f) ^ i).view(np.int64), -1)
-            i = np.append(i.view(np.int64), -1)
-            o[o == _SEVERAL] = len(i) - 1
-            keys.append(np.cumsum(_unpack(k)))
-            docs.append(i[o])
+            o = _unpack(o).astype(np.int64)
+            o[o == _SEVERAL] = len(i)
+            owners.append(o)
             families.append(f[o])
-        keys, docs, families = (np.concatenate(x) for x in (keys, docs, families))
-        order = np.argsort(keys)
-        docs, families = docs[order], families[order]
-        marks = families == -1
-        _, several = _runs_of_several(keys[order], families)
-        alone = np.flatnonzero(marks)
-        several[alone] = True
-        ids, inverse = np.unique(docs[~marks], return_inverse=True)
-        credit = np.bincount(inverse, np.where(several[~marks], 1, -1), len(ids)).astype(np.int64)
-    keep = credit > 0
+        every, family = np.concatenate(keys), np.concatenate(families)
+        order = np.argsort(every)
+        shared = np.empty(len(every), bool)
+        shared[order] = _runs_of_several(every[order], family[order])[1]
+        worth = np.split(np.where(shared, 1, -1), np.cumsum([len(o) for o in owners])[:-1])
+        credits = [_pack(np.bincount(o, w).astype(np.int64)) for o, w in zip(owners, worth)]
+    return pa.table({"slice": pa.array([hashlib.blake2b(i, digest_size=16).digest() for i in blobs[2]], pa.binary()),
+                     "ids": pa.array(blobs[2], pa.binary()), "credit": pa.array(credits, pa.binary())})
+
+
+def _credits_of_slice(table: pa.Table) -> pa.Table:
+    """The documents of a slice whose shared shingles outweigh the others over all buckets."""
+    ids = _unpack(table["ids"][0].as_py()).view(np.int64)
+    credit = np.zeros(len(ids) + 1, np.int64)
+    for packed in table["credit"].to_pylist():
+        part = _unpack(packed).view(np.int64)
+        credit[:len(part)] += part
+    keep = np.flatnonzero(credit[:-1] > 0)
     return pa.table({"id": pa.array(ids[keep], pa.int64()), "credit": pa.array(credit[keep], pa.int64())})
 
 
@@ -249,21 +261,29 @@ def shingle_components(docs: DataFrame, id_column: str = "doc_id", text_column:
                                                       ["print1", "print2", "n_shingles"])
               .where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct().checkpoint())
 
+    # Copies of one text hang on its first document, and only that one is compared with others.
+    # An id with several texts may hang on several documents; its links stay in the graph.
+    hung = (copies.groupBy("a").agg(F.min("b").alias("b"), F.max("b").alias("last")).where("b = last")
+            .join(classes.select(F.col("first").alias("a")), "a", "left_anti").select(F.col("a").alias("id"), F.col("b").alias("leader")).checkpoint())
+    others = copies.join(hung.select(F.col("id").alias("a")), "a", "left_anti").checkpoint()
+
     banded = classes.select(F.col("first").alias("id"), F.explode("bands").alias("band"))
     leaders = banded.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     near = (banded.join(leaders.drop("last"), "band").where("id > leader")
             .select(F.col("id").alias("a"), F.col("leader").alias("b")))
-    families = connected_components(copies.unionByName(near)).checkpoint()
-    copied = copies.select(F.col("a").alias("id")).distinct()
-    labels = families.join(copied.withColumn("copied", F.lit(True)), "id", "left").checkpoint()
+    families = connected_components(others.unionByName(near))
+    copied = copies.select(F.col("a").alias("id")).distinct().withColumn("copied", F.lit(True))
+    labels = families.join(copied, "id", "full_outer").checkpoint()
     members = labels.where("copied is null").select("id", F.col("component").cast("string").alias("grp"))
     links = _search_groups(known, members)
 
-    n_buckets = partitions(spark)
+    n_shingles = signatures.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    n_buckets = max(partitions(spark), -(-n_shingles // BUCKET_SHINGLES))
     credits = (known.join(sized(labels), "id", "left").where("copied is null")
                .select("id", "text", F.coalesce("component", "id").alias("family"))
                .mapInArrow(_postings(n_buckets), "bucket int, keys binary, owners binary, ids binary, families binary")
-               .groupBy("bucket").applyInArrow(_credits, "id long, credit long")
+               .groupBy("bucket").applyInArrow(_credits, "slice binary, ids binary, credit binary")
+               .groupBy("slice").applyInArrow(_credits_of_slice, "id long, credit long")
                .groupBy("id").agg(F.sum("credit").alias("credit")))
     sizes = signatures.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
     across = (credits.join(sizes, "id").where("10 * credit >= 6 * n_shingles")
@@ -272,6 +292,6 @@ def shingle_components(docs: DataFrame, id_column: str = "doc_id", text_column:
               .select("id", F.concat(F.lit("size "), F.col("class")).alias("grp")))
     links = links.unionByName(_search_groups(known, across))
 
-    components = connected_components(copies.unionByName(links))
-    return (signatures.join(components, "id", "left")
-            .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id")))
+    components = connected_components(others.unionByName(links)).withColumnRenamed("id", "leader")
+    return (signatures.join(hung, "id", "left").withColumn("leader", F.coalesce("leader", "id")).join(components, "leader", "left")
+            .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "leader").alias("component_id")))
