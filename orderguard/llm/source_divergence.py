@@ -37,7 +37,7 @@ _FILLER = " "
 def terms_of(text: Column) -> Column:
     """The runs of letters in a text: A to Z, as a to z, and everything outside ASCII."""
     plain = F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, _UPPER, _LOWER)).otherwise(F.lower(text))
-    return F.regexp_extract_all(plain, F.lit(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"), F.lit(0))
+    return F.regexp_extract_all(plain, F.lit(r"[a-z\x80-\x{10FFFF}]+"), F.lit(0))
 
 
 def _count_language(docs: DataFrame, least_docs: int, path: str) -> None:
