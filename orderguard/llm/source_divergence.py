@@ -36,8 +36,8 @@ _FILLER = " "
 
 def terms_of(text: Column) -> Column:
     """The runs of letters in a text: A to Z, as a to z, and everything outside ASCII."""
-    plain = F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, _UPPER, _LOWER)).otherwise(F.lower(text))
-    return F.regexp_extract_all(plain, F.lit(r"[a-z\x80-\x{10FFFF}]+"), F.lit(0))
+    plain = F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+    return F.regexp_extract_all(plain, F.lit(r"[a-z\x80-\x{10FFFF}]++"), F.lit(0))
 
 
 def _count_language(docs: DataFrame, least_docs: int, path: str) -> None:
@@ -142,9 +142,9 @@ def audit_sources(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms: int
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
     pairs = pairs.select("lang", "value", both.alias("sides")).select("lang", "sides.*", "value").withColumn("rank", rank)
 
-    whole = (counts.groupBy("lang", "term").agg(F.sum("count").alias("count")).join(vocabulary, "lang")
-             .select("lang", "term", _probability(F.col("count"), F.col("lang_total"), F.col("last") + 1).alias("q")))
-    telling = (used.join(whole, ["lang", "term"]).where("p > q")
+    whole = (counts.groupBy("lang", "place").agg(F.sum("count").alias("count")).join(vocabulary, "lang")
+             .select("lang", "place", _probability(F.col("count"), F.col("lang_total"), F.col("last") + 1).alias("q")))
+    telling = (used.join(whole, ["lang", "place"]).where("p > q")
                .select("lang", "source", F.col("term").alias("item"), _difference(F.col("p"), F.col("q")).alias("value"))
                .withColumn("rank", rank).where(F.col("rank") <= top_terms))
     columns = lambda part, name: part.select("lang", "source", F.lit(name).alias("part"), "item", "value", "rank")
