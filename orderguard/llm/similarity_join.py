@@ -40,6 +40,8 @@ BLOCK_DOCS = 2048
 PROBE_COST = 0.1
 #: Shingles that one task of the pass over all postings holds, about.
 BUCKET_SHINGLES = 4_000_000
+#: Bytes of text whose signatures are made at once.
+SIGNED_BYTES = 2 << 20
 _SEVERAL = 0xFFFF
 
 _keys = np.random.default_rng(7).integers(1, 1 << 63, BANDS * BAND_ROWS + 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -51,7 +53,7 @@ def _starts(owners: np.ndarray) -> np.ndarray:
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in batch_slices(batch, "text"):
+        for part in batch_slices(batch, "text", SIGNED_BYTES):
             owners, shingles = shingle_sets(part.column("text"))
             at = _starts(owners)
             rows = owners[at]

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 
-_SEGMENT = 1 << 22
+_SEGMENT = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(5)
 _VALUES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
