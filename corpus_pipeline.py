@@ -20,8 +20,9 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the corpus has labels for; texts without letters go."""
-    judged = language_id.identify_language(docs, language_id.fit_language_model(docs))
-    return judged.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    packed = docs.select(F.struct("*").alias("document"), "text")
+    judged = language_id.identify_language(packed, language_id.fit_language_model(docs))
+    return judged.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,10 +46,11 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def with_secrets_masked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by a mark and n_chars counted anew."""
     ratios = secret_scan.fit_character_models(secret_scan.labelled_samples(docs))
-    masked = secret_scan.find_secrets(docs.select(*docs.columns), ratios)
-    masked = masked.withColumn("text", secret_scan.without_secrets(F.col("text"), F.col("secrets")))
-    changed = F.when(F.size("secrets") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", changed).select(docs.columns)
+    found = secret_scan.find_secrets(docs.select(F.struct("*").alias("document"), "text"), ratios)
+    masked = found.withColumn("text", secret_scan.without_secrets(F.col("text"), F.col("secrets")))
+    n_chars = F.when(F.size("secrets") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("document.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": n_chars}
+    return masked.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
