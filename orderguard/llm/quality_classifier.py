@@ -35,7 +35,8 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(row, features) of every passage; an empty or null text has one passage of zeros.
 
     Features are how often each pair of neighbouring kinds of bytes occurs, how many
-    words repeat one of the same text, and how long words are.
+    words repeat one of the same text, and how long words are.  They depend on nothing
+    but the text itself.
     """
     data, offsets = text_bytes(texts)
     length = np.diff(offsets)
@@ -46,15 +47,18 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(np.append(begins, offsets[-1]))
     at = np.repeat(np.arange(len(owners)), counts)
     kinds = _KIND[data]
-    pairs = kinds * _KINDS
-    pairs[:-1] += kinds[1:]
+    pairs = kinds[:-1] * _KINDS + kinds[1:]
+    inside = np.ones(len(data), bool)
+    inside[offsets[1:][length > 0] - 1] = False
+    inside = inside[:-1]
     features = np.zeros((len(owners), FEATURES), np.float32)
-    features[:, :-2] = np.bincount(at * _KINDS ** 2 + pairs, minlength=len(owners) * _KINDS ** 2).reshape(len(owners), -1)
+    features[:, :-2] = np.bincount(at[:-1][inside] * _KINDS ** 2 + pairs[inside], minlength=len(owners) * _KINDS ** 2).reshape(len(owners), -1)
     features[:, :-2] /= np.maximum(1, counts)[:, None]
     rows, words = hash_words(data, offsets)
-    if len(words) > 2:
+    whole = np.flatnonzero(rows[:-2] == rows[2:])
+    if len(words):
         # Three-word runs that the same text has elsewhere.
-        runs = words[:-2] * np.uint64(3) + words[1:-1] * np.uint64(5) + words[2:] * np.uint64(7) + rows[:-2].astype(np.uint64)
+        runs = words[whole] * np.uint64(3) + words[whole + 1] * np.uint64(5) + words[whole + 2] * np.uint64(7) + rows[whole].astype(np.uint64)
         order = np.argsort(runs)
         same = runs[order][1:] == runs[order][:-1]
         repeated = np.zeros(len(runs), bool)
@@ -65,7 +69,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         nth = np.arange(len(rows)) - (np.cumsum(n_words) - n_words)[rows]
         passage = first[rows] + nth * passages[rows] // n_words[rows]
         total = np.bincount(passage, minlength=len(owners))
-        features[:, -2] = np.bincount(passage[:-2], repeated, len(owners)) / np.maximum(1, total)
+        features[:, -2] = np.bincount(passage[whole], repeated, len(owners)) / np.maximum(1, total)
         features[:, -1] = total / np.maximum(1, counts)
     return owners, np.sqrt(features)
 
@@ -137,7 +141,7 @@ def fit_quality_model(labelled: DataFrame, label_column: str = "quality", text_c
                 bags += [[x.tobytes()] for x in np.split(features, np.flatnonzero(np.diff(owners)) + 1)]
             yield pa.array(bags, pa.list_(pa.binary()))
 
-    sample = (labelled.where(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sample = (labelled.where(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1 << 60)) < int(share * (1 << 60)))
               .select("label", encode("text").alias("bag")).toPandas())
     if sample.label.nunique() < 2:
         return None
