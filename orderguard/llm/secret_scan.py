@@ -10,6 +10,7 @@ functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +31,26 @@ SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
 _BLOCK = 1000
 
 
-def _starts(lengths: Column) -> Column:
-    """Running totals before each element.
+def _blocks(values: Column) -> Column:
+    """An array in pieces of ``_BLOCK`` elements, which keeps work on many thousand elements cheap."""
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.floor((F.size(values) - 1) / _BLOCK), F.lit(0)).cast("int")),
+                       lambda b: F.slice(values, b * _BLOCK + 1, _BLOCK))
 
-    Totals are built in blocks, which keeps arrays of many thousand elements cheap.
-    """
+
+def _before(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each element, all elements before it combined, starting from 0."""
     zero = F.lit(0).cast("long")
-    total = lambda values: F.aggregate(values, zero, lambda s, x: s + x)
-    within = lambda values, base: F.aggregate(
-        values, F.struct(base.alias("next"), F.array().cast("array<bigint>").alias("all")),
-        lambda s, x: F.struct((s["next"] + x).alias("next"), F.concat(s["all"], F.array(s["next"])).alias("all")))["all"]
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / _BLOCK).cast("int")), lambda b: F.slice(lengths, b * _BLOCK + 1, _BLOCK))
-    return let(blocks, lambda parts: F.flatten(F.zip_with(parts, within(F.transform(parts, total), zero), within)))
+    total = lambda part: F.aggregate(part, zero, combine)
+    within = lambda part, base: F.aggregate(
+        part, F.struct(base.alias("next"), F.array().cast("array<bigint>").alias("all")),
+        lambda s, x: F.struct(combine(s["next"], x).alias("next"), F.concat(s["all"], F.array(s["next"])).alias("all")))["all"]
+    return let(_blocks(values), lambda parts: F.flatten(F.zip_with(parts, within(F.transform(parts, total), zero), within)))
+
+
+def _with_reach(spans: Column, counts: Callable[[Column], Column] = lambda span: F.lit(True)) -> Column:
+    """(span, reach) of sorted spans: the furthest end of the earlier spans that count."""
+    ends = F.transform(spans, lambda s: F.when(counts(s), s["end"]).otherwise(F.lit(0).cast("long")))
+    return F.arrays_zip(spans.alias("span"), _before(ends, lambda a, b: F.greatest(a, b)).alias("reach"))
 
 
 def pattern_spans(text: Column, pattern: str, kind: int, least: int = 0) -> Column:
@@ -57,7 +66,7 @@ def pattern_spans(text: Column, pattern: str, kind: int, least: int = 0) -> Colu
     # Text before a match and the match itself, by turns; the text after the last match has no partner.
     pairs = F.filter(F.arrays_zip(between.alias("gap"), sizes.alias("size"), values.alias("value")), lambda p: p["size"].isNotNull())
     spans = let(pairs, lambda found: F.zip_with(
-        found, let(F.transform(found, lambda p: p["gap"] + p["size"]), _starts),
+        found, let(F.transform(found, lambda p: p["gap"] + p["size"]), lambda sizes: _before(sizes, lambda a, b: a + b)),
         lambda p, at: F.struct((at + p["gap"]).alias("start"), F.lit(kind).alias("kind"), (at + p["gap"] + p["size"]).alias("end"), p["value"].alias("value"))))
     spans = F.transform(F.filter(spans, lambda s: s["value"] >= least), lambda s: F.struct(s["start"], s["kind"], s["end"]))
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
@@ -92,7 +101,7 @@ def labelled_samples(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """
     texts = docs.select(F.col(text_column).alias("text")).where("text <> ''")
     share = min(1.0, TRAINING_TEXTS / max(1, texts.count()))
-    texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 60)) < int(share * (1 << 60)))
     secrets = F.concat(F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)), F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)),
                        F.regexp_extract_all("text", F.lit(HEX), F.lit(0)),
                        F.array(F.sha2("text", 256), F.base64(F.unhex(F.sha2("text", 512)))))
@@ -103,6 +112,7 @@ def labelled_samples(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def _random_tokens(text: Column, ratios: list[float], known: Column) -> Column:
+    """Tokens that look random and that no known span contains; known kinds sort before them at equal starts."""
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<float>")
 
     def is_random(token: Column) -> Column:
@@ -113,9 +123,9 @@ def _random_tokens(text: Column, ratios: list[float], known: Column) -> Column:
 
     tokens = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
     found = F.filter(F.arrays_zip(pattern_spans(text, TOKEN, 3).alias("span"), tokens.alias("token")), lambda x: is_random(x["token"]))
-    free = F.filter(F.transform(found, lambda x: x["span"]),
-                    lambda s: ~F.exists(known, lambda k: (k["start"] <= s["start"]) & (s["end"] <= k["end"])))
-    return F.when(F.exists(tokens, is_random), free).otherwise(F.array().cast(SPANS))
+    both = F.array_sort(F.concat(known, F.transform(found, lambda x: x["span"])))
+    free = let(both, lambda spans: F.filter(_with_reach(spans, lambda s: s["kind"] < 3), lambda x: (x["span"]["kind"] == 3) & (x["span"]["end"] > x["reach"])))
+    return F.when(F.exists(tokens, is_random), F.transform(free, lambda x: x["span"])).otherwise(F.array().cast(SPANS))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text") -> DataFrame:
@@ -138,11 +148,15 @@ def describe_spans(spans: Column) -> Column:
 
 
 def without_secrets(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every run of overlapping spans replaced by ``mark``."""
-    done = F.aggregate(
-        spans, F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda s, x: F.when(x["start"] < s["at"], F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["parts"].alias("parts"))).otherwise(
-            F.struct(x["end"].alias("at"), F.concat(s["parts"], F.array(
-                F.substring(text, (s["at"] + 1).cast("int"), (x["start"] - s["at"]).cast("int")), F.lit(mark))).alias("parts"))))
-    rest = F.substring(text, (done["at"] + 1).cast("int"), F.char_length(text))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(done["parts"], ""), rest)).otherwise(text)
+    """The text with every run of overlapping spans, given in order of start, replaced by ``mark``."""
+    cut = lambda whole, start, end: F.substring(whole, (start + 1).cast("int"), (end - start).cast("int"))
+    # What stays lies before each span that begins beyond all earlier ones, and after the last.
+    gaps = F.transform(F.filter(_with_reach(spans), lambda x: x["span"]["start"] >= x["reach"]),
+                       lambda x: F.struct(x["reach"].alias("start"), x["span"]["start"].alias("end")))
+    # Finding a place takes time in proportion to what lies before it, so gaps are cut from sections of the text.
+    first = lambda block: F.get(block, F.lit(0))["start"]
+    sections = F.transform(_blocks(gaps), lambda block: let(
+        cut(text, first(block), F.element_at(block, -1)["end"]),
+        lambda section: F.transform(block, lambda g: cut(section, g["start"] - first(block), g["end"] - first(block)))))
+    rest = cut(text, F.array_max(F.transform(spans, lambda s: s["end"])), F.char_length(text))
+    return F.when(F.size(spans) > 0, F.array_join(F.concat(F.flatten(sections), F.array(rest)), mark)).otherwise(text)
