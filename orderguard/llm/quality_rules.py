@@ -2,7 +2,7 @@
 
 A line fails if it is navigation, known boilerplate, or has the punctuation of spam or
 tables instead of prose.  Failed lines are removed, and a document that loses too much
-of its text is rejected.  Counts over the whole document come beside it.  Everything
+of its text is rejected.  A paragraph on one line loses only its boilerplate sentences.  Counts over the whole document come beside it.  Everything
 runs on column functions within a row, so no text is shuffled.
 """
 
@@ -19,6 +19,8 @@ SYMBOLS = r"[#*$%&|<>]+"
 #: Lines that pages repeat around their texts.
 BOILERPLATE = (r"(?i)\b(licensed under|all rights reserved|terms of (use|service)|privacy policy|accept (all )?cookies|"
                r"enable javascript|subscribe to our newsletter|lorem ipsum)\b")
+#: A line of more characters is a paragraph, in which boilerplate is judged by the sentence.
+PARAGRAPH_CHARS = 200
 #: A line may have so many symbols, exclamation signs and separators for each word.
 MOST_SYMBOLS, MOST_EXCLAMATIONS, MOST_SEPARATORS = 0.5, 0.5, 0.4
 #: A line of this many words needs a sentence sign.
@@ -34,7 +36,7 @@ def _removed(text: Column, pattern: str) -> Column:
 
 
 def line_fails(line: Column) -> Column:
-    """Whether a line is navigation, boilerplate or badly punctuated; a line without words passes."""
+    """Whether a line is navigation, short boilerplate or badly punctuated; a line without words passes."""
     words = F.greatest(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(1))
     signs = (_removed(line, SYMBOLS) > MOST_SYMBOLS * words) | (_removed(line, "!+") > MOST_EXCLAMATIONS * words)
     navigation = (words > 4) & (F.regexp_count(line, F.lit(r" [|>»›·•] ")) > MOST_SEPARATORS * words / 2)
@@ -42,7 +44,13 @@ def line_fails(line: Column) -> Column:
     marked = F.when(line.rlike(r"[#*$%&|<>!»›·•]"), signs | navigation).otherwise(False)
     endless = F.when(F.char_length(line) < 2 * UNPUNCTUATED_WORDS - 1, False).otherwise(
         ~line.rlike(r"[.,;:!?。،।]") & (words >= UNPUNCTUATED_WORDS))
-    return marked | endless | line.rlike(BOILERPLATE)
+    return marked | endless | ((F.char_length(line) <= PARAGRAPH_CHARS) & line.rlike(BOILERPLATE))
+
+
+def without_boilerplate_sentences(line: Column) -> Column:
+    """The line without sentences that hold boilerplate; most lines have none and stay as they are."""
+    sentences = F.filter(F.split(line, r"(?<=[.!?]) "), lambda s: ~s.rlike(BOILERPLATE))
+    return F.when(line.rlike(BOILERPLATE), F.array_join(sentences, " ")).otherwise(line)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -73,7 +81,7 @@ def apply_quality_rules(docs: DataFrame, text_column: str = "text") -> DataFrame
     text = F.coalesce(F.col(text_column), F.lit(""))
     docs = docs.withColumns({"_text": text, "_lines": F.split(text, "\n"), "_words": F.array_remove(F.split(text, SPACES), "")})
     text, size = F.col("_text"), F.char_length("_text")
-    docs = docs.withColumn("_kept", F.filter("_lines", lambda line: ~line_fails(line)))
+    docs = docs.withColumn("_kept", F.transform(F.filter("_lines", lambda line: ~line_fails(line)), without_boilerplate_sentences))
     spoken = F.filter("_lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     lost = size - F.aggregate("_kept", F.lit(0), lambda s, line: s + F.char_length(line)) - F.size("_lines") + 1
     return docs.withColumns({
