@@ -27,6 +27,8 @@ from orderguard.llm.word_hashes import batch_slices
 #: The split pattern of the rank files: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_BYTES = 16 << 20
+#: Words are dealt to one bucket for every so many bytes of text, or to more where Spark shuffles into more partitions.
+BUCKET_BYTES = 256 << 20
 _CODEC = "zstd"
 
 
@@ -166,7 +168,8 @@ def encode_and_decode(docs: DataFrame, ranks_file: bytes, keep_texts: bool = Fal
     ``ranks_file`` is the content of a rank file.  A null text counts as empty and has
     no ids.  Every row gives one row, also when ids are null or repeated.
     """
-    n_buckets = partitions(docs.sparkSession)
+    total = docs.agg(F.sum(F.octet_length(text_column).cast("long"))).first()[0] or 0
+    n_buckets = max(partitions(docs.sparkSession), -(-total // BUCKET_BYTES))
     whole = (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
              .mapInArrow(_slices_of_words(n_buckets), SLICE_SCHEMA).repartition(n_buckets, "slice"))
     encoded = (whole.mapInArrow(_words_by_bucket, "slice string, bucket int, words binary, lengths binary")
