@@ -7,7 +7,8 @@ form one candidate passage, which counts if it is long enough and fills the slot
 consistently: what the item repeats, the document must repeat too.  A stretch that is
 long enough and word for word the item's own counts whatever the slots around it hold.
 Where placeholders are dense, more windows must match, as each says less.  An item
-shorter than a window is searched for as one window of its own length.
+shorter than a window counts only where it stands alone, as whole sentences or lines:
+"Yes" is no leak in a text that merely uses the word.
 Everything runs on column functions; only windows that occur in the benchmark, and the
 keys of documents that have one, are ever shuffled.
 """
@@ -30,6 +31,7 @@ PASSAGE_WORDS = 13
 UNITS = ("km|m|cm|mm|miles?|feet|foot|inch(?:es)?|kg|g|mg|pounds?|lbs?|tons?|l|ml|lit(?:er|re)s?|gallons?|seconds?|minutes?|hours?|days?|weeks?|"
          "months?|years?|dollars?|euros?|cents?|percent|degrees?|meters?|metres?|kilometers?|kilometres?|kilograms?|grams?")
 _BREAKS = r"[^\p{L}\p{M}\p{N}]+"
+_SENTENCE_ENDS = r"[.!?…。！？।؟۔\r\n]+"
 
 
 def _plain(text: Column) -> Column:
@@ -54,14 +56,34 @@ def _is_slot(word: Column) -> Column:
     return word.between(7, 9)
 
 
-def _places(words: Column, length: int, whole: bool = False) -> Column:
-    """Where windows of ``length`` words start; with ``whole``, a short window must be the entire text."""
-    fits = F.size(words) == length if whole and length < WINDOW else F.size(words) >= length
-    return F.when(fits, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array().cast("array<int>"))
+def _places(words: Column) -> Column:
+    """Where windows of ``WINDOW`` words start."""
+    return F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(F.array().cast("array<int>"))
 
 
-def _hash_at(words: Column, i: Column, length: int) -> Column:
-    return F.xxhash64(*[F.get(words, i + k) for k in range(length)])
+def _hash_at(words: Column, i: Column) -> Column:
+    return F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])
+
+
+def _sentences(text: Column) -> Column:
+    """The word hashes of every sentence or line that has a word."""
+    return F.filter(F.transform(F.split(text, _SENTENCE_ENDS), _hashes), lambda s: F.size(s) > 0)
+
+
+def _short_windows(own: Column, template: Column, lengths: Iterable[int]) -> Column:
+    """Windows made of whole sentences, of any of the ``lengths`` in words; all are under ``WINDOW``.
+
+    ``own`` and ``template`` hold the word hashes of each sentence.
+    """
+    begins = F.filter(F.transform(own, lambda s, i: F.when(F.size(s) < WINDOW, i)), lambda i: i.isNotNull())
+    several = lambda sentences, i, n: F.flatten(F.slice(sentences, i + 1, n))
+    runs = F.flatten(F.transform(begins, lambda i: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(WINDOW - 1), F.size(own) - i)),
+        lambda n: F.struct(i.alias("place"), several(own, i, n).alias("own"), several(template, i, n).alias("template")))))
+    return F.transform(F.filter(runs, lambda r: F.size(r["own"]).isin(*lengths)), lambda r: F.struct(
+        F.xxhash64(r["template"]).alias("template"), F.xxhash64(r["own"]).alias("own"), r["place"].alias("place"),
+        F.get(r["own"], F.lit(0)).alias("first"), F.element_at(r["own"], -1).alias("last"), F.size(r["own"]).alias("length"),
+        F.size(F.filter(r["template"], lambda w: ~_is_slot(w))).alias("plain")))
 
 
 def _windows(table: DataFrame, *columns: str, short: Iterable[int] = (), whole: bool = False) -> DataFrame:
@@ -70,31 +92,35 @@ def _windows(table: DataFrame, *columns: str, short: Iterable[int] = (), whole:
     ``template`` and ``own`` are hashes of the window as a template and of its own words,
     and ``hash`` is the one to compare; ``first`` and ``last`` are hashes of the own words
     there.  ``plain`` counts the words that are no placeholders.  Besides windows of
-    ``WINDOW`` words there are those of the lengths in ``short``; with ``whole``, only
-    texts of just that length have them.
+    ``WINDOW`` words there are those of the lengths in ``short`` that consist of whole
+    sentences, or, with ``whole``, of the entire text; their places count sentences.
     """
     def windows(own: Column, template: Column) -> Column:
-        return F.concat(*[F.transform(_places(template, length, whole), lambda i: F.struct(
-            _hash_at(template, i, length).alias("template"), _hash_at(own, i, length).alias("own"), i.alias("place"),
-            F.get(own, i).alias("first"), F.get(own, i + length - 1).alias("last"), F.lit(length).alias("length"),
-            F.size(F.filter(F.slice(template, i + 1, length), lambda w: ~_is_slot(w))).alias("plain"))) for length in (WINDOW, *short)])
+        return F.transform(_places(template), lambda i: F.struct(
+            _hash_at(template, i).alias("template"), _hash_at(own, i).alias("own"), i.alias("place"),
+            F.get(own, i).alias("first"), F.get(own, i + WINDOW - 1).alias("last"), F.lit(WINDOW).alias("length"),
+            F.size(F.filter(F.slice(template, i + 1, WINDOW), lambda w: ~_is_slot(w))).alias("plain")))
 
     table = table.select(*columns, _plain(F.coalesce("text", F.lit(""))).alias("plain_text"))
-    found = let(_hashes(F.col("plain_text")), lambda own: let(_hashes(_template(F.col("plain_text"))), lambda template: windows(own, template)))
+    both = lambda split, body: let(split(F.col("plain_text")), lambda own: let(split(_template(F.col("plain_text"))), lambda template: body(own, template)))
+    found = both(_hashes, windows)
+    if short:
+        found = F.concat(found, both((lambda text: F.array(_hashes(text))) if whole else _sentences, lambda own, template: _short_windows(own, template, short)))
     # Placeholders alone say nothing, and a short window has no others beside it to make up for them.
     is_template = F.col("plain") >= F.when(F.col("length") == WINDOW, 1).otherwise(PLAIN_WORDS)
     return (table.select(*columns, F.explode(found).alias("window")).select(*columns, "window.*")
             .withColumn("hash", F.when(is_template, F.col("template")).otherwise(F.col("own"))))
 
 
-def _with_any_template(docs: DataFrame, templates: DataFrame, short: Iterable[int]) -> DataFrame:
+def _with_any_template(docs: DataFrame, templates: DataFrame, short: list[int]) -> DataFrame:
     """The rows of ``docs`` (document, text) with a window whose template occurs in ``templates``.
 
     Few documents have one, so only these need to be compared closely.
     """
-    template = _hashes(_template(_plain(F.coalesce("text", F.lit("")))))
-    hashes = let(template, lambda words: F.concat(*[
-        F.transform(_places(words, length), lambda i: _hash_at(words, i, length)) for length in (WINDOW, *short)]))
+    template = _template(_plain(F.coalesce("text", F.lit(""))))
+    hashes = let(_hashes(template), lambda words: F.transform(_places(words), lambda i: _hash_at(words, i)))
+    if short:
+        hashes = F.concat(hashes, let(_sentences(template), lambda s: F.transform(_short_windows(s, s, short), lambda w: w["template"])))
     found = (docs.select("document", F.explode(hashes).alias("template")).join(sized(templates), "template", "left_semi")
              .select("document").distinct().checkpoint())
     return docs.join(sized(found), "document", "left_semi")
@@ -119,7 +145,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
 
     Columns: document (see ``document_key``), doc_id, item_id, n_words (of the longest
     passage) and is_exact (whether numbers, names and units are the item's own).
-    Equal rows of ``docs`` give one row.  Texts without a word match nothing.  An item of
+    Equal rows of ``docs`` give one row.  Texts without a word match nothing.  An item
+    shorter than ``WINDOW`` words is found only as whole sentences or lines.  An item of
     fewer than ``PLAIN_WORDS`` words besides its numbers, names and units is found only as
     it stands.
     """

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from orderguard.llm import decontamination, language_id, quality_classifier
 
 # Sentences made up for this test.
@@ -44,6 +45,14 @@ def test_quality_of_unseen_texts(spark):
     assert one_label is None
 
 
+def test_quality_features_depend_on_the_text_alone():
+    draw = random.Random(4)
+    texts = [" ".join(draw.choice("a b c. Dd 12 $$".split()) for _ in range(draw.randrange(400))) for _ in range(30)] + ["", None, "a", "a b", "a b a b a b"]
+    owners, together = quality_classifier.passage_features(pa.array(texts))
+    for k, text in enumerate(texts):
+        assert np.array_equal(together[owners == k], quality_classifier.passage_features(pa.array([text], pa.string()))[1])
+
+
 def test_passages_of_long_texts_are_as_short_as_others():
     bad = "$" * quality_classifier.PASSAGE_BYTES
     clean = ("the house is near the river " * 20)[:quality_classifier.PASSAGE_BYTES]
@@ -92,3 +101,14 @@ def test_benchmark_items_that_are_short_or_full_of_numbers(spark):
     found = decontamination.find_benchmark_passages(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id): r.is_exact for r in found} == {(k, i): exact for k, (_, wanted) in enumerate(texts) for i, exact in wanted.items()}
     assert {r.item_id: r.n_words for r in found} == {1: 6, 2: 5, 3: 13, 4: 8}
+
+
+def test_short_benchmark_items_count_only_where_they_stand_alone(spark, tmp_path):
+    items = [(1, "Yes"), (2, "No. Not at all."), (3, "1789"), (4, "")]
+    texts = [("They said yes to all of it and went home.", False), ("Is it open?\nYes\nThank you", True), ("Is it open? Yes. We think so.", True),
+             ("Was it late? No, not at all.", True), ("There was no, not at all, light.", False), ("Was it late? No! Not at all. Go on.", True), ("It began in 1789 in the old town", False),
+             ("When did it begin? 1789.", True), ("When did it begin? 1790.", False), ("yes", True), ("", False), (None, False)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(texts)], "doc_id long, text string")
+    left = {r.doc_id for r in corpus_pipeline.without_benchmark(spark, docs, str(tmp_path)).collect()}
+    assert left == {k for k, (_, leaks) in enumerate(texts) if not leaks}
