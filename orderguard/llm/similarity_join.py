@@ -40,8 +40,8 @@ BLOCK_DOCS = 2048
 PROBE_COST = 0.1
 #: Shingles that one task of the pass over all postings holds, about.
 BUCKET_SHINGLES = 4_000_000
-#: Bytes of text whose signatures are made at once.
-SIGNED_BYTES = 2 << 20
+#: Bytes of text whose shingles are made at once.
+SLICE_BYTES = 2 << 20
 _SEVERAL = 0xFFFF
 
 _keys = np.random.default_rng(7).integers(1, 1 << 63, BANDS * BAND_ROWS + 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -53,7 +53,7 @@ def _starts(owners: np.ndarray) -> np.ndarray:
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in batch_slices(batch, "text", SIGNED_BYTES):
+        for part in batch_slices(batch, "text", SLICE_BYTES):
             owners, shingles = shingle_sets(part.column("text"))
             at = _starts(owners)
             rows = owners[at]
@@ -125,7 +125,7 @@ def _search(table: pa.Table) -> pa.Table:
     if table.num_rows > 1:
         owners, shingles, done = [], [], 0
         # Texts of more than 2 GB stay in several batches.
-        for part in (part for batch in table.to_batches() for part in batch_slices(batch, "text")):
+        for part in (part for batch in table.to_batches() for part in batch_slices(batch, "text", SLICE_BYTES)):
             o, s = shingle_sets(part.column("text"))
             owners.append(o + done)
             shingles.append(s)
@@ -177,7 +177,7 @@ def _postings(n_buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in batch_slices(batch, "text"):
+            for part in batch_slices(batch, "text", SLICE_BYTES):
                 owners, shingles = shingle_sets(part.column("text"))
                 if not len(owners):
                     continue
