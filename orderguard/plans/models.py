@@ -19,6 +19,7 @@ from orderguard.operators import marts, reports
 from orderguard.operators.classifier import reviewed_orders, score_with_model, train_fraud_model
 from orderguard.operators.evaluation import count_changes, detection_quality
 from orderguard.operators.rules import score_orders
+from orderguard.operators.validation import model_tests
 from orderguard.plans.inputs import (
     LOAD_DAY, staged_orders, staged_products, staged_users, tables,
 )
@@ -141,8 +142,8 @@ def build_models(spark: SparkSession, warehouse_root: str, out_root: str) -> Dat
     return result
 
 
-def built_model_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Load the warehouse from the operational tables, then build the models."""
+def _loaded_warehouse(spark: SparkSession, root: str) -> str:
+    """Load all days of the tables that the models read into a new warehouse, and return its folder."""
     ensure_utc(spark)
     warehouse_root = work_dir(spark, "warehouse")
     run_concurrently({
@@ -150,12 +151,49 @@ def built_model_counts(spark: SparkSession, root: str) -> DataFrame:
                                           wh.warehouse_path(warehouse_root, n)))
         for name in ("users", "products", "orders")
     })
-    counts = build_models(spark, warehouse_root, work_dir(spark, "models"))
+    return warehouse_root
+
+
+def built_model_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Load the warehouse from the operational tables, then build the models."""
+    counts = build_models(spark, _loaded_warehouse(spark, root), work_dir(spark, "models"))
     rows = counts.collect()  # nine rows, one per model
     return spark.createDataFrame([(r["model_name"], r["row_count"]) for r in rows],
                                  "model_name string, row_count bigint")
 
 
+def validate_models(models: dict[str, DataFrame], out_root: str) -> DataFrame:
+    """Run all tests of built models; one row per test with its number of failures.
+
+    The failing rows of each test are written below ``out_root`` to a table named for the
+    test.  Where totals are compared, failures is how far they lie apart.
+    """
+    spark = next(iter(models.values())).sparkSession
+    tests = model_tests(models)
+
+    def run(key: tuple[str, str, str]) -> tuple[str, str, str, int]:
+        model, column, test = key
+        path = f"{out_root.rstrip('/')}/{test}_{model}_{column}"
+        tests[key].write.mode("overwrite").parquet(path)
+        failing = spark.read.schema(tests[key].schema).parquet(path)
+        if test == "same_total":
+            failures = failing.agg(F.sum(F.abs(F.col("model_total") - F.col("expected_total")))).first()[0] or 0
+        else:
+            failures = failing.count()
+        return model, column, test, int(failures)
+
+    rows = run_concurrently({key: (lambda key=key: run(key)) for key in tests})
+    return spark.createDataFrame(list(rows.values()), "model_name string, column_name string, test string, failures bigint")
+
+
+def validated_models(spark: SparkSession, root: str) -> DataFrame:
+    """Load the warehouse, build all models and test them."""
+    out = work_dir(spark, "models")
+    build_models(spark, _loaded_warehouse(spark, root), out)
+    models = {name: spark.read.parquet(f"{out}/{name}") for name in MODEL_NAMES if not name.startswith("stg_")}
+    return validate_models(models, work_dir(spark, "failing-rows"))
+
+
 def rebuild_changes(spark: SparkSession, root: str, day: str = LOAD_DAY) -> DataFrame:
     """What changes in each model when a day's orders are loaded, and when nothing is.
 
