@@ -62,11 +62,14 @@ def _scored(batch: DataFrame) -> DataFrame:
     return score_orders(decode_messages(batch).where(F.col("is_valid")))
 
 
+def scored_once(spark: SparkSession, root: str, out: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` of every valid streamed message with its verdict, stored once each."""
+    return _once_per_offset(spark, root, out, lambda b: _scored(b).select(*column_names(schema)), schema)
+
+
 def scored_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stateless scoring of every valid streamed message."""
-    out = out or work_dir(spark, "scored-stream")
-    cols = column_names(SCORED)
-    return _once_per_offset(spark, root, out, lambda b: _scored(b).select(*cols), SCORED)
+    return scored_once(spark, root, out or work_dir(spark, "scored-stream"), SCORED)
 
 
 def _decisions(batch: DataFrame) -> DataFrame:

@@ -157,7 +157,7 @@ class OrderScreening:
         checkpoint_root(self.spark)
         seen = self.outcomes.keys("msg_offset", except_batch=batch_id)
         fresh = unseen_messages(spread(batch), seen, self.arrival)
-        extra = [c for c in dict.fromkeys([self.arrival, *self.carry]) if c != "msg_offset"]
+        extra = [c for c in dict.fromkeys([self.arrival, *self.carry]) if c not in ("msg_offset", "received_at")]
         decoded = decode_messages(fresh, extra).persist()
         try:
             if decoded.count() > 0:  # batches without new messages write nothing
