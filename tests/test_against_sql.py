@@ -5,7 +5,7 @@ import os
 import pytest
 from oracle import diff
 
-from orderguard.plans import investigations, master_data, messaging, models, screening, streams, warehouse_jobs
+from orderguard.plans import daily, investigations, master_data, messaging, models, screening, streams, warehouse_jobs
 
 CASES = [
     (master_data.known_reference_keys, master_data.KNOWN_REFERENCE_KEYS_SQL),
@@ -70,6 +70,8 @@ CASES = [
     (streams.stream_reference_checks, streams.STREAM_REFERENCE_CHECKS_SQL),
     (streams.screened_message_outcomes, streams.SCREENED_MESSAGE_OUTCOMES_SQL),
     (streams.stream_savings, streams.STREAM_SAVINGS_SQL),
+    (daily.refreshed_marts, daily.REFRESHED_MARTS_SQL),
+    (daily.caught_up_orders, daily.CAUGHT_UP_ORDERS_SQL),
     (investigations.bursts_in_stream, investigations.BURSTS_IN_STREAM_SQL),
     (investigations.account_groups, investigations.ACCOUNT_GROUPS_SQL),
     (investigations.orders_with_product_history, investigations.ORDERS_WITH_PRODUCT_HISTORY_SQL),
