@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderguard.llm.frames import partitions
+from orderguard.llm.frames import partitions, sized
 from orderguard.llm.word_hashes import batch_slices
 
 END_OF_DOCUMENT = 2
@@ -166,5 +166,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
     starts = (sizes.withColumn("before", F.sum("n_ids").over(Window.partitionBy("part").orderBy("run")) - F.col("n_ids"))
               .join(parts, "part").select("part", "run", (F.col("before") + F.col("part_start")).alias("start")))
-    return runs.join(F.broadcast(starts), ["part", "run"]).mapInArrow(
+    return runs.join(sized(starts), ["part", "run"]).mapInArrow(
         _documents, "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
