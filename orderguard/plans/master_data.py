@@ -46,7 +46,7 @@ _FEEDS = {
 class FeedIngest:
     """Hourly insert of a master-data feed: first write wins, no updates.
 
-    Invalid feed rows are quarantined with their violations; valid rows
+    Invalid feed rows are quarantined once, with their violations; valid rows
     whose key the table lacks are appended, the lowest ``seq`` per key
     winning.  Every run is stored under a name of its own and compared with all
     earlier ones, whichever process wrote them.  ``run`` returns the number of rows really inserted, so a rerun
@@ -66,7 +66,9 @@ class FeedIngest:
         batch = uuid.uuid4().hex
         feed = tables(self.spark, self.root, self.feed_name)
         valid, rejected = keyed.check_constraints(feed, self.feed_name)
-        rejected.write.mode("overwrite").parquet(f"{self.quarantine_path}/run={batch}")
+        rejected.limit(0).withColumn("run", F.lit("")).write.mode("ignore").partitionBy("run").parquet(self.quarantine_path)
+        known = self.spark.read.schema("seq bigint, run string").parquet(self.quarantine_path)
+        keyed.new_keys_only(rejected, known, "seq").write.parquet(f"{self.quarantine_path}/run={batch}")
         typed = self.typing(valid)
         new_rows = keyed.insert_if_absent(
             typed, self.table.keys(self.key), self.key, "seq")

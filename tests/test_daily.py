@@ -15,10 +15,11 @@ def test_a_second_refresh_changes_nothing(spark, small):
     def state():
         marts = daily.refreshed_marts(spark, small, out).collect()
         sizes = {name: wh.read_warehouse(spark, f"{out}/warehouse", name).count() for name in wh.WAREHOUSE}
-        return sorted(map(str, marts)), sizes, spark.read.parquet(f"{out}/screening/tables/alerts").count()
+        kept = [spark.read.parquet(f"{out}/{name}").count() for name in ("screening/tables/alerts", "operational/product_feed_quarantine")]
+        return sorted(map(str, marts)), sizes, kept
 
     first = state()
-    assert first[1]["orders"] > 0 and first[2] > 0
+    assert first[1]["orders"] > 0 and all(first[2])
     assert state() == first
 
 
