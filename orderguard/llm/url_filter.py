@@ -8,6 +8,7 @@ and confidence.  A URL matches a combination when it has all its tokens.
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter
 
 from pyspark.ml.fpm import FPGrowth
@@ -39,12 +40,11 @@ def site_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
 
 
 def url_tokens(url: Column, host: Column, path: Column) -> Column:
-    """Tokens of a URL: its last four host labels, first two folders and first three query keys."""
+    """Tokens of a URL: all its host labels, folders and query keys."""
     tagged = lambda tag, parts: F.transform(F.filter(parts, lambda x: x != ""), lambda x: F.concat(F.lit(tag), x))
-    labels = F.slice(F.reverse(F.split(host, r"\.")), 1, 4)
-    folders = F.slice(F.split(path, "/"), 2, 2)
+    labels, folders = F.split(host, r"\."), F.split(path, "/")
     query = F.coalesce(F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1), F.lit(""))
-    keys = F.slice(F.transform(F.split(query, "&"), lambda x: F.split_part(x, F.lit("="), F.lit(1))), 1, 3)
+    keys = F.transform(F.split(query, "&"), lambda x: F.split_part(x, F.lit("="), F.lit(1)))
     return F.array_distinct(F.concat(tagged("host ", labels), tagged("folder ", folders), tagged("query ", keys)))
 
 
@@ -53,14 +53,27 @@ def mine_blocked_tokens(urls: DataFrame, min_support: float = MIN_SUPPORT, min_c
 
     ``blocked`` is true for URLs known to be bad; false and null both count against a
     combination, so that it says nothing about sites that only look alike in part.
-    A URL has at most nine tokens, so the number of combinations follows from the
-    support and not from the number of URLs.
+    Tokens are first counted one by one.  Those that mark blocked URLs alone need no company,
+    and those too rare among blocked URLs can be in no combination, so patterns are only
+    sought among the rest.  There, tokens that always occur together count as one, so that
+    long URLs do not multiply the patterns; a combination holds all of them.
     """
-    baskets = urls.select(F.when(F.col("blocked"), F.concat("tokens", F.array(F.lit(_BLOCKED)))).otherwise(F.col("tokens")).alias("items"))
+    least = math.ceil(min_support * urls.count())
+    counts = (urls.select("blocked", F.xxhash64("tokens").cast("decimal(38,0)").alias("url"), F.explode(F.array_distinct("tokens")).alias("token"))
+              .groupBy("token").agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"), F.sum("url").alias("urls"))
+              .where((F.col("n_blocked") >= least) & (F.col("n_blocked") > 0)).collect())
+    alone = {r.token for r in counts if r.n_blocked / r.n >= min_confidence}
+    together: dict[tuple, list[str]] = {}
+    for r in sorted(counts):
+        if r.token not in alone:
+            together.setdefault((r.n, r.n_blocked, r.urls), []).append(r.token)
+    groups = {tokens[0]: tokens for tokens in together.values()}
+    mixed = F.array_intersect("tokens", F.array(*map(F.lit, groups)).cast("array<string>"))
+    baskets = urls.select(F.when(F.col("blocked"), F.concat(mixed, F.array(F.lit(_BLOCKED)))).otherwise(mixed).alias("items"))
     rules = (FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
              .where(F.col("consequent")[0] == _BLOCKED).select("antecedent").collect())
-    kept: list[set[str]] = []
-    for tokens in sorted((set(r["antecedent"]) for r in rules), key=lambda t: (len(t), sorted(t))):
+    kept = [{token} for token in sorted(alone)]
+    for tokens in sorted(({t for first in r["antecedent"] for t in groups[first]} for r in rules), key=lambda t: (len(t), sorted(t))):
         if not any(k <= tokens for k in kept):
             kept.append(tokens)
     return [sorted(k) for k in kept]
