@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderguard.config import FRAUD
-from orderguard.functions.times import day_bounds
 from orderguard.plans.inputs import tables
 from orderguard.plans.master_data import INGEST_PRODUCT_FEED_SQL, INGEST_USER_FEED_SQL, FeedIngest
 from orderguard.plans.models import STAGED_MODELS_CTE, build_models
@@ -90,18 +89,28 @@ def with_load_nights(arrivals: DataFrame) -> DataFrame:
     return arrivals.select("*", day.alias("created_day"), (seen > regular).alias("late"), F.greatest(seen, regular).alias("night"))
 
 
-def load_night(stored: DataFrame, arrivals: DataFrame, target: str, night: dt.date, days: list[dt.date]) -> None:
-    """The load of one night: those days, each with all orders received before the load.
+def deal_by_day(stored: DataFrame, arrivals: DataFrame, path: str) -> DataFrame:
+    """The orders of all days that got new ones, kept by day, so that a night's load reads only its days.
 
     ``stored`` are the orders there from the start, ``arrivals`` those of the stream with
-    their time of receipt.
+    their time of receipt, which is null for the former.
+    """
+    new = arrivals.select(*ORDER_COLUMNS, "received_at", "created_day")
+    old = (stored.select(*ORDER_COLUMNS, F.lit(None).cast("timestamp").alias("received_at"), F.to_date("created_date").alias("created_day"))
+           .join(F.broadcast(new.select("created_day").distinct()), "created_day", "left_semi"))
+    orders = old.unionByName(new)
+    orders.hint("rebalance", "created_day").write.mode("overwrite").partitionBy("created_day").parquet(path)
+    return orders.sparkSession.read.schema(orders.schema).parquet(path)
+
+
+def load_night(orders: DataFrame, target: str, night: dt.date, days: list[dt.date]) -> None:
+    """The load of one night: those days, each with all orders received before the load.
+
+    ``orders`` are kept by day (see :func:`deal_by_day`).
     """
-    seen = arrivals.where(F.col("received_at") < F.lit(load_time(night)))
-    orders = stored.select(*ORDER_COLUMNS).unionByName(seen.select(*ORDER_COLUMNS))
-    (start, _), (_, end) = day_bounds(str(min(days))), day_bounds(str(max(days)))
-    created = F.col("created_date")
-    due = orders.where((created >= start) & (created < end) & F.to_date(created).isin(days))
-    wh.write_days(wh.clean_for_warehouse(due), target)
+    seen = F.col("received_at").isNull() | (F.col("received_at") < F.lit(load_time(night)))
+    due = orders.where(F.col("created_day").isin(days) & seen)
+    wh.write_days(wh.clean_for_warehouse(due.select(*ORDER_COLUMNS)), target)
 
 
 def caught_up_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -122,8 +131,9 @@ def caught_up_orders(spark: SparkSession, root: str, out: str | None = None) ->
     due = defaultdict(list)  # the days with new orders of each night: dates, however many orders there are
     for night, day in arrivals.select("night", "created_day").distinct().collect():
         due[night].append(day)
+    orders = deal_by_day(stored, arrivals, f"{out}/orders-by-day")
     for night in sorted(due):
-        load_night(stored, arrivals, target, night, due[night])
+        load_night(orders, target, night, due[night])
 
     late = arrivals.where("late").groupBy("created_day").agg(
         F.count("*").alias("late_orders"), F.sum(F.when(F.col("status") == FRAUD, F.col("amount").cast("bigint"))).alias("late_fraud_value"),

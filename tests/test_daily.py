@@ -1,6 +1,7 @@
 """The day's work done twice, and which night loads an order."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
@@ -30,3 +31,21 @@ def test_nights_of_orders_around_the_load(spark):
     found = {r.order_id: (r.late, r.night.day) for r in nights.collect()}
     assert found == {"on time": (False, 2), "late": (True, 3), "days late": (True, 5), "early": (False, 2)}
     assert nights.where(F.col("created_day") != dt.date(2026, 3, 1)).count() == 0
+
+
+def test_a_night_reads_only_the_days_it_loads(spark):
+    out = work_dir(spark, "test-nights")
+    rows = [(f"{kind}{day}", dt.datetime(2026, 3, day, 12)) for kind in "sn" for day in (1, 2)]
+    orders = spark.createDataFrame(rows, "order_id string, created_date timestamp_ntz").selectExpr(
+        "order_id", "'U1' as user_id", "'P1' as product_id", "1 as quantity", "5 as amount", "'' as voucher_code", "'ID' as country",
+        "created_date", "'genuine' as status")
+    stored, new = orders.where("order_id like 's%'"), orders.where("order_id like 'n%'")
+    arrivals = daily.with_load_nights(new.withColumn("received_at", F.col("created_date").cast("timestamp")))
+    kept = daily.deal_by_day(stored, arrivals, f"{out}/by-day")
+    # A file broken on purpose: a load that reads the other day fails.
+    (folder,) = glob.glob(f"{out.removeprefix('file:')}/by-day/created_day=2026-03-01")
+    with open(f"{folder}/part-broken.parquet", "w") as broken:
+        broken.write("not a Parquet file")
+    kept = spark.read.schema(kept.schema).parquet(f"{out}/by-day")
+    daily.load_night(kept, f"{out}/warehouse/orders", dt.date(2026, 3, 3), [dt.date(2026, 3, 2)])
+    assert {r.order_id for r in wh.read_warehouse(spark, f"{out}/warehouse", "orders").collect()} == {"s2", "n2"}
