@@ -40,6 +40,8 @@ BLOCK_DOCS = 2048
 PROBE_COST = 0.1
 #: Shingles that one task of the pass over all postings holds, about.
 BUCKET_SHINGLES = 4_000_000
+#: Of these, about so many are sorted at once.
+SORTED_KEYS = 1 << 19
 #: Bytes of text whose shingles are made at once.
 SLICE_BYTES = 2 << 20
 _SEVERAL = 0xFFFF
@@ -153,8 +155,12 @@ def _pack(values: np.ndarray) -> bytes:
     return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
+def _length(data: bytes) -> int:
+    return int.from_bytes(data[:8], "little")
+
+
 def _unpack(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
+    n = _length(data)
     planes = pa.decompress(data[8:], decompressed_size=8 * n, codec="zstd", asbytes=True)
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, n).T).view(np.uint64).ravel()
 
@@ -166,6 +172,26 @@ def _runs_of_several(keys: np.ndarray, families: np.ndarray) -> tuple[np.ndarray
     return at, np.repeat(several, np.diff(np.append(at, len(keys))))
 
 
+def _shared_keys(keys: np.ndarray, families: np.ndarray) -> np.ndarray:
+    """For each entry whether several families have its key.
+
+    Sorts one range of keys after the other, so that memory hardly exceeds the two arrays.
+    """
+    shared = np.zeros(len(keys), bool)
+    if not len(keys):
+        return shared
+    low, high, n_ranges = int(keys.min()), int(keys.max()), len(keys) // SORTED_KEYS + 1
+    range_of = lambda k: np.uint64(low + (high - low) * k // n_ranges)
+    for k in range(n_ranges):
+        within = keys >= range_of(k)
+        within &= keys < range_of(k + 1) if k + 1 < n_ranges else True
+        rows = np.flatnonzero(within)
+        rows = rows[np.argsort(keys[rows])]
+        if len(rows):
+            shared[rows] = _runs_of_several(keys[rows], families[rows])[1]
+    return shared
+
+
 def _postings(n_buckets: int):
     """Deal the postings of each slice of documents to buckets by shingle.
 
@@ -211,21 +237,21 @@ def _credits(key: tuple, table: pa.Table) -> pa.Table:
     if key[0].as_py() < 0:
         credits = blobs[0]
     else:
-        keys = [np.cumsum(_unpack(k)) for k in blobs[0]]
-        owners, families = [], []
-        for o, i, f in zip(*blobs[1:]):
+        n = sum(_length(k) for k in blobs[0])
+        keys, family, owners, at = np.empty(n, np.uint64), np.empty(n, np.int64), [], 0
+        for k, o, i, f in zip(*blobs):
             i = _unpack(i)
             f = np.append((_unpack(f) ^ i).view(np.int64), -1)
-            o = _unpack(o).astype(np.int64)
+            o = _unpack(o).astype(np.uint16)
             o[o == _SEVERAL] = len(i)
             owners.append(o)
-            families.append(f[o])
-        every, family = np.concatenate(keys), np.concatenate(families)
-        order = np.argsort(every)
-        shared = np.empty(len(every), bool)
-        shared[order] = _runs_of_several(every[order], family[order])[1]
-        worth = np.split(np.where(shared, 1, -1), np.cumsum([len(o) for o in owners])[:-1])
-        credits = [_pack(np.bincount(o, w).astype(np.int64)) for o, w in zip(owners, worth)]
+            to = at + len(o)
+            np.cumsum(_unpack(k), out=keys[at:to])
+            family[at:to] = f[o]
+            at = to
+        shared = _shared_keys(keys, family)
+        cuts = np.cumsum([0] + [len(o) for o in owners])
+        credits = [_pack(np.bincount(o, np.where(shared[a:b], 1, -1)).astype(np.int64)) for o, a, b in zip(owners, cuts, cuts[1:])]
     return pa.table({"slice": pa.array([hashlib.blake2b(i, digest_size=16).digest() for i in blobs[2]], pa.binary()),
                      "ids": pa.array(blobs[2], pa.binary()), "credit": pa.array(credits, pa.binary())})
 

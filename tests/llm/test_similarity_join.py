@@ -2,7 +2,9 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 
 from orderguard.llm import similarity_join
@@ -74,3 +76,30 @@ def test_search_reads_all_batches_of_a_table():
     table = pa.concat_tables([batch(1), batch(2, 3)])
     links = similarity_join._search(InSeveralBatches(table)).to_pydict()
     assert set(links["a"] + links["b"]) == {1, 2, 3}
+
+
+def test_credits_of_a_bucket_take_little_more_memory_than_its_postings():
+    rng, slices, n, n_docs = np.random.default_rng(3), 16, 1 << 17, 500
+    ids = np.arange(slices * n_docs).reshape(slices, n_docs)
+    families = ids // 2 * 2 % 1500
+    keys = np.sort(rng.integers(1 << 43, (1 << 43) + slices * n, (slices, n)).astype(np.uint64), axis=1)
+    owners = rng.integers(0, n_docs, (slices, n))
+    pack = lambda rows: pa.array([similarity_join._pack(row.view(np.uint64)) for row in rows], pa.binary())
+    table = pa.table({"bucket": pa.array([0] * slices, pa.int32()), "keys": pack(np.diff(keys, prepend=np.uint64(0))),
+                      "owners": pack(owners), "ids": pack(ids), "families": pack(families ^ ids)})
+    tracemalloc.start()
+    try:
+        credits = similarity_join._credits((pa.scalar(0, pa.int32()),), table)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 64 * slices * n
+
+    family = np.take_along_axis(families, owners, axis=1)
+    _, place = np.unique(keys.ravel(), return_inverse=True)
+    low, high = np.full(place.max() + 1, 1 << 60), np.zeros(place.max() + 1, np.int64)
+    np.minimum.at(low, place, family.ravel())
+    np.maximum.at(high, place, family.ravel())
+    worth = np.where(low < high, 1, -1)[place].reshape(slices, n)
+    for k, packed in enumerate(credits["credit"].to_pylist()):
+        assert np.array_equal(similarity_join._unpack(packed).view(np.int64), np.bincount(owners[k], worth[k]))
