@@ -160,3 +160,20 @@ def test_first_landing_counts_in_any_grouping_of_files(spark):
             streams.screen_stream(spark.readStream.schema(schema).parquet(f"{root}/{name}/*"), job, f"{root}/{name}-checkpoint", merge=name == "alone")
         assert {(r.msg_offset, r.outcome, r.status, r.landing_id) for r in job.outcomes.read().collect()} == expected, name
         assert sorted(r.order_id for r in job.orders.read().collect()) == ["A", "B", "C", "S"]
+
+
+def test_small_batch_leaves_few_files(spark):
+    root = work_dir(spark, "test-few-files")
+    spark.createDataFrame([], ORDERS).write.parquet(f"{root}/store")
+    job = consumer.OrderScreening(spark, f"{root}/tables", [f"{root}/store"])
+    batch = messages_frame(spark, [message(order_id=f"A{k}") for k in range(300)])
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        job.process(batch, "0")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    cores = spark.sparkContext.defaultParallelism
+    for name in ("orders", "outcomes"):
+        written = spark.read.parquet(job.path(name))
+        assert written.count() == 300 and len(written.inputFiles()) <= cores
