@@ -7,6 +7,7 @@ message costs no Python round trip.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,21 +74,20 @@ def decode_messages(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     ``carry`` names further columns of ``raw`` to keep.
     The function is row-wise (no shuffle), so batch and stream share it.
     """
-    # The payload is parsed once: the parsed fields and the key list come out
-    # of generators, so the validity filter cannot be pushed below them and
-    # re-parse the JSON (or split it into one pruned parse per field).
+    # The payload is parsed once, and its amount and time are read once: all of them come out
+    # of generators, so the validity filter cannot be pushed below them and re-parse the JSON
+    # (or split it into one pruned parse per field), and no later use repeats them.
     parsed = F.inline_outer(F.array(F.struct(parsed_objects(F.col("payload"), MESSAGE_JSON).alias("_objects"))))
     whole = is_whole(F.col("_objects"), F.col("payload"))
     single = F.when(whole, F.slice("_objects", 1, 1))
     keys = F.when(whole, F.json_object_keys(F.col("payload")))
-    keyed = F.inline_outer(F.array(F.struct(keys.alias("_keys"))))
+    read = F.inline_outer(F.array(F.struct(keys.alias("_keys"), parse_amount(F.col("amount")).alias("_amount"),
+                                           wall_clock(F.col("created_date")).alias("_created"))))
     kept = ["msg_offset", "received_at", "payload", *carry]
     staged = (raw.select(*kept, parsed).select(*kept, "_objects", F.inline_outer(single))
-              .select("*", keyed).drop("_objects"))
+              .select("*", read).drop("_objects"))
     k = F.col("_keys")
-    amount_text = F.col("amount")
-    amount = parse_amount(amount_text)
-    created = wall_clock(F.col("created_date"))
+    amount_text, amount, created = F.col("amount"), F.col("_amount"), F.col("_created")
 
     def field(name: str) -> Column:
         return F.col(name)
@@ -114,11 +114,12 @@ def decode_messages(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     for key in _BOUNDED_TEXT:
         checks.append((F.length(field(key)) > ID_MAX, f"{key} longer than {ID_MAX} characters"))
 
-    # Validity is a plain conjunction (code-generated, short-circuiting); the
-    # list of reasons is only assembled for invalid messages.
-    broken = [_flag(c) for c, _ in checks]
-    valid = ~F.greatest(*broken) if len(broken) > 1 else ~broken[0]
-    reasons = F.array_compact(F.array(*[F.when(b, F.lit(r)) for b, (_, r) in zip(broken, checks)]))
+    # Most messages are valid, and a few tests tell: none of the checks above holds exactly if
+    # all of these do.  The list of reasons is only assembled for invalid messages.
+    tests = [*[F.array_contains(k, key) for key in MESSAGE_KEYS], field("order_id").isNotNull(), field("quantity").isNotNull(),
+             in_int32(amount), created.isNotNull(), *[field(key).isNull() | (F.length(field(key)) <= ID_MAX) for key in _BOUNDED_TEXT]]
+    valid = _flag(reduce(Column.__and__, tests))
+    reasons = F.array_compact(F.array(*[F.when(_flag(c), F.lit(r)) for c, r in checks]))
 
     def keep(c: Column) -> Column:
         return F.when(F.col("is_valid"), c)
@@ -220,29 +221,22 @@ def encode_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def _json_object(*fields: Column) -> Column:
-    return F.parse_json(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}))
-
-
 def alert_payload(order_id: Column, user_id: Column, amount_text: Column,
                   reasons_text: Column) -> Column:
     """The alert document of one fraudulent message, as JSON text.
 
     One embed titled ``FRAUD DETECTED: <order_id>`` with three fields: User and
     Amount (both inline; a null user stays a JSON null) and Reason, which has
-    no ``inline`` key.  Each field is built as its own JSON object so the
-    three may differ in shape.
+    no ``inline`` key.
     """
-    fields = F.array(
-        _json_object(F.lit("User").alias("name"), user_id.alias("value"),
-                     F.lit(True).alias("inline")),
-        _json_object(F.lit("Amount").alias("name"), amount_text.alias("value"),
-                     F.lit(True).alias("inline")),
-        _json_object(F.lit("Reason").alias("name"), reasons_text.alias("value")),
-    )
+    def entry(name: str, value: Column, inline: bool | None) -> Column:
+        return F.struct(F.lit(inline).cast("boolean").alias("inline"), F.lit(name).alias("name"), value.alias("value"))
+
     embed = F.struct(
         F.concat(F.lit(ALERT_TITLE_PREFIX), order_id).alias("title"),
         F.lit(ALERT_COLOR).alias("color"),
-        fields.alias("fields"),
+        F.array(entry("User", user_id, True), entry("Amount", amount_text, True), entry("Reason", reasons_text, None)).alias("fields"),
     )
-    return F.to_json(F.struct(F.array(embed).alias("embeds")))
+    document = F.to_json(F.struct(F.array(embed).alias("embeds")), {"ignoreNullFields": "false"})
+    # The writer keeps all nulls or none.  Quotes inside a value are escaped, so only a key matches.
+    return F.replace(document, F.lit('"inline":null,'), F.lit(""))

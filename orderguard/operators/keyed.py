@@ -120,7 +120,11 @@ def with_violations(feed: DataFrame, table: str) -> DataFrame:
 
 def check_constraints(feed: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """Split a feed into ``(valid, rejected)``; rejected rows carry violations."""
-    checked = with_violations(feed, table)
+    return split_checked(with_violations(feed, table))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows that have their ``violations`` into ``(valid, rejected)``."""
     valid = checked.where(F.size("violations") == 0).drop("violations")
     rejected = checked.where(F.size("violations") > 0)
     return valid, rejected

@@ -39,13 +39,18 @@ def refresh(spark: SparkSession, root: str, out: str) -> str:
     and models replace what they wrote.
     """
     ensure_utc(spark)
-    feeds = {name: FeedIngest(spark, root, feed, f"{out}/operational") for name, feed in FEEDS.items()}
-    steps = {name: feed.run for name, feed in feeds.items()}
-    steps["orders"] = lambda: run_screening(spark, root, f"{out}/screening")
-    done = run_concurrently(steps)
-    enlarged = {name: feed.table for name, feed in feeds.items()} | {"orders": done["orders"].orders}
-    run_concurrently({name: (lambda name=name: wh.backfill(enlarged[name].read(), wh.warehouse_path(f"{out}/warehouse", name)))
-                      for name in enlarged})
+
+    def take_in(name: str) -> None:
+        """Bring one operational table up to date, then load it: no table waits for another."""
+        if name == "orders":
+            table = run_screening(spark, root, f"{out}/screening").orders
+        else:
+            feed = FeedIngest(spark, root, FEEDS[name], f"{out}/operational")
+            feed.run()
+            table = feed.table
+        wh.backfill(table.read(), wh.warehouse_path(f"{out}/warehouse", name))
+
+    run_concurrently({name: (lambda name=name: take_in(name)) for name in [*FEEDS, "orders"]})
     build_models(spark, f"{out}/warehouse", f"{out}/models")
     return f"{out}/models"
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderguard.config import DEFAULT_RULES, FRAUD, RuleConfig
 from orderguard.functions.codec import alert_payload, decode_messages, rejection_codes
 from orderguard.functions.numbers import conditional_count, conditional_sum
-from orderguard.operators.keyed import check_constraints, first_per_key, insert_if_absent, new_keys_only
+from orderguard.operators.keyed import first_per_key, insert_if_absent, new_keys_only, split_checked, with_violations
 from orderguard.operators.references import check_references
 from orderguard.operators.rules import score_orders
 from orderguard.schemas import ORDER_COLUMNS, ORDERS
@@ -172,7 +172,9 @@ class OrderScreening:
         seen = self.outcomes.keys("msg_offset", except_batch=batch_id)
         fresh = unseen_messages(spread(batch), seen, self.arrival)
         extra = [c for c in dict.fromkeys([self.arrival, *self.carry]) if c not in ("msg_offset", "received_at")]
-        decoded = decode_messages(fresh, extra).persist()
+        # Only the payloads of invalid messages are needed again, so only they are kept.
+        payload = F.when(~F.col("is_valid"), F.col("payload"))
+        decoded = decode_messages(fresh, extra).withColumn("payload", payload).persist()
         try:
             # Valid messages bound the batch's distinct order ids from above.
             n, n_valid = decoded.agg(F.count(F.lit(1)), F.count_if("is_valid")).first()
@@ -211,10 +213,11 @@ class OrderScreening:
         # taken before the write, so the rows are checkpointed (lineage cut,
         # kept on reliable storage) before the table is written.  The outcomes
         # are only read by their own write, which comes last.
-        new_rows = gathered(new_rows, n_valid).checkpoint(eager=True)
-        # The table's constraints, checked once more before the append (decoding
-        # already enforces them, so this normally rejects nothing).
-        new_rows, rejected = check_constraints(new_rows, "orders")
+        # The table's constraints are checked once more before the append (decoding
+        # already enforces them, so this normally rejects nothing), and what they
+        # find is kept with the rows, for all the writes below.
+        checked = gathered(with_violations(new_rows, "orders"), n_valid).checkpoint(eager=True)
+        new_rows, rejected = split_checked(checked)
         if "quarantine" in self.outputs:
             _write_batch(rejected.select("msg_offset", F.array_join("violations", "; ")
                                          .alias("violations")),

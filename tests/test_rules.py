@@ -1,5 +1,7 @@
 """The screening rules on their boundary cases, and the messages to reject."""
 
+import json
+
 import pytest
 from helpers import MISSING, message, messages_frame
 from pyspark.sql import functions as F
@@ -162,6 +164,25 @@ def test_largest_order_line_is_priced(spark):
     assert [r.priced_amount for r in price_orders(lines).collect()] == [top * top * 9 // 10, top * top, 13]
 
 
+def test_times_and_amounts_are_read_once_per_message(spark, capsys):
+    decode_messages(messages_frame(spark, [message()])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("RLIKE(created_date") == 1
+    assert plan.count("RLIKE(replace(replace(amount") == 1
+
+
+def test_alert_documents_keep_null_users_and_any_text(spark):
+    from orderguard.functions.codec import alert_payload
+
+    # User ids made up for this test, one of them with JSON inside.
+    rows = spark.createDataFrame([(None,), ('U"inline":null,\\"',)], "user_id string")
+    got = rows.select("user_id", alert_payload(F.lit("7"), F.col("user_id"), F.lit("Rp.5"), F.lit("Foreign Location")).alias("doc")).collect()
+    for r in got:
+        assert json.loads(r.doc) == {"embeds": [{"title": "FRAUD DETECTED: 7", "color": 15548997, "fields": [
+            {"inline": True, "name": "User", "value": r.user_id}, {"inline": True, "name": "Amount", "value": "Rp.5"},
+            {"name": "Reason", "value": "Foreign Location"}]}]}
+
+
 # Messages corrupted on purpose for the test, with the codes that they must get.
 REJECTION_CODES = [
     (None, ["not_an_object"]), ("", ["not_an_object"]), ("[1, 2]", ["not_an_object"]), (message() + "]", ["not_an_object"]), ("7", ["not_an_object"]),
